@@ -13,15 +13,17 @@ from tablewise.session import is_local_path, local_os_path
 from tablewise.sources.tables import CSV_TIMESTAMP_FORMAT
 
 
-def write_csv_folder(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv_folder(df: DataFrame, path: str, mode: str = "overwrite",
+                     quote_all: bool = False) -> None:
     """Write ``df`` as a folder of CSV part files with a header row, one file per task.
     Values with commas, quotes or line breaks are quoted, so the folder reads back exactly
-    through :func:`tablewise.sources.tables.read_csv_table`."""
+    through :func:`tablewise.sources.tables.read_csv_table` with ``trim=False``: a null is
+    an empty field, an empty string is ``""`` and surrounding spaces are kept."""
     (df.write.mode(mode)
      .option("header", "true")
      .option("quote", '"')
      .option("escape", '"')
-     .option("quoteAll", "true")
+     .option("quoteAll", "true" if quote_all else "false")
      .option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false")
      .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
@@ -54,7 +56,7 @@ def publish_single_csv(df: DataFrame, target: str, overwrite: bool = True) -> st
     spark = df.sparkSession
     parent, name = target.rstrip("/").rsplit("/", 1) if "/" in target else (".", target)
     staging = f"{parent}/.{name}.staging-{uuid.uuid4().hex}"
-    write_csv_folder(df.repartition(1), staging, mode="errorifexists")
+    write_csv_folder(df.repartition(1), staging, mode="errorifexists", quote_all=False)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path

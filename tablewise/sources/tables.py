@@ -41,9 +41,13 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     inside quotes is one quote, an empty field is null and ``""`` is an empty string. With
     ``trim`` surrounding white space of unquoted fields is removed. Malformed rows fail the
     read (``FAILFAST``) unless ``mode`` says otherwise. ``multi_line`` allows quoted line
-    breaks; each file is then read by one task, so it suits folders of many part files."""
+    breaks; each file is then read by one task, so it suits folders of many part files.
+    Without ``trim`` the read is exact for folders from
+    :func:`tablewise.sources.sinks.write_csv_folder`: values keep their spaces and ``""`` stays
+    an empty string."""
     flag = "true" if trim else "false"
-    return (spark.read.schema(schema)
+    reader = spark.read if trim else spark.read.option("nullValue", "\u0000")
+    return (reader.schema(schema)
             .option("header", "true")
             .option("quote", '"')
             .option("escape", '"')

@@ -26,7 +26,9 @@ def small_purchases_stream(purchases: DataFrame, output: str, checkpoint: str,
     small = purchases.where(F.col("TransTotal") <= F.lit(max_total))
     writer = (small.writeStream.format("csv").outputMode("append").option("path", output)
               .option("header", "true").option("quote", '"').option("escape", '"')
-              .option("quoteAll", "true").option("timestampFormat", CSV_TIMESTAMP_FORMAT))
+              .option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false")
+              .option("timestampFormat", CSV_TIMESTAMP_FORMAT))
     return _start(writer, checkpoint, trigger)
 
 
