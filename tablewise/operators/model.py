@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.formatting import plain_decimal
 from tablewise.functions.hashing import bucket, uniform
+from tablewise.operators.joins import join_small
 
 FEATURES = ["Age", "Salary", "TransNumItems"]
 LABEL = "label"
@@ -104,10 +105,10 @@ def spend_metric_lines(summary: DataFrame) -> DataFrame:
 
 
 def spend_item_mean_baseline(features: DataFrame) -> DataFrame:
-    """Errors of predicting each row by the mean label of its item count. The per-count means
-    are one row per distinct item count, so the optimizer broadcasts them at run time."""
+    """Errors of predicting each row by the mean label of its item count. The means hold one
+    row per distinct item count and are broadcast after a size check."""
     means = features.groupBy("TransNumItems").agg(F.avg(LABEL).alias("prediction"))
-    scored = features.join(means, "TransNumItems").select(LABEL, "prediction")
+    scored = join_small(features, means, "TransNumItems").select(LABEL, "prediction")
     return error_measures(scored).select("n", "rmse", "r2", "mae")
 
 

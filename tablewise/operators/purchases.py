@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.hashing import uniform
 from tablewise.functions.money import cents, cents_to_amount, is_whole_cents, sum_cents
+from tablewise.operators.joins import join_small
 from tablewise.operators.quantiles import exact_lower_quantile
 from tablewise.schemas import PURCHASES
 
@@ -261,9 +262,9 @@ def distinct_buyers_approx(purchases: DataFrame, rsd: float = 0.02,
         utc_date("TransTime").alias("day"), "CustID")
     estimate = dated.groupBy("day").agg(F.approx_count_distinct("CustID", rsd).alias("_est"))
     quiet = estimate.where(F.col("_est") < exact_below).select("day")
-    exact = (dated.join(quiet, "day", "left_semi").groupBy("day")
+    exact = (join_small(dated, quiet, "day", "left_semi").groupBy("day")
              .agg(F.count_distinct("CustID").alias("_exact")))
-    days = purchases.select(utc_date("TransTime").alias("day")).distinct()
+    days = purchases.groupBy(utc_date("TransTime").alias("day")).agg(F.lit(1).alias("_one"))
     return (days.join(estimate, "day", "left").join(exact, "day", "left")
             .select("day", F.coalesce("_exact", "_est", F.lit(0)).cast("bigint")
                     .alias("approx_buyers")))

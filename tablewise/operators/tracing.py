@@ -65,7 +65,8 @@ def exposed_attendees(attendees: DataFrame, sick: Column | None = None) -> DataF
     non-null table that also holds a sick row."""
     sick = is_sick("test") if sick is None else sick
     flagged = attendees.select(*PERSON_COLUMNS, sick.alias("_sick"))
-    tables = flagged.where(F.col("_sick") & F.col("table_i").isNotNull()).select("table_i")
+    tables = (flagged.where(F.col("_sick") & F.col("table_i").isNotNull())
+              .select("table_i").distinct())
     return (flagged.where(~F.col("_sick"))
             .join(tables, "table_i", "left_semi")
             .select(*PERSON_COLUMNS)
