@@ -9,6 +9,7 @@ on one side. Error measures are computed in one aggregation over the predictions
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -44,7 +45,13 @@ def split_side(key: Column | str, fraction: float = 0.8, seed: int = 42) -> Colu
 
 
 def spend_split(features: DataFrame, fraction: float = 0.8, seed: int = 42,
-                by: str = "TransID") -> DataFrame:
+                by: str = "TransID", method: str = "hash") -> DataFrame:
+    """Add ``side``. ``method="hash"`` (the default) decides by seed and key alone;
+    ``method="random"`` uses ``randomSplit``, whose rows depend on partitioning."""
+    if method == "random":
+        train, test = features.randomSplit([fraction, 1.0 - fraction], seed)
+        return (train.withColumn("side", F.lit("train"))
+                .unionByName(test.withColumn("side", F.lit("test"))))
     return features.withColumn("side", split_side(by, fraction, seed))
 
 
@@ -113,13 +120,16 @@ def spend_item_mean_baseline(features: DataFrame) -> DataFrame:
 
 
 def spend_tree_depth_sweep(features: DataFrame, depths: Sequence[int] = range(1, 11),
-                           fraction: float = 0.8, seed: int = 42) -> DataFrame:
-    """Held-out and training error of trees of each maximum depth on one shared split."""
+                           fraction: float = 0.8, seed: int = 42,
+                           parallelism: int = 4) -> DataFrame:
+    """Held-out and training error of trees of each maximum depth on one shared split. The
+    trees are fitted concurrently (``parallelism`` at a time), sharing the cached split."""
     rows = spend_split(features, fraction, seed).persist()
     train = rows.where(F.col("side") == "train")
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        models = list(pool.map(lambda d: fit_tree(train, int(d), seed), depths))
     results = []
-    for depth in depths:
-        model = fit_tree(train, depth, seed)
+    for depth, model in zip(depths, models):
         m = error_measures(model.transform(rows), "side")
         results.append(
             m.groupBy().agg(

@@ -59,6 +59,13 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
             .csv(path))
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with a header whose column types are inferred from the values. This costs an extra
+    pass over the files; prefer a declared schema."""
+    return (spark.read.option("header", "true").option("inferSchema", "true")
+            .option("quote", '"').option("escape", '"').csv(path))
+
+
 def read_plain_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """CSV split at every comma, quotes meaning nothing and fields untrimmed; the header row is
     read as a header."""

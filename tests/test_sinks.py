@@ -63,3 +63,12 @@ def test_text_folder(spark, workdir):
     from tablewise.operators.words import word_count
     got = dict(rows(word_count(read_text_folder(spark, f"{workdir}/t"))))
     assert got == {"Hello": 4, "Spark": 2, "Scala": 2}
+
+
+def test_inferred_csv(spark, workdir):
+    from tablewise.sources.tables import read_csv_inferred
+    with open(f"{workdir}/c.csv", "w") as fh:
+        fh.write('CustID,Name,Age\n1,"Ann, Jr",18\n2,Ben,40\n')
+    df = read_csv_inferred(spark, f"{workdir}/c.csv")
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "string", "int"]
+    assert rows(df) == [(1, "Ann, Jr", 18), (2, "Ben", 40)]
