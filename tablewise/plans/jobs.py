@@ -30,8 +30,8 @@ from tablewise.sources.text import read_text_folder
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Every file of an upload folder as ``line_id, path, line_no, line``. Each file is read
     whole by one task and numbered there, so line 1 of every file is known."""
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true") \
-        .text(folder).select(F.input_file_name().alias("path"), "value")
+    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True) \
+        .select(F.input_file_name().alias("path"), "value")
     lines = files.select("path", F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""),
                                                       r"\r?\n", -1)).alias("pos", "line"))
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "path",
@@ -42,6 +42,7 @@ class Job:
     def __init__(self, spark: SparkSession, args: argparse.Namespace):
         self.spark, self.args = spark, args
         self.out = args.output.rstrip("/")
+        self.mode = "overwrite" if args.replace else "errorifexists"
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.args.input, name, self.args.format)
@@ -58,7 +59,7 @@ class Job:
 
 
 def _lines(df: DataFrame, job: Job, name: str) -> None:
-    write_lines(df, f"{job.out}/{name}")
+    write_lines(df, f"{job.out}/{name}", mode=job.mode)
     print(f"wrote {name} lines to {job.out}/{name}")
 
 
@@ -90,14 +91,14 @@ def exposed_from_reports(job: Job) -> None:
 
 def parse_event_csv(job: Job) -> None:
     good, bad = parse_event_lines(job.event_lines())
-    write_table(good, f"{job.out}/attendees")
-    write_table(bad, f"{job.out}/quarantine")
+    write_table(good, f"{job.out}/attendees", mode=job.mode)
+    write_table(bad, f"{job.out}/quarantine", mode=job.mode)
     print(f"parsed rows in {job.out}/attendees; quarantined lines in {job.out}/quarantine")
 
 
 def exposed_from_event_files(job: Job) -> None:
     good, bad = parse_event_lines(job.event_lines())
-    write_table(bad, f"{job.out}/quarantine")
+    write_table(bad, f"{job.out}/quarantine", mode=job.mode)
     exposed = tracing.exposed_attendees(good, sick=is_sick("test", trim_controls=False))
     _lines(exposed.select(F.concat(F.lit("Person("), F.concat_ws(",", *[
         F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in tracing.PERSON_COLUMNS]),
@@ -106,14 +107,14 @@ def exposed_from_event_files(job: Job) -> None:
 
 def table_health_from_event_files(job: Job) -> None:
     good, bad = parse_event_lines(job.event_lines())
-    write_table(bad, f"{job.out}/quarantine")
+    write_table(bad, f"{job.out}/quarantine", mode=job.mode)
     _lines(tracing.table_health_lines(tracing.table_health(good, trim_controls=False)), job,
            "table_health")
 
 
 def small_purchases(job: Job) -> None:
     rows = purchases.small_purchases(bind_schema(job.table("purchases"), PURCHASES))
-    write_csv_folder(rows, f"{job.out}/small_purchases")
+    write_csv_folder(rows, f"{job.out}/small_purchases", mode=job.mode)
     preview(rows).show(truncate=False)
 
 
@@ -122,56 +123,58 @@ def basket_stats(job: Job) -> None:
     if not job.args.all:
         source = purchases.small_purchases(source)
     stats = purchases.basket_stats(source)
-    write_table(stats, f"{job.out}/basket_stats")
+    write_table(stats, f"{job.out}/basket_stats", mode=job.mode)
     stats.orderBy("TransNumItems").show(truncate=False)
 
 
 def cohort_spend(job: Job) -> None:
     result = purchases.cohort_spend(purchases.small_purchases(job.table("purchases")),
                                     job.table("customers"))
-    print("published", publish_single_csv(result, f"{job.out}/cohort_spend.csv"))
+    print("published", publish_single_csv(result, f"{job.out}/cohort_spend.csv",
+                                          overwrite=job.args.replace))
 
 
 def small_purchase_cohort_report(job: Job) -> None:
     folder = f"{job.out}/small_purchases"
     write_csv_folder(purchases.small_purchases(bind_schema(job.table("purchases"), PURCHASES)),
-                     folder)
+                     folder, mode=job.mode)
     reread = read_csv_table(job.spark, folder, PURCHASES, trim=False, multi_line=True)
     target = publish_single_csv(purchases.cohort_spend(reread, job.table("customers")),
-                                f"{job.out}/cohort_spend.csv")
+                                f"{job.out}/cohort_spend.csv", overwrite=job.args.replace)
     read_csv_table(job.spark, target, COHORT).show(truncate=False)
 
 
 def overspenders(job: Job) -> None:
     result = purchases.overspenders(job.table("purchases"), job.table("customers"))
-    write_table(result, f"{job.out}/overspenders")
+    write_table(result, f"{job.out}/overspenders", mode=job.mode)
     result.show(truncate=False)
 
 
 def purchase_validation(job: Job) -> None:
     good, bad = purchases.validate_purchases(job.table("purchases"))
-    write_table(good, f"{job.out}/clean_purchases")
-    write_table(bad, f"{job.out}/quarantine")
+    write_table(good, f"{job.out}/clean_purchases", mode=job.mode)
+    write_table(bad, f"{job.out}/quarantine", mode=job.mode)
     job.spark.read.parquet(f"{job.out}/quarantine").groupBy("reason").count() \
         .orderBy("reason").show(truncate=False)
 
 
 def dedup_purchases(job: Job) -> None:
     source = job.table("purchases")
-    write_table(purchases.dedup_purchases(source), f"{job.out}/purchases")
+    write_table(purchases.dedup_purchases(source), f"{job.out}/purchases", mode=job.mode)
     kept = job.spark.read.parquet(f"{job.out}/purchases").count()
     print(f"removed {source.count() - kept} repeated rows; kept {kept}")
 
 
 def customer_validation(job: Job) -> None:
-    write_table(purchases.customer_validation(job.table("customers")), f"{job.out}/quarantine")
+    write_table(purchases.customer_validation(job.table("customers")), f"{job.out}/quarantine",
+                mode=job.mode)
     print(f"failing customers in {job.out}/quarantine")
 
 
 def spend_features(job: Job) -> None:
     source = job.table("purchases")
     feats = model.spend_features(source, job.table("customers"))
-    write_table(feats, f"{job.out}/spend_features")
+    write_table(feats, f"{job.out}/spend_features", mode=job.mode)
     kept = job.spark.read.parquet(f"{job.out}/spend_features").count()
     print(f"left out {source.count() - kept} purchases with a missing customer or value")
 
@@ -179,7 +182,8 @@ def spend_features(job: Job) -> None:
 def spend_model(job: Job) -> None:
     feats = model.spend_features(job.table("purchases"), job.table("customers"))
     fitted, predictions, summary = model.spend_model(feats)
-    fitted.write().overwrite().save(f"{job.out}/spend_model")
+    writer = fitted.write().overwrite() if job.args.replace else fitted.write()
+    writer.save(f"{job.out}/spend_model")
     predictions.select(*model.FEATURES, model.LABEL, "prediction").show(truncate=False)
     for row in model.spend_metric_lines(summary).collect():
         print(row.line)
@@ -188,13 +192,13 @@ def spend_model(job: Job) -> None:
 def spend_model_score_all(job: Job) -> None:
     fitted = PipelineModel.load(job.args.model)
     scored = model.score_purchases(fitted, job.table("purchases"), job.table("customers"))
-    write_table(scored, f"{job.out}/predictions")
+    write_table(scored, f"{job.out}/predictions", mode=job.mode)
     print(f"predictions in {job.out}/predictions")
 
 
 def word_count(job: Job) -> None:
     counts = words.word_count(job.text())
-    write_table(counts, f"{job.out}/word_count")
+    write_table(counts, f"{job.out}/word_count", mode=job.mode)
     _lines(words.word_count_lines(job.spark.read.parquet(f"{job.out}/word_count")), job,
            "word_count_lines")
 
@@ -221,6 +225,8 @@ def main(argv: list[str] | None = None) -> None:
                         help="table_health: only 'healthy' counts as healthy")
     parser.add_argument("--all", action="store_true", help="basket_stats: all purchases")
     parser.add_argument("--model", help="spend_model_score_all: saved model folder")
+    parser.add_argument("--replace", action="store_true",
+                        help="replace results left in the output folder by an earlier run")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session(f"tablewise-{args.job}", args.master)

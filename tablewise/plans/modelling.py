@@ -51,7 +51,7 @@ def spend_model_score_all(spark: SparkSession, root: str, model_path: str | None
     """Fit the spend tree, save it, load the saved model and score every purchase with it."""
     model_path = model_path or scratch_path(spark, "spend_model")
     model, _, _ = ops.spend_model(_features(spark, root))
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     return ops.score_purchases(PipelineModel.load(model_path),
                                read_table(spark, root, "purchases"),
                                read_table(spark, root, "customers"))

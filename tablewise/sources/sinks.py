@@ -1,4 +1,8 @@
-"""Sinks: CSV folders, a single published CSV file, text line reports, tables and previews."""
+"""Sinks: CSV folders, a single published CSV file, text line reports, tables and previews.
+
+Sinks never delete what they did not write: by default a write fails when its target exists,
+and a caller replaces an earlier result only by passing ``mode="overwrite"`` (or
+``overwrite=True`` when publishing a file)."""
 
 from __future__ import annotations
 
@@ -13,7 +17,7 @@ from tablewise.session import is_local_path, local_os_path
 from tablewise.sources.tables import CSV_TIMESTAMP_FORMAT
 
 
-def write_csv_folder(df: DataFrame, path: str, mode: str = "overwrite",
+def write_csv_folder(df: DataFrame, path: str, mode: str = "errorifexists",
                      quote_all: bool = False) -> None:
     """Write ``df`` as a folder of CSV part files with a header row, one file per task.
     Values with commas, quotes or line breaks are quoted, so the folder reads back exactly
@@ -30,12 +34,13 @@ def write_csv_folder(df: DataFrame, path: str, mode: str = "overwrite",
      .csv(path))
 
 
-def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = "overwrite") -> None:
+def write_lines(df: DataFrame, path: str, column: str = "line",
+                mode: str = "errorifexists") -> None:
     """Write one text line per row of column ``column`` as a folder of text files."""
     df.select(F.col(column).cast("string")).write.mode(mode).text(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a Parquet table folder."""
     writer = df.write.mode(mode)
@@ -44,7 +49,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def publish_single_csv(df: DataFrame, target: str, overwrite: bool = True) -> str:
+def publish_single_csv(df: DataFrame, target: str, overwrite: bool = False) -> str:
     """Publish ``df`` as one CSV file with a header at ``target``.
 
     The rows are gathered into a single writer task only after all upstream work has run in

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 class VersionedTable:
-    """A table stored as ``<path>/v=<batch id>`` folders; the newest complete folder is current.
+    """A table stored as ``<path>/v=<batch id>-<attempt>`` folders; the newest complete folder
+    is current.
 
     A version is complete once Spark has written its ``_SUCCESS`` marker. A merge for batch
     ``b`` always starts from the newest complete version below ``b``, so running batch ``b``
-    again after a failure produces the same version ``b``.
+    again after a failure produces the same rows again, in a fresh attempt folder: nothing is
+    overwritten or deleted, and readers never see a half-written version.
     """
 
     def __init__(self, path: str, keys: Sequence[str]):
@@ -25,7 +28,8 @@ class VersionedTable:
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         return jvm, root.getFileSystem(conf), root
 
-    def versions(self, spark: SparkSession) -> list[int]:
+    def versions(self, spark: SparkSession) -> list[tuple[int, str]]:
+        """Complete versions as (batch id, folder name), oldest first."""
         jvm, fs, root = self._fs(spark)
         if not fs.exists(root):
             return []
@@ -35,21 +39,18 @@ class VersionedTable:
             if status.isDirectory() and name.startswith("v="):
                 marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
                 if fs.exists(marker):
-                    found.append(int(name[2:]))
+                    found.append((int(name[2:].split("-")[0]), name))
         return sorted(found)
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:012d}"
-
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """The newest complete version (below ``before`` when given), or None."""
-        candidates = [v for v in self.versions(spark) if before is None or v < before]
+        """The newest complete version (below batch ``before`` when given), or None."""
+        candidates = [n for b, n in self.versions(spark) if before is None or b < before]
         if not candidates:
             return None
-        return spark.read.parquet(self._version_path(candidates[-1]))
+        return spark.read.parquet(f"{self.path}/{candidates[-1]}")
 
     def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(self._version_path(version))
+        df.write.parquet(f"{self.path}/v={version:012d}-{time.time_ns():020d}")
 
     def replace(self, changed: DataFrame, batch_id: int,
                 replace_on: Sequence[str] | None = None,

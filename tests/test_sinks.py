@@ -33,15 +33,15 @@ def test_csv_folder_round_trip(spark, workdir):
 def test_publish_single_file_replaces_only_when_complete(spark, workdir):
     target = f"{workdir}/out.csv"
     publish_single_csv(spark.createDataFrame([(1, "a")], "k int, v string"), target)
-    publish_single_csv(spark.createDataFrame([(2, "b"), (3, "c")], "k int, v string"), target)
+    publish_single_csv(spark.createDataFrame([(2, "b"), (3, "c")], "k int, v string"), target,
+                       overwrite=True)
     with open(target) as fh:
         assert sorted(fh.read().splitlines()) == ["2,b", "3,c", "k,v"]
     assert sorted(os.listdir(workdir)) == ["out.csv"]
     back = read_csv_table(spark, target, spark.createDataFrame([], "k int, v string").schema)
     assert rows(back) == [(2, "b"), (3, "c")]
     with pytest.raises(FileExistsError):
-        publish_single_csv(spark.createDataFrame([(4, "d")], "k int, v string"), target,
-                           overwrite=False)
+        publish_single_csv(spark.createDataFrame([(4, "d")], "k int, v string"), target)
 
 
 def test_preview_shortens_long_values(spark):
@@ -72,3 +72,14 @@ def test_inferred_csv(spark, workdir):
     df = read_csv_inferred(spark, f"{workdir}/c.csv")
     assert [f.dataType.simpleString() for f in df.schema.fields] == ["int", "string", "int"]
     assert rows(df) == [(1, "Ann, Jr", 18), (2, "Ben", 40)]
+
+
+def test_sinks_do_not_replace_unless_asked(spark, workdir):
+    from pyspark.errors import AnalysisException
+    from tablewise.sources.sinks import write_table
+    df = spark.createDataFrame([(1,)], "k int")
+    write_table(df, f"{workdir}/t")
+    with pytest.raises(AnalysisException):
+        write_table(df, f"{workdir}/t")
+    write_table(spark.createDataFrame([(2,)], "k int"), f"{workdir}/t", mode="overwrite")
+    assert rows(spark.read.parquet(f"{workdir}/t")) == [(2,)]
