@@ -81,3 +81,20 @@ def exposure_hops(attendees: DataFrame, max_rounds: int = 100000) -> DataFrame:
                         .join(reached.select("id"), "id", "left_anti"))
         reached = _cut(reached.union(frontier.withColumn("hops", F.lit(hop))))
     return reached.select("id", F.col("hops").cast("int").alias("hops"))
+
+
+def exposure_component_summary(attendees: DataFrame) -> DataFrame:
+    """Per component of the shared-table graph: its least id, distinct people, distinct
+    tables, sick registrations and whether it is infected, for ranking clusters."""
+    labels = connected_labels(attendees)
+    sick = is_sick("test")
+    per_id = attendees.groupBy("id").agg(F.count(F.when(sick, F.lit(1))).alias("_sick"))
+    people = (labels.join(per_id, "id").groupBy("label")
+              .agg(F.count(F.lit(1)).alias("people"), F.sum("_sick").alias("sick_rows")))
+    tables = (_edges(attendees).join(labels, "id").select("label", "table_i").distinct()
+              .groupBy("label").agg(F.count(F.lit(1)).alias("tables")))
+    return (people.join(tables, "label", "left")
+            .select(F.col("label").alias("component_id"), "people",
+                    F.coalesce("tables", F.lit(0)).cast("bigint").alias("tables"),
+                    F.col("sick_rows").cast("bigint").alias("sick_rows"),
+                    (F.col("sick_rows") > 0).alias("infected")))

@@ -274,3 +274,21 @@ def purchase_sample(purchases: DataFrame, fraction: float = 0.01, seed: int = 7)
     """Rows whose ``TransID`` is drawn with probability ``fraction``; the draw depends on
     ``seed`` and ``TransID`` only, so every copy of a transaction shares it."""
     return purchases.where(uniform("TransID", seed, "sample") < F.lit(fraction))
+
+
+def cohort_spend_by_month(purchases: DataFrame, customers: DataFrame, min_age: int = 18,
+                          max_age: int = 21) -> DataFrame:
+    """Per UTC calendar month of purchase: buyers aged ``min_age`` to ``max_age``, their
+    purchases, items and exact spend. Purchases are first aggregated per (customer, month), so
+    the join to the customer master carries one row per active customer and month."""
+    month = F.trunc(utc_date("TransTime"), "month")
+    per_month = (purchases.where(F.col("CustID").isNotNull())
+                 .groupBy("CustID", month.alias("month"))
+                 .agg(F.count(F.lit(1)).alias("purchases"), F.sum("TransNumItems").alias("items"),
+                      sum_cents("TransTotal").alias("cents")))
+    band = customers.where(F.col("Age").between(min_age, max_age)).select("CustID")
+    return (per_month.join(band, "CustID", "inner").groupBy("month")
+            .agg(F.count(F.lit(1)).alias("buyers"),
+                 F.sum("purchases").cast("bigint").alias("purchases"),
+                 F.coalesce(F.sum("items"), F.lit(0)).cast("bigint").alias("items"),
+                 F.coalesce(cents_to_amount(F.sum("cents")), F.lit(0.0)).alias("spent")))

@@ -192,3 +192,17 @@ def late_reports(reports: DataFrame, max_delay_hours: float = 48.0) -> DataFrame
 
 def distinct_reports(reports: DataFrame) -> DataFrame:
     return reports.select("id", "test", "tested_at", "received_at").distinct()
+
+
+def report_lag_by_day(reports: DataFrame, max_delay_hours: float = 48.0) -> DataFrame:
+    """Per UTC day of arrival: reports, reports with a test time, mean and greatest delay in
+    hours between test and arrival, and reports later than ``max_delay_hours``."""
+    delay = (F.unix_micros("received_at") - F.unix_micros("tested_at")) / F.lit(3_600_000_000.0)
+    day = F.date_from_unix_date(
+        F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+    return (reports.select(day.alias("day"), delay.alias("_delay"))
+            .groupBy("day")
+            .agg(F.count(F.lit(1)).alias("reports"), F.count("_delay").alias("timed"),
+                 F.avg("_delay").alias("mean_delay_hours"),
+                 F.max("_delay").alias("max_delay_hours"),
+                 F.count(F.when(F.col("_delay") > max_delay_hours, F.lit(1))).alias("late")))

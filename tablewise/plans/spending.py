@@ -54,6 +54,10 @@ def small_purchase_cohort_report(spark: SparkSession, root: str,
     return read_csv_table(spark, target, COHORT)
 
 
+def cohort_spend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return ops.cohort_spend_by_month(_p(spark, root), _c(spark, root))
+
+
 def overspenders(spark: SparkSession, root: str) -> DataFrame:
     return ops.overspenders(_p(spark, root), _c(spark, root))
 
@@ -285,3 +289,13 @@ SELECT TransID, TransTime, LoadTime,
        (epoch_us(LoadTime) - epoch_us(TransTime)) / 60000000.0 AS delay_minutes
 FROM purchases WHERE epoch_us(LoadTime) - epoch_us(TransTime) > CAST(120 AS BIGINT) * 60000000
 """
+
+COHORT_SPEND_BY_MONTH_SQL = f"""
+WITH m AS (SELECT CustID, date_trunc('month', TransTime)::DATE AS month, count(*) AS purchases,
+                  sum(TransNumItems) AS items, sum({_CENTS}) AS cents
+           FROM purchases WHERE CustID IS NOT NULL GROUP BY 1, 2)
+SELECT m.month, count(*) AS buyers, CAST(sum(m.purchases) AS BIGINT) AS purchases,
+       CAST(coalesce(sum(m.items), 0) AS BIGINT) AS items,
+       coalesce(CAST(sum(m.cents) AS BIGINT) / 100.0, 0.0) AS spent
+FROM m JOIN customers c ON m.CustID = c.CustID WHERE c.Age BETWEEN 18 AND 21 GROUP BY m.month
+"""

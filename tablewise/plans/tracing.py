@@ -103,6 +103,14 @@ def exposure_hops(spark: SparkSession, root: str) -> DataFrame:
     return graph.exposure_hops(read_table(spark, root, "attendees"))
 
 
+def report_lag_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return tracing.report_lag_by_day(read_table(spark, root, "reports"))
+
+
+def exposure_component_summary(spark: SparkSession, root: str) -> DataFrame:
+    return graph.exposure_component_summary(read_table(spark, root, "attendees"))
+
+
 def parse_event_csv(spark: SparkSession, root: str) -> DataFrame:
     return _parse(read_table(spark, root, "event_files"))
 
@@ -243,3 +251,12 @@ WHERE tested_at IS NOT NULL AND epoch_us(received_at) - epoch_us(tested_at) > CA
 """
 
 DISTINCT_REPORTS_SQL = "SELECT DISTINCT id, test, tested_at, received_at FROM reports"
+
+REPORT_LAG_BY_DAY_SQL = """
+WITH r AS (SELECT CAST(received_at AS DATE) AS day,
+                  (epoch_us(received_at) - epoch_us(tested_at)) / 3600000000.0 AS delay
+           FROM reports)
+SELECT day, count(*) AS reports, count(delay) AS timed, avg(delay) AS mean_delay_hours,
+       max(delay) AS max_delay_hours, count(*) FILTER (WHERE delay > 48) AS late
+FROM r GROUP BY day
+"""

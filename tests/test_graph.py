@@ -2,7 +2,9 @@
 
 import random
 
-from tablewise.operators.graph import exposure_components, exposure_hops
+from tablewise.operators.graph import (
+    exposure_component_summary, exposure_components, exposure_hops,
+)
 from tablewise.schemas import ATTENDEES
 
 
@@ -71,3 +73,21 @@ def test_long_chain(spark):
     assert {r.id: r.hops for r in exposure_hops(df).collect()} == hops
     assert {r.id: r.component_id for r in exposure_components(df).collect()} == \
         {k: v[0] for k, v in comps.items()}
+
+
+def test_component_summary(spark):
+    data = _random_event(seed=5)
+    df = spark.createDataFrame(data, ATTENDEES)
+    comps, _ = _search(data)
+    members = {}
+    for i, (c, _, _) in comps.items():
+        members.setdefault(c, set()).add(i)
+    expected = {}
+    for c, ids in members.items():
+        tables = {t for i, _, t, _ in data if i in ids and t is not None}
+        sick = sum(1 for i, _, _, s in data if i in ids and s is not None
+                   and s.strip().lower() == "sick")
+        expected[c] = (len(ids), len(tables), sick, sick > 0)
+    got = {r.component_id: (r.people, r.tables, r.sick_rows, r.infected)
+           for r in exposure_component_summary(df).collect()}
+    assert got == expected
