@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.status import HEALTHY, is_sick
 from tablewise.operators import model, purchases, tracing, words
-from tablewise.schemas import COHORT, PURCHASE_CORE, PURCHASES, bind_schema
+from tablewise.schemas import COHORT, PURCHASES, bind_schema
 from tablewise.session import build_session
 from tablewise.sources.event_csv import parse_event_lines
 from tablewise.sources.sinks import (

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewise.functions.money import cents, cents_to_amount
 from tablewise.sources.tables import CSV_TIMESTAMP_FORMAT
 from tablewise.streaming.snapshots import VersionedTable
-from tablewise.streaming.tracing import _start
+from tablewise.streaming.runner import start
 
 
 def small_purchases_stream(purchases: DataFrame, output: str, checkpoint: str,
@@ -29,7 +29,7 @@ def small_purchases_stream(purchases: DataFrame, output: str, checkpoint: str,
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false")
               .option("timestampFormat", CSV_TIMESTAMP_FORMAT))
-    return _start(writer, checkpoint, trigger)
+    return start(writer, checkpoint, trigger)
 
 
 def _dedup(purchases: DataFrame, copy_window: str) -> DataFrame:
@@ -54,7 +54,7 @@ def customer_spend_stream(purchases: DataFrame, output: str, checkpoint: str,
         totals.combine(per_customer, batch_id,
                        [F.sum("purchases").alias("purchases"), F.sum("cents").alias("cents")])
 
-    return _start(unique.writeStream.foreachBatch(merge), checkpoint, trigger)
+    return start(unique.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
 def read_customer_spend(spark, output: str) -> DataFrame:
@@ -89,5 +89,5 @@ def purchases_hourly_stream(purchases: DataFrame, output: str, checkpoint: str,
             return
         table.replace(batch, batch_id)
 
-    return _start(hourly.writeStream.outputMode("update").foreachBatch(merge),
+    return start(hourly.writeStream.outputMode("update").foreachBatch(merge),
                   checkpoint, trigger)

@@ -67,20 +67,16 @@ class VersionedTable:
             merged = previous.join(touched, on, "left_anti").unionByName(changed)
         self.write(merged, batch_id)
 
-    def combine(self, changed: DataFrame, batch_id: int, aggregates: list) -> DataFrame:
+    def combine(self, changed: DataFrame, batch_id: int, aggregates: list) -> None:
         """New version = previous rows and ``changed`` rows combined per key by ``aggregates``
-        (for example sums or minima). Only keys present in ``changed`` are recomputed. Returns
-        the recomputed rows."""
+        (for example sums or minima). Only keys present in ``changed`` are recomputed."""
         spark = changed.sparkSession
         previous = self.read(spark, before=batch_id)
         if previous is None:
-            recomputed = changed.groupBy(*self.keys).agg(*aggregates)
-            merged = recomputed
+            merged = changed.groupBy(*self.keys).agg(*aggregates)
         else:
             touched = changed.select(*self.keys).distinct()
             relevant = previous.join(touched, self.keys, "left_semi").unionByName(changed)
             recomputed = relevant.groupBy(*self.keys).agg(*aggregates)
             merged = previous.join(touched, self.keys, "left_anti").unionByName(recomputed)
         self.write(merged, batch_id)
-        return self.read(spark, before=batch_id + 1).join(
-            changed.select(*self.keys).distinct(), self.keys, "left_semi")

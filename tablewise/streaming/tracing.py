@@ -12,21 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewise.functions.status import NOT_SICK, is_sick
 from tablewise.operators.tracing import PERSON_COLUMNS, exposed_attendees
+from tablewise.streaming.runner import start
 from tablewise.streaming.snapshots import VersionedTable
 
 
-def _start(writer, checkpoint: str, trigger: dict | None):
-    return writer.option("checkpointLocation", checkpoint).trigger(
-        **(trigger or {"availableNow": True})).start()
-
-
 def reported_attendees_stream(reports: DataFrame, seating: DataFrame, output: str,
                               checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append ``id, table_i`` for every (seating row, report) pair as reports arrive. A
     stream-static inner join: no state, exactly-once through the file sink."""
     pairs = (reports.select("id").join(seating.select("id", "table_i"), "id", "inner")
              .select("id", "table_i"))
-    return _start(pairs.writeStream.format("parquet").outputMode("append")
+    return start(pairs.writeStream.format("parquet").outputMode("append")
                   .option("path", output), checkpoint, trigger)
 
 
@@ -60,7 +56,7 @@ def exposed_from_reports_stream(reports: DataFrame, seating: DataFrame, output:
                              touched=tables)
         statuses.unpersist()
 
-    return _start(reports.writeStream.foreachBatch(merge), checkpoint, trigger)
+    return start(reports.writeStream.foreachBatch(merge), checkpoint, trigger)
 
 
 def table_concern_stream(reports: DataFrame, seating: DataFrame, output: str,
@@ -88,4 +84,4 @@ def table_concern_stream(reports: DataFrame, seating: DataFrame, output: str,
         result_table.replace(changed, batch_id)
         sick.unpersist()
 
-    return _start(reports.writeStream.foreachBatch(merge), checkpoint, trigger)
+    return start(reports.writeStream.foreachBatch(merge), checkpoint, trigger)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewise.operators.words import explode_tokens
 from tablewise.streaming.snapshots import VersionedTable
-from tablewise.streaming.tracing import _start
+from tablewise.streaming.runner import start
 
 
 def word_count_stream(lines: DataFrame, output: str, checkpoint: str,
@@ -24,4 +24,4 @@ def word_count_stream(lines: DataFrame, output: str, checkpoint: str,
             return
         table.combine(counts, batch_id, [F.sum("count").alias("count")])
 
-    return _start(batch_tokens.writeStream.foreachBatch(merge), checkpoint, trigger)
+    return start(batch_tokens.writeStream.foreachBatch(merge), checkpoint, trigger)
