@@ -24,6 +24,29 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, total_cores: int,
+                 target_partition_bytes: int = 256 * 1024 * 1024,
+                 input_per_shuffle_partition: int = 2 * 1024 ** 3) -> dict[str, str]:
+    """Settings sized for a cluster reading ``input_bytes`` with ``total_cores`` task slots.
+
+    Scans are cut into splits of ``target_partition_bytes``. Shuffles carry far less than the
+    input once columns are pruned and aggregates pre-combined, so the initial shuffle partition
+    count is one per ``input_per_shuffle_partition`` of input, at least two waves of tasks and
+    at most 100,000; adaptive execution coalesces small partitions and splits skewed ones.
+    """
+    wanted = input_bytes // input_per_shuffle_partition
+    partitions = int(min(100_000, max(2 * total_cores, wanted)))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes":
+            str(target_partition_bytes * 4),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }
+
+
 def build_session(app_name: str = "tablewise", master: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with :data:`RECOMMENDED_CONF` applied."""

@@ -83,3 +83,12 @@ def test_sinks_do_not_replace_unless_asked(spark, workdir):
         write_table(df, f"{workdir}/t")
     write_table(spark.createDataFrame([(2,)], "k int"), f"{workdir}/t", mode="overwrite")
     assert rows(spark.read.parquet(f"{workdir}/t")) == [(2,)]
+
+
+def test_cluster_conf_scales_with_input():
+    from tablewise.session import cluster_conf
+    small = cluster_conf(10 * 1024 ** 3, 64)
+    large = cluster_conf(100 * 1024 ** 4, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 // 2
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
