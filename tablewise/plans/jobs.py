@@ -15,6 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.functions.formatting import person_line
 from tablewise.functions.status import HEALTHY, is_sick
 from tablewise.operators import model, purchases, tracing, words
 from tablewise.schemas import COHORT, PURCHASES, bind_schema
@@ -84,9 +85,7 @@ def table_health(job: Job) -> None:
 
 def exposed_from_reports(job: Job) -> None:
     rows = tracing.exposed_from_reports(job.table("seating"), job.table("reports"))
-    _lines(rows.select(F.concat(F.lit("Person("), F.concat_ws(",", *[
-        F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in tracing.PERSON_COLUMNS]),
-        F.lit(")")).alias("line")), job, "exposed_from_reports")
+    _lines(rows.select(person_line().alias("line")), job, "exposed_from_reports")
 
 
 def parse_event_csv(job: Job) -> None:
@@ -100,9 +99,7 @@ def exposed_from_event_files(job: Job) -> None:
     good, bad = parse_event_lines(job.event_lines())
     write_table(bad, f"{job.out}/quarantine", mode=job.mode)
     exposed = tracing.exposed_attendees(good, sick=is_sick("test", trim_controls=False))
-    _lines(exposed.select(F.concat(F.lit("Person("), F.concat_ws(",", *[
-        F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in tracing.PERSON_COLUMNS]),
-        F.lit(")")).alias("line")), job, "exposed_attendees")
+    _lines(exposed.select(person_line().alias("line")), job, "exposed_attendees")
 
 
 def table_health_from_event_files(job: Job) -> None:

@@ -1,7 +1,9 @@
 """Contact tracing as illness reports arrive.
 
 ``reports`` is a streaming DataFrame (for example ``spark.readStream.schema(REPORTS)
-.parquet(folder)``); the seating chart is a static DataFrame.
+.parquet(folder)``); the seating chart is a static DataFrame. The columns of the seating chart
+a stream needs are persisted (memory, spilling to disk) when the stream starts, so micro-batches
+join against executor-held blocks instead of rescanning its files.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ def reported_attendees_stream(reports: DataFrame, seating: DataFrame, output: st
                               checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append ``id, table_i`` for every (seating row, report) pair as reports arrive. A
     stream-static inner join: no state, exactly-once through the file sink."""
-    pairs = (reports.select("id").join(seating.select("id", "table_i"), "id", "inner")
+    seats = seating.select("id", "table_i").persist()
+    pairs = (reports.select("id").join(seats, "id", "inner")
              .select("id", "table_i"))
     return start(pairs.writeStream.format("parquet").outputMode("append")
                   .option("path", output), checkpoint, trigger)
@@ -34,7 +37,7 @@ def exposed_from_reports_stream(reports: DataFrame, seating: DataFrame, output:
     rows of only those tables and replace them in the result table (``<output>/result``)."""
     status_table = VersionedTable(f"{output}/status", ["id", "test"])
     result_table = VersionedTable(f"{output}/result", PERSON_COLUMNS)
-    seats = seating.select("id", "name", "table_i")
+    seats = seating.select("id", "name", "table_i").persist()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -67,7 +70,7 @@ def table_concern_stream(reports: DataFrame, seating: DataFrame, output: str,
     pairs and replaced in ``<output>/result``."""
     pairs_table = VersionedTable(f"{output}/pairs", ["table_i", "id"])
     result_table = VersionedTable(f"{output}/result", ["table_i"])
-    seats = seating.where(F.col("table_i").isNotNull()).select("id", "table_i")
+    seats = seating.where(F.col("table_i").isNotNull()).select("id", "table_i").persist()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         sick = (batch.where(is_sick("test")).select("id", "received_at")
