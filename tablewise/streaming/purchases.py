@@ -48,11 +48,12 @@ def customer_spend_stream(purchases: DataFrame, output: str, checkpoint: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         per_customer = batch.groupBy("CustID").agg(
-            F.count(F.lit(1)).alias("purchases"), F.sum(cents("TransTotal")).alias("cents"))
-        if per_customer.isEmpty():
-            return
-        totals.combine(per_customer, batch_id,
-                       [F.sum("purchases").alias("purchases"), F.sum("cents").alias("cents")])
+            F.count(F.lit(1)).alias("purchases"),
+            F.sum(cents("TransTotal")).alias("cents")).persist()
+        if not per_customer.isEmpty():
+            totals.combine(per_customer, batch_id,
+                           [F.sum("purchases").alias("purchases"), F.sum("cents").alias("cents")])
+        per_customer.unpersist()
 
     return start(unique.writeStream.foreachBatch(merge), checkpoint, trigger)
 
@@ -85,9 +86,10 @@ def purchases_hourly_stream(purchases: DataFrame, output: str, checkpoint: str,
     table = VersionedTable(output, ["window_start"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        table.replace(batch, batch_id)
+        changed = batch.persist()
+        if not changed.isEmpty():
+            table.replace(changed, batch_id)
+        changed.unpersist()
 
     return start(hourly.writeStream.outputMode("update").foreachBatch(merge),
                   checkpoint, trigger)

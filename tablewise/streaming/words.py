@@ -19,9 +19,9 @@ def word_count_stream(lines: DataFrame, output: str, checkpoint: str,
     batch_tokens = explode_tokens(lines)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        if counts.isEmpty():
-            return
-        table.combine(counts, batch_id, [F.sum("count").alias("count")])
+        counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("count")).persist()
+        if not counts.isEmpty():
+            table.combine(counts, batch_id, [F.sum("count").alias("count")])
+        counts.unpersist()
 
     return start(batch_tokens.writeStream.foreachBatch(merge), checkpoint, trigger)
