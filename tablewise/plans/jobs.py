@@ -25,18 +25,7 @@ from tablewise.sources.sinks import (
     preview, publish_single_csv, write_csv_folder, write_lines, write_table,
 )
 from tablewise.sources.tables import read_csv_table, read_table
-from tablewise.sources.text import read_text_folder
-
-
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of an upload folder as ``line_id, path, line_no, line``. Each file is read
-    whole by one task and numbered there, so line 1 of every file is known."""
-    files = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True) \
-        .select(F.input_file_name().alias("path"), "value")
-    lines = files.select("path", F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""),
-                                                      r"\r?\n", -1)).alias("pos", "line"))
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "path",
-                        (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+from tablewise.sources.text import read_numbered_lines, read_text_folder
 
 
 class Job:
@@ -50,7 +39,7 @@ class Job:
 
     def event_lines(self) -> DataFrame:
         if self.args.uploads:
-            return read_uploads(self.spark, self.args.input)
+            return read_numbered_lines(self.spark, self.args.input)
         return self.table("event_files")
 
     def text(self) -> DataFrame:

@@ -92,3 +92,23 @@ def test_cluster_conf_scales_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 128
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024 // 2
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_numbered_lines_across_splits(spark, workdir):
+    from tablewise.sources.text import read_numbered_lines
+    os.makedirs(f"{workdir}/u")
+    with open(f"{workdir}/u/big.csv", "w") as fh:
+        fh.write("\n".join(f"line {i} " + "x" * (i % 37) for i in range(1, 3001)) + "\n")
+    with open(f"{workdir}/u/small.csv", "w") as fh:
+        fh.write("head\r\nrow one\r\n\r\nrow three")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_numbered_lines(spark, f"{workdir}/u")
+        assert df.rdd.getNumPartitions() > 5
+        got = {(os.path.basename(r.path), r.line_no): r.line for r in df.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(got) == 3004
+    assert all(got[("big.csv", i)].startswith(f"line {i} ") for i in range(1, 3001))
+    assert [got[("small.csv", i)] for i in range(1, 5)] == ["head", "row one", "", "row three"]
