@@ -148,8 +148,9 @@ def report_conflicts(reports: DataFrame) -> DataFrame:
 
 
 def orphan_reports(reports: DataFrame, seating: DataFrame) -> DataFrame:
-    """Reports whose id has no seating row, repeats kept."""
-    return (reports.join(seating.select("id"), "id", "left_anti")
+    """Reports whose id has no seating row, repeats kept. The seating ids are de-duplicated
+    first (combined map-side), so an id repeated many times is one row in the anti-join."""
+    return (reports.join(seating.select("id").distinct(), "id", "left_anti")
             .select("id", "test", "tested_at", "received_at"))
 
 
