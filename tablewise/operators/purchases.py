@@ -292,3 +292,18 @@ def cohort_spend_by_month(purchases: DataFrame, customers: DataFrame, min_age: i
                  F.sum("purchases").cast("bigint").alias("purchases"),
                  F.coalesce(F.sum("items"), F.lit(0)).cast("bigint").alias("items"),
                  F.coalesce(cents_to_amount(F.sum("cents")), F.lit(0.0)).alias("spent")))
+
+
+def repeat_buyer_share(purchases: DataFrame, customers: DataFrame, width: int = 10) -> DataFrame:
+    """Per ``width``-year age band of known buyers: buyers, buyers active on more than one UTC
+    day, and their share. Purchases collapse to distinct (customer, day) pairs map-side, then
+    to one row per customer before the join with the customer master."""
+    days = (purchases.where(F.col("CustID").isNotNull())
+            .select("CustID", utc_date("TransTime").alias("day")).distinct()
+            .groupBy("CustID").agg(F.count(F.lit(1)).alias("_days")))
+    band = (F.floor(F.col("Age") / F.lit(width)) * F.lit(width)).cast("int")
+    return (days.join(customers.select("CustID", "Age"), "CustID", "inner")
+            .groupBy(band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("buyers"),
+                 F.count(F.when(F.col("_days") > 1, F.lit(1))).alias("repeat_buyers"))
+            .withColumn("share", F.col("repeat_buyers") / F.col("buyers")))

@@ -207,3 +207,22 @@ def report_lag_by_day(reports: DataFrame, max_delay_hours: float = 48.0) -> Data
                  F.avg("_delay").alias("mean_delay_hours"),
                  F.max("_delay").alias("max_delay_hours"),
                  F.count(F.when(F.col("_delay") > max_delay_hours, F.lit(1))).alias("late")))
+
+
+def concern_by_hour(reports: DataFrame, seating: DataFrame) -> DataFrame:
+    """Per UTC hour of report arrival: sick reports received, and tables that became a concern
+    in that hour (their earliest sick report from a seated person arrived then). Both sides
+    are per-hour aggregates, joined on the hour."""
+    hour = F.timestamp_seconds(
+        F.floor(F.unix_micros("received_at") / F.lit(3_600_000_000)) * F.lit(3600))
+    sick = reports.where(is_sick("test")).select("id", "received_at")
+    per_hour = (sick.groupBy(hour.alias("hour"))
+                .agg(F.count(F.lit(1)).alias("sick_reports")))
+    seats = seating.where(F.col("table_i").isNotNull()).select("id", "table_i").distinct()
+    onset = (sick.join(seats, "id").groupBy("table_i")
+             .agg(F.min("received_at").alias("received_at"))
+             .groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("new_tables")))
+    return (per_hour.join(onset, "hour", "full_outer")
+            .select("hour", F.coalesce("sick_reports", F.lit(0)).cast("bigint")
+                    .alias("sick_reports"),
+                    F.coalesce("new_tables", F.lit(0)).cast("bigint").alias("new_tables")))

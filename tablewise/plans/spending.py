@@ -58,6 +58,10 @@ def cohort_spend_by_month(spark: SparkSession, root: str) -> DataFrame:
     return ops.cohort_spend_by_month(_p(spark, root), _c(spark, root))
 
 
+def repeat_buyer_share(spark: SparkSession, root: str) -> DataFrame:
+    return ops.repeat_buyer_share(_p(spark, root), _c(spark, root))
+
+
 def overspenders(spark: SparkSession, root: str) -> DataFrame:
     return ops.overspenders(_p(spark, root), _c(spark, root))
 
@@ -299,3 +303,12 @@ SELECT m.month, count(*) AS buyers, CAST(sum(m.purchases) AS BIGINT) AS purchase
        coalesce(CAST(sum(m.cents) AS BIGINT) / 100.0, 0.0) AS spent
 FROM m JOIN customers c ON m.CustID = c.CustID WHERE c.Age BETWEEN 18 AND 21 GROUP BY m.month
 """
+
+REPEAT_BUYER_SHARE_SQL = """
+WITH d AS (SELECT CustID, count(DISTINCT CAST(TransTime AS DATE)) AS days
+           FROM purchases WHERE CustID IS NOT NULL GROUP BY CustID)
+SELECT CAST(floor(c.Age / 10) * 10 AS INTEGER) AS band, count(*) AS buyers,
+       count(*) FILTER (WHERE d.days > 1) AS repeat_buyers,
+       count(*) FILTER (WHERE d.days > 1) / count(*) AS share
+FROM d JOIN customers c ON d.CustID = c.CustID GROUP BY 1
+"""

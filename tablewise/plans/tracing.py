@@ -107,6 +107,11 @@ def report_lag_by_day(spark: SparkSession, root: str) -> DataFrame:
     return tracing.report_lag_by_day(read_table(spark, root, "reports"))
 
 
+def concern_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return tracing.concern_by_hour(read_table(spark, root, "reports"),
+                                   read_table(spark, root, "seating"))
+
+
 def exposure_component_summary(spark: SparkSession, root: str) -> DataFrame:
     return graph.exposure_component_summary(read_table(spark, root, "attendees"))
 
@@ -260,3 +265,16 @@ SELECT day, count(*) AS reports, count(delay) AS timed, avg(delay) AS mean_delay
        max(delay) AS max_delay_hours, count(*) FILTER (WHERE delay > 48) AS late
 FROM r GROUP BY day
 """
+
+CONCERN_BY_HOUR_SQL = f"""
+WITH sick AS (SELECT id, received_at FROM reports WHERE coalesce({_NORM} = 'sick', false)),
+per_hour AS (SELECT date_trunc('hour', received_at) AS hour, count(*) AS sick_reports
+             FROM sick GROUP BY 1),
+onset AS (SELECT date_trunc('hour', first) AS hour, count(*) AS new_tables FROM (
+            SELECT s.table_i, min(k.received_at) AS first
+            FROM sick k JOIN (SELECT DISTINCT id, table_i FROM seating WHERE table_i IS NOT NULL) s
+              ON k.id = s.id GROUP BY s.table_i) GROUP BY 1)
+SELECT coalesce(p.hour, o.hour) AS hour, CAST(coalesce(p.sick_reports, 0) AS BIGINT) AS sick_reports,
+       CAST(coalesce(o.new_tables, 0) AS BIGINT) AS new_tables
+FROM per_hour p FULL OUTER JOIN onset o ON p.hour = o.hour
+"""

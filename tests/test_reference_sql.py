@@ -35,10 +35,12 @@ PAIRS = [
     (tracing.late_reports, tracing.LATE_REPORTS_SQL),
     (tracing.distinct_reports, tracing.DISTINCT_REPORTS_SQL),
     (tracing.report_lag_by_day, tracing.REPORT_LAG_BY_DAY_SQL),
+    (tracing.concern_by_hour, tracing.CONCERN_BY_HOUR_SQL),
     (spending.small_purchases, spending.SMALL_PURCHASES_SQL),
     (spending.exact_basket_median, spending.EXACT_BASKET_MEDIAN_SQL),
     (spending.cohort_spend, spending.COHORT_SPEND_SQL),
     (spending.cohort_spend_by_month, spending.COHORT_SPEND_BY_MONTH_SQL),
+    (spending.repeat_buyer_share, spending.REPEAT_BUYER_SHARE_SQL),
     (spending.small_purchase_cohort_report, spending.SMALL_PURCHASE_COHORT_REPORT_SQL),
     (spending.overspenders, spending.OVERSPENDERS_SQL),
     (spending.overspenders_small, spending.OVERSPENDERS_SMALL_SQL),
