@@ -153,3 +153,22 @@ def test_attendee_seating_mismatch(spark):
     got = {r[0]: tuple(r[1:]) for r in tracing.attendee_seating_mismatch(att, seat).collect()}
     assert got == {2: (True, True, [3], [4]), 3: (True, False, [], []),
                    4: (False, True, [], [5])}
+
+
+def test_sick_attendees_on_another_column(spark):
+    got = tracing.sick_attendees(_attendees(spark), status_col="table_i").collect()
+    assert got == []
+
+
+def test_attendee_csv_reader(spark, workdir):
+    import pytest
+    from tablewise.sources.tables import read_csv_table
+    path = f"{workdir}/attendees.csv"
+    with open(path, "w") as fh:
+        fh.write('id,name,table_i,test\n1, Ada ,10,sick\n2,"Bo ""B"", Jr",10, SICK\n3,Cy,,\n')
+    got = rows(read_csv_table(spark, path, ATTENDEES))
+    assert got == [(1, "Ada", 10, "sick"), (2, 'Bo "B", Jr', 10, "SICK"), (3, "Cy", None, None)]
+    with open(path, "a") as fh:
+        fh.write("4,Di,10,sick,extra\n")
+    with pytest.raises(Exception):
+        read_csv_table(spark, path, ATTENDEES).collect()
