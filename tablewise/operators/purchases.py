@@ -36,9 +36,14 @@ def small_purchases(purchases: DataFrame, max_total: float = 100.0) -> DataFrame
     return purchases.where(F.col("TransTotal") <= F.lit(max_total))
 
 
-def basket_stats(purchases: DataFrame, accuracy: int = 10000) -> DataFrame:
+#: Sketch accuracy of the approximate quantiles: rank error at most n / 20000, which is below
+#: one rank (so exact) for fewer than 10,000 values and within n / 10000 above.
+QUANTILE_ACCURACY = 20000
+
+
+def basket_stats(purchases: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Least, greatest and approximate lower median amount per item count. The median comes
-    from a mergeable quantile sketch: rank error at most ``ceil(n / accuracy)``."""
+    from a mergeable quantile sketch combined map-side: rank error at most ``n / accuracy``."""
     return (purchases.where(F.col("TransTotal").isNotNull())
             .groupBy("TransNumItems")
             .agg(F.min("TransTotal").alias("MinSpent"), F.max("TransTotal").alias("MaxSpent"),
@@ -244,7 +249,7 @@ SPEND_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
 
 def spend_percentiles_approx(purchases: DataFrame, quantiles=SPEND_QUANTILES,
-                             accuracy: int = 10000) -> DataFrame:
+                             accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate quantiles of all amounts in one pass over a mergeable sketch."""
     qs = [float(q) for q in quantiles]
     sketch = purchases.agg(F.percentile_approx("TransTotal", qs, accuracy).alias("_v"))

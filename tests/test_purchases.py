@@ -179,3 +179,11 @@ def test_schema_check(spark, purchases):
     typed = bind_schema(purchases.withColumn("TransNumItems", F.col("TransNumItems").cast("short")),
                         PURCHASES)
     assert typed.schema == PURCHASES
+
+
+def test_approximate_median_is_exact_below_ten_thousand(spark):
+    values = [(1, float((i * 7919) % 9973) / 7.0) for i in range(9000)]
+    df = spark.createDataFrame(values, "TransNumItems int, TransTotal double").repartition(8)
+    got = ops.basket_stats(df).collect()[0].MedianSpent
+    ordered = sorted(v for _, v in values)
+    assert got == ordered[math.ceil(len(ordered) / 2) - 1]
