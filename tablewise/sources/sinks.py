@@ -6,14 +6,14 @@ and a caller replaces an earlier result only by passing ``mode="overwrite"`` (or
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewise.session import is_local_path, local_os_path
+from tablewise.functions.formatting import plain_decimal
+from tablewise.sources.files import exists, list_names, move_replacing, remove_own_folder
 from tablewise.sources.tables import CSV_TIMESTAMP_FORMAT
 
 
@@ -60,29 +60,18 @@ def publish_single_csv(df: DataFrame, target: str, overwrite: bool = False) -> s
     """
     spark = df.sparkSession
     parent, name = target.rstrip("/").rsplit("/", 1) if "/" in target else (".", target)
+    if exists(spark, target) and not overwrite:
+        raise FileExistsError(target)
     staging = f"{parent}/.{name}.staging-{uuid.uuid4().hex}"
     write_csv_folder(df.repartition(1), staging, mode="errorifexists", quote_all=False)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path
-    fs = hpath(staging).getFileSystem(conf)
-    parts = [s.getPath() for s in fs.globStatus(hpath(staging + "/part-*.csv"))]
+    parts = [n for n, is_dir in list_names(spark, staging)
+             if not is_dir and n.startswith("part-") and n.endswith(".csv")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-    target_path = hpath(target)
-    if fs.exists(target_path) and not overwrite:
-        raise FileExistsError(target)
-    if is_local_path(target):
-        os.replace(local_os_path(parts[0].toUri().getPath()), local_os_path(target))
-    else:
-        ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target_path.toUri(), conf)
-        rename = jvm.org.apache.hadoop.fs.Options.Rename
-        opts = spark.sparkContext._gateway.new_array(rename, 1)
-        opts[0] = rename.OVERWRITE if overwrite else rename.NONE
-        ctx.rename(parts[0], target_path, opts)
-    if not fs.exists(target_path):
+    move_replacing(spark, f"{staging}/{parts[0]}", target)
+    if not exists(spark, target):
         raise RuntimeError(f"publishing {target} failed")
-    fs.delete(hpath(staging), True)
+    remove_own_folder(spark, staging)
     return target
 
 
@@ -90,7 +79,6 @@ def _render(col: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampType):
         text = F.convert_timezone(None, F.lit("UTC"), col).cast("string")
     elif isinstance(dtype, (T.DoubleType, T.FloatType)):
-        from tablewise.functions.formatting import plain_decimal
         text = plain_decimal(col)
     else:
         text = col.cast("string")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewise.sources.files import exists, list_names
+
 
 class VersionedTable:
     """A table stored as ``<path>/v=<batch id>-<attempt>`` folders; the newest complete folder
@@ -22,24 +24,12 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
 
-    def _fs(self, spark: SparkSession):
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, root.getFileSystem(conf), root
-
     def versions(self, spark: SparkSession) -> list[tuple[int, str]]:
         """Complete versions as (batch id, folder name), oldest first."""
-        jvm, fs, root = self._fs(spark)
-        if not fs.exists(root):
-            return []
         found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    found.append((int(name[2:].split("-")[0]), name))
+        for name, is_dir in list_names(spark, self.path):
+            if is_dir and name.startswith("v=") and exists(spark, f"{self.path}/{name}/_SUCCESS"):
+                found.append((int(name[2:].split("-")[0]), name))
         return sorted(found)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
