@@ -61,25 +61,33 @@ def exposure_components(attendees: DataFrame) -> DataFrame:
 
 def exposure_hops(attendees: DataFrame, max_rounds: int = 100000) -> DataFrame:
     """Per id reachable from a sick id: the least number of table-sharing steps from any sick
-    id (0 for the sick). A breadth-first search from all sick ids at once; every table and id
-    is expanded once."""
+    id (0 for the sick). A level-by-level breadth-first search from all sick ids at once.
+
+    A table next to an id of level ``h - 1`` was first reached at level ``h - 1`` or ``h``, and
+    an id at a table first reached at level ``h`` has level ``h - 1`` or ``h``. So each round
+    only excludes the previous level's tables and ids: the work of a round is proportional to
+    its frontier, and rows already reached are never rewritten. Each level is checkpointed.
+    """
     edges = _cut(_edges(attendees))
     frontier = _cut(attendees.where(is_sick("test")).select("id").distinct())
-    reached = frontier.withColumn("hops", F.lit(0))
-    seen_tables = None
+    levels = [frontier.withColumn("hops", F.lit(0))]
+    previous_tables = None
     hop = 0
     while frontier.limit(1).count() > 0:
         hop += 1
         if hop > max_rounds:
             raise RuntimeError(f"search did not finish in {max_rounds} rounds")
         tables = frontier.join(edges, "id").select("table_i").distinct()
-        if seen_tables is not None:
-            tables = tables.join(seen_tables, "table_i", "left_anti")
+        if previous_tables is not None:
+            tables = tables.join(previous_tables, "table_i", "left_anti")
         tables = _cut(tables)
-        seen_tables = tables if seen_tables is None else _cut(seen_tables.union(tables))
         frontier = _cut(tables.join(edges, "table_i").select("id").distinct()
-                        .join(reached.select("id"), "id", "left_anti"))
-        reached = _cut(reached.union(frontier.withColumn("hops", F.lit(hop))))
+                        .join(frontier, "id", "left_anti"))
+        levels.append(frontier.withColumn("hops", F.lit(hop)))
+        previous_tables = tables
+    reached = levels[0]
+    for level in levels[1:]:
+        reached = reached.unionByName(level)
     return reached.select("id", F.col("hops").cast("int").alias("hops"))
 
 
