@@ -31,3 +31,25 @@ def test_rows_do_not_depend_on_partitioning(spark):
     a = generate.purchases(spark, 3000, 100).repartition(2)
     b = generate.purchases(spark, 3000, 100).repartition(7)
     assert rows(a) == rows(b)
+
+
+def test_tracing_invariants_on_generated_event(spark):
+    from tablewise.operators import tracing
+    att = generate.attendees(spark, 3000, seed=11)
+    seating = generate.seating(att)
+    reports = generate.reports(att).select(
+        "id", "test", F.lit(None).cast("timestamp").alias("tested_at"),
+        F.current_timestamp().alias("received_at"))
+    assert rows(tracing.exposed_from_reports(seating, reports)) == \
+        rows(tracing.exposed_attendees(att))
+    assert rows(tracing.reported_attendees(seating, reports)) == \
+        rows(tracing.sick_attendees(att).select("id", "table_i"))
+    health = tracing.table_health(att).collect()
+    assert sum(r.people for r in health) == 3000
+
+
+def test_basket_bounds_on_generated_purchases(spark):
+    from tablewise.operators import purchases as ops
+    stats = ops.basket_stats(generate.purchases(spark, 20000, 300)).collect()
+    assert len(stats) == 15
+    assert all(r.MinSpent <= r.MedianSpent <= r.MaxSpent for r in stats)
