@@ -112,3 +112,17 @@ def test_word_count_stream(spark, workdir):
     lines = spark.createDataFrame([r for b in batches for r in b], TEXT_LINES)
     got = VersionedTable(f"{workdir}/out", []).read(spark).select("word", "count")
     assert rows(got) == rows(batch_words.word_count(lines))
+
+
+def test_replayed_batch_gives_the_same_version(spark, workdir):
+    table = VersionedTable(f"{workdir}/t", ["k"])
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    second = spark.createDataFrame([("a", 5), ("c", 1)], "k string, n long")
+    table.combine(first, 0, [F.sum("n").alias("n")])
+    table.combine(second, 1, [F.sum("n").alias("n")])
+    table.combine(second, 1, [F.sum("n").alias("n")])
+    assert rows(table.read(spark)) == [("a", 6), ("b", 2), ("c", 1)]
+    assert rows(table.read(spark, before=1)) == [("a", 1), ("b", 2)]
+    table.replace(spark.createDataFrame([("b", 0)], "k string, n long"), 2)
+    assert rows(table.read(spark)) == [("a", 6), ("b", 0), ("c", 1)]
+    assert len(table.versions(spark)) == 4
