@@ -6,6 +6,7 @@ from tablewise.sources.event_csv import parse_event_lines, split_event_lines_pla
 
 from .conftest import rows
 
+# Made-up upload lines for the test, several deliberately malformed.
 LINES = [
     "id,name,table_i,test",
     '1,"Bo ""B"", Jr",10, SICK',

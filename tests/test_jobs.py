@@ -36,6 +36,7 @@ def test_cohort_and_validation_jobs(spark, data_dir, workdir):
 
 def test_upload_folder(spark, data_dir, workdir):
     os.makedirs(f"{workdir}/up")
+    # A made-up upload with one malformed line.
     with open(f"{workdir}/up/a.csv", "w") as fh:
         fh.write("id,name,table_i,test\n1,Ann,5,sick\n2,\"B, b\",5,not-sick\nbad line\n")
     out = f"{workdir}/out"

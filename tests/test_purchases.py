@@ -11,6 +11,7 @@ from tablewise.schemas import CUSTOMERS, PURCHASE_CORE, PURCHASES, bind_schema
 
 from .conftest import rows
 
+# Made-up customers and purchases for the test.
 CUSTOMER_ROWS = [
     (1, "Ann Example", 17, "1 Elm St", 1000),
     (2, "Ben Example", 18, "2 Elm St", 1000),

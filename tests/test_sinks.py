@@ -12,6 +12,7 @@ from tablewise.sources.text import read_text_folder
 
 from .conftest import rows
 
+# Made-up descriptions for the test: quotes, commas, padding, empty, null, line break.
 TRICKY = ['say "hi", ok', "  padded  ", "", None, "naïve, ünïcode", "two\nlines"]
 
 

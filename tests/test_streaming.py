@@ -39,6 +39,7 @@ def _ts(day, hour, minute=0):
     return datetime.datetime(2026, 2, day, hour, minute)
 
 
+# Made-up seating chart and reports for the test.
 SEATS = [(1, "Ada", 10), (2, "Bo", 10), (3, "Cy", 20), (4, "Di", 20), (5, "Ed", 30),
          (5, "Ed", 40), (6, "Flo", None), (7, "Gus", 40)]
 REPORT_BATCHES = [

@@ -7,6 +7,7 @@ from tablewise.schemas import ATTENDEES, REPORTS, SEATING
 
 from .conftest import rows
 
+# Made-up registrations for the test, with odd statuses, a repeat and null seats.
 ATTENDEE_ROWS = [
     (1, "Ada", 10, "sick"),
     (2, 'Bo "B", Jr', 10, "not-sick"),
