@@ -7,7 +7,6 @@ Only a local-mode session may fall back to a private temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -89,8 +88,3 @@ def is_local_path(path: str) -> bool:
 
 def local_os_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_os_path(path)) or ".", exist_ok=True)

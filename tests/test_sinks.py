@@ -113,3 +113,14 @@ def test_numbered_lines_across_splits(spark, workdir):
     assert len(got) == 3004
     assert all(got[("big.csv", i)].startswith(f"line {i} ") for i in range(1, 3001))
     assert [got[("small.csv", i)] for i in range(1, 5)] == ["head", "row one", "", "row three"]
+
+
+def test_plain_csv_splits_at_every_comma(spark, workdir):
+    from tablewise.sources.tables import read_plain_csv
+    # Made-up rows for the test; the quoted name contains a comma.
+    with open(f"{workdir}/plain.csv", "w") as fh:
+        fh.write('id,name,table_i,test\n1,Ada,10,sick\n2,"Bo, Jr",10,not-sick\n')
+    df = read_plain_csv(spark, f"{workdir}/plain.csv",
+                        spark.createDataFrame([], "id string, name string, table_i string, "
+                                                  "test string").schema)
+    assert rows(df) == [("1", "Ada", "10", "sick"), ("2", '"Bo', ' Jr"', "10")]
