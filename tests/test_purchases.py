@@ -188,3 +188,23 @@ def test_approximate_median_is_exact_below_ten_thousand(spark):
     got = ops.basket_stats(df).collect()[0].MedianSpent
     ordered = sorted(v for _, v in values)
     assert got == ordered[math.ceil(len(ordered) / 2) - 1]
+
+
+@pytest.mark.parametrize("q", [0.01, 0.25, 0.5, 0.9, 1.0])
+def test_exact_quantile_property(spark, q):
+    import random
+    rnd = random.Random(int(q * 1000))
+    values = [(rnd.choice([1, 2, 3, None]), float(rnd.choice(range(40))) if rnd.random() > 0.05
+               else None) for _ in range(3000)]
+    values += [(4, 7.5)]
+    df = spark.createDataFrame(values, "k int, v double").repartition(5)
+    got = {r.k: (r.n, r.value) for r in exact_lower_quantile(df, ["k"], "v", q,
+                                                             buckets=6).collect()}
+    groups = {}
+    for k, v in values:
+        if v is not None:
+            groups.setdefault(k, []).append(v)
+    assert set(got) == set(groups)
+    for k, vs in groups.items():
+        vs.sort()
+        assert got[k] == (len(vs), vs[max(1, math.ceil(q * len(vs))) - 1])
