@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.functions.status import HEALTHY, is_sick
 from tablewise.operators import graph, tracing
-from tablewise.sources.event_csv import parse_event_csv as _parse, split_event_lines_plain
+from tablewise.sources import event_csv
 from tablewise.sources.tables import read_table
 
 
@@ -117,20 +117,20 @@ def exposure_component_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_event_csv(spark: SparkSession, root: str) -> DataFrame:
-    return _parse(read_table(spark, root, "event_files"))
+    return event_csv.parse_event_csv(read_table(spark, root, "event_files"))
 
 
-def split_event_lines(spark: SparkSession, root: str) -> DataFrame:
-    return split_event_lines_plain(read_table(spark, root, "event_files"))
+def split_event_lines_plain(spark: SparkSession, root: str) -> DataFrame:
+    return event_csv.split_event_lines_plain(read_table(spark, root, "event_files"))
 
 
 def exposed_from_event_files(spark: SparkSession, root: str) -> DataFrame:
-    rows = _parse(read_table(spark, root, "event_files"))
+    rows = event_csv.parse_event_csv(read_table(spark, root, "event_files"))
     return tracing.exposed_attendees(rows, sick=is_sick("test", trim_controls=False))
 
 
 def table_health_from_event_files(spark: SparkSession, root: str) -> DataFrame:
-    rows = _parse(read_table(spark, root, "event_files"))
+    rows = event_csv.parse_event_csv(read_table(spark, root, "event_files"))
     return tracing.table_health(rows, trim_controls=False)
 
 
