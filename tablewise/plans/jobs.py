@@ -35,7 +35,9 @@ class Job:
         self.mode = "overwrite" if args.replace else "errorifexists"
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.args.input, name, self.args.format)
+        override = dict(t.split("=", 1) for t in self.args.table or [])
+        return read_table(self.spark, self.args.input, name, self.args.format,
+                          path=override.get(name))
 
     def event_lines(self) -> DataFrame:
         if self.args.uploads:
@@ -204,6 +206,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--table", action="append", metavar="NAME=PATH",
+                        help="read table NAME from PATH instead of the input folder")
     parser.add_argument("--text", action="store_true", help="input is a folder of text files")
     parser.add_argument("--uploads", action="store_true",
                         help="input is a folder of uploaded attendee CSV files")

@@ -81,6 +81,12 @@ TABLES: dict[str, T.StructType] = {
     "event_files": EVENT_FILES,
 }
 
+#: Columns a table may lack in older CSV exports; they are read as null when absent.
+OPTIONAL_COLUMNS: dict[str, tuple[str, ...]] = {
+    "reports": ("tested_at", "received_at"),
+    "purchases": ("TransTime", "LoadTime"),
+}
+
 #: The five columns every purchase report relies on, with the type each is bound to.
 PURCHASE_CORE = T.StructType(PURCHASES.fields[:5])
 

@@ -10,21 +10,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tablewise.schemas import TABLES
+from pyspark.sql import functions as F
+
+from tablewise.schemas import OPTIONAL_COLUMNS, TABLES
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
-               schema: T.StructType | None = None) -> DataFrame:
-    """Read table ``name`` from folder ``root`` with its declared schema."""
+               schema: T.StructType | None = None, path: str | None = None) -> DataFrame:
+    """Read table ``name`` with its declared schema, from ``path`` or from
+    ``<root>/<name>.<fmt>``. CSV tables are matched to the schema by their header."""
     schema = schema or TABLES[name]
-    path = f"{root.rstrip('/')}/{name}.{fmt}"
+    path = path or f"{root.rstrip('/')}/{name}.{fmt}"
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return read_csv_table(spark, path, schema)
+        return read_csv_by_header(spark, path, schema, OPTIONAL_COLUMNS.get(name, ()))
     raise ValueError(f"unsupported table format {fmt!r}")
 
 
+def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
+                       optional: tuple[str, ...] = ()) -> DataFrame:
+    """Quote-aware CSV whose columns are found by the names in its header row and cast to the
+    declared types (a value that does not convert fails the read). Columns named in
+    ``optional`` may be missing and are then null; any other missing column is an error.
+    Only the header line is read to learn the names; no inference pass is made."""
+    raw = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", "true").option("ignoreTrailingWhiteSpace", "true")
+           .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("mode", "FAILFAST")
+           .csv(path))
+    present = set(raw.columns)
+    missing = [f.name for f in schema.fields
+               if f.name not in present and f.name not in optional]
+    if missing:
+        raise ValueError(f"{path} lacks columns {', '.join(missing)}")
+    return raw.select(*[
+        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields])
+
+
 def read_tables(spark: SparkSession, root: str, *names: str,
                 fmt: str = "parquet") -> list[DataFrame]:
     return [read_table(spark, root, n, fmt) for n in names]

@@ -9,7 +9,7 @@ from tablewise.plans import jobs
 def _job(spark, data_dir, out, **flags):
     args = argparse.Namespace(input=os.path.join(data_dir, "sf0.001"), output=out,
                               format="parquet", text=False, uploads=False, strict=False,
-                              all=False, model=None, replace=False)
+                              all=False, model=None, replace=False, table=None)
     for key, value in flags.items():
         setattr(args, key, value)
     return jobs.Job(spark, args)
@@ -45,3 +45,22 @@ def test_upload_folder(spark, data_dir, workdir):
     assert [r.value for r in spark.read.text(f"{out}/exposed_attendees").collect()] == \
         ["Person(2,B, b,5,not-sick)"]
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
+
+
+def test_csv_exports_with_their_own_file_names(spark, data_dir, workdir):
+    # Made-up CSV exports for the test: reports without timestamps, purchases without times.
+    with open(f"{workdir}/Mega_Event_No_Disclosure.csv", "w") as fh:
+        fh.write("id,name,table_i\n1,Ann,5\n2,Ben,5\n3,Cy,6\n")
+    with open(f"{workdir}/Reported_Illnesses.csv", "w") as fh:
+        fh.write("id,test\n1,sick\n")
+    with open(f"{workdir}/Purchases.csv", "w") as fh:
+        fh.write("TransID,CustID,TransTotal,TransNumItems,TransDesc\n1,1,99.5,2,a b\n")
+    job = _job(spark, data_dir, f"{workdir}/out", format="csv", input=workdir, table=[
+        f"seating={workdir}/Mega_Event_No_Disclosure.csv",
+        f"reports={workdir}/Reported_Illnesses.csv",
+        f"purchases={workdir}/Purchases.csv"])
+    jobs.exposed_from_reports(job)
+    assert [r.value for r in spark.read.text(f"{workdir}/out/exposed_from_reports").collect()] \
+        == ["Person(2,Ben,5,not-sick)"]
+    purchases = job.table("purchases").collect()
+    assert purchases[0].TransTotal == 99.5 and purchases[0].LoadTime is None
