@@ -59,27 +59,23 @@ def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
 
 
 def token_audit(lines: DataFrame) -> DataFrame:
-    """Line and token statistics of the input in one row."""
+    """Line and token statistics of the input in one row. Token counts are summed per line
+    from the token arrays in the same pass as the line counts; only the distinct count needs
+    the grouped word count."""
     v = F.col("value")
-    line_stats = lines.agg(
+    toks = tokens(v)
+    stats = lines.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(v.isNull(), F.lit(1))).alias("null_lines"),
         F.count(F.when(F.length(v) == 0, F.lit(1))).alias("empty_lines"),
-        F.count(F.when((F.length(v) > 0) & (F.rtrim(v) == ""), F.lit(1))).alias("blank_lines"))
-    counts = word_count(lines)
-    token_stats = counts.agg(
-        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("tokens"),
-        F.coalesce(F.sum(F.when(F.col("word") == "", F.col("count"))), F.lit(0))
+        F.count(F.when((F.length(v) > 0) & (F.rtrim(v) == ""), F.lit(1))).alias("blank_lines"),
+        F.coalesce(F.sum(F.size(toks)), F.lit(0)).cast("bigint").alias("tokens"),
+        F.coalesce(F.sum(F.size(F.filter(toks, lambda t: t == ""))), F.lit(0))
         .cast("bigint").alias("empty_tokens"),
-        F.coalesce(F.sum(F.when(F.col("word").contains("\t"), F.col("count"))), F.lit(0))
-        .cast("bigint").alias("tab_tokens"),
-        F.count(F.lit(1)).alias("distinct_words"))
-    return line_stats.select(
-        "lines", "null_lines", "empty_lines", "blank_lines",
-        token_stats.select("tokens").scalar().alias("tokens"),
-        token_stats.select("empty_tokens").scalar().alias("empty_tokens"),
-        token_stats.select("tab_tokens").scalar().alias("tab_tokens"),
-        token_stats.select("distinct_words").scalar().alias("distinct_words"))
+        F.coalesce(F.sum(F.size(F.filter(toks, lambda t: t.contains("\t")))), F.lit(0))
+        .cast("bigint").alias("tab_tokens"))
+    distinct = word_count(lines).select(F.count(F.lit(1))).scalar()
+    return stats.select("*", distinct.alias("distinct_words"))
 
 
 def distinct_words_approx(lines: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -121,9 +117,11 @@ def frequent_words_approx(lines: DataFrame, threshold: float = 0.01,
         _misra_gries(capacity), "word string, est long, tokens long")
     merged = summaries.groupBy("word").agg(F.sum("est").alias("est"),
                                            F.sum("tokens").alias("tokens"))
-    total = merged.where(F.col("word").isNull()).select(F.sum("tokens")).scalar()
-    slack = total.cast("double") / F.lit(float(capacity + 1))
-    return (merged.where(F.col("word").isNotNull()
-                         & (F.col("est") >= total.cast("double") * F.lit(threshold) - slack)
-                         & (F.col("est") > 0))
+    # The merged summaries hold at most capacity + 1 rows per task, so the total over all of
+    # them is a small window; the token pass itself runs once.
+    total = F.sum("tokens").over(Window.partitionBy()).cast("double")
+    slack = total / F.lit(float(capacity + 1))
+    return (merged.withColumn("_floor", total * F.lit(threshold) - slack)
+            .where(F.col("word").isNotNull() & (F.col("est") >= F.col("_floor"))
+                   & (F.col("est") > 0))
             .select("word", F.col("est").cast("bigint").alias("est_count")))
