@@ -121,12 +121,14 @@ def spend_item_mean_baseline(features: DataFrame) -> DataFrame:
 
 def spend_tree_depth_sweep(features: DataFrame, depths: Sequence[int] = range(1, 11),
                            fraction: float = 0.8, seed: int = 42,
-                           parallelism: int = 4) -> DataFrame:
+                           parallelism: int | None = None) -> DataFrame:
     """Held-out and training error of trees of each maximum depth on one shared split. The
-    trees are fitted concurrently (``parallelism`` at a time), sharing the cached split."""
+    trees are fitted concurrently (all at once by default), sharing the cached split; each fit
+    is itself a series of distributed jobs, so the jobs of different depths interleave."""
+    depths = list(depths)
     rows = spend_split(features, fraction, seed).persist()
     train = rows.where(F.col("side") == "train")
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, parallelism or len(depths))) as pool:
         models = list(pool.map(lambda d: fit_tree(train, int(d), seed), depths))
     results = []
     for depth, model in zip(depths, models):
@@ -167,7 +169,8 @@ def score_purchases(model: PipelineModel, purchases: DataFrame,
 
 
 def spend_model_cv(features: DataFrame, depths: Sequence[int] = (2, 4, 6, 8), folds: int = 3,
-                   fraction: float = 0.8, seed: int = 42, parallelism: int = 4) -> DataFrame:
+                   fraction: float = 0.8, seed: int = 42,
+                   parallelism: int | None = None) -> DataFrame:
     """Choose the depth by ``folds``-fold cross-validation over the training rows (folds by a
     hash of the purchase id), refit the chosen depth on all training rows and score it on the
     held-out rows. One row per candidate depth."""
@@ -181,7 +184,8 @@ def spend_model_cv(features: DataFrame, depths: Sequence[int] = (2, 4, 6, 8), fo
     evaluator = RegressionEvaluator(labelCol=LABEL, predictionCol="prediction",
                                     metricName="rmse")
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, foldCol="_fold", parallelism=parallelism, seed=seed)
+                        numFolds=folds, foldCol="_fold",
+                        parallelism=parallelism or len(depths), seed=seed)
     fitted = cv.fit(train)
     metrics = [float(m) for m in fitted.avgMetrics]
     best = min(range(len(metrics)), key=lambda i: (metrics[i], int(depths[i])))
