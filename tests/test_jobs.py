@@ -64,3 +64,23 @@ def test_csv_exports_with_their_own_file_names(spark, data_dir, workdir):
         == ["Person(2,Ben,5,not-sick)"]
     purchases = job.table("purchases").collect()
     assert purchases[0].TransTotal == 99.5 and purchases[0].LoadTime is None
+
+
+def test_every_job_runs(spark, data_dir, workdir, capsys):
+    out = f"{workdir}/all"
+    for name in sorted(jobs.JOBS):
+        if name in ("spend_model_score_all", "exposed_from_event_files",
+                    "table_health_from_event_files", "parse_event_csv"):
+            continue
+        jobs.JOBS[name](_job(spark, data_dir, out, replace=True))
+    jobs.spend_model_score_all(_job(spark, data_dir, out, model=f"{out}/spend_model"))
+    for name in ("parse_event_csv", "exposed_from_event_files", "table_health_from_event_files"):
+        jobs.JOBS[name](_job(spark, data_dir, f"{workdir}/{name}"))
+    printed = capsys.readouterr().out
+    assert "Root Mean Squared Error (RMSE): " in printed and "removed " in printed
+    produced = set(os.listdir(out))
+    assert {"sick_attendees", "reported_attendees", "exposed_attendees", "table_health",
+            "small_purchases", "basket_stats", "cohort_spend.csv", "overspenders",
+            "predictions", "word_count", "word_count_lines", "spend_features"} <= produced
+    total = spark.read.parquet(os.path.join(data_dir, "sf0.001", "purchases.parquet")).count()
+    assert spark.read.parquet(f"{out}/predictions").count() == total
