@@ -87,14 +87,26 @@ def spend_model(features: DataFrame, max_depth: int = 5, fraction: float = 0.8,
     """
     rows = spend_split(features, fraction, seed, by).persist()
     train = rows.where(F.col("side") == "train")
-    test = rows.where(F.col("side") == "test")
     model = fit_tree(train, max_depth, seed)
-    predictions = model.transform(test)
-    scored = error_measures(predictions)
-    sides = rows.groupBy().agg(F.count(F.when(F.col("side") == "train", 1)).alias("n_train"),
-                               F.count(F.when(F.col("side") == "test", 1)).alias("n_test"))
-    summary = scored.join(sides, how="cross").select("rmse", "r2", "mae", "n_train", "n_test")
-    return model, predictions, summary
+    scored = model.transform(rows)
+    predictions = scored.where(F.col("side") == "test")
+    return model, predictions, held_out_summary(scored)
+
+
+def held_out_summary(scored: DataFrame) -> DataFrame:
+    """One row ``rmse, r2, mae, n_train, n_test, n_test_customers`` from predictions on both
+    sides of a split, in a single aggregation: the errors over held-out rows only."""
+    test = F.col("side") == "test"
+    e = F.col(LABEL) - F.col("prediction")
+    stats = scored.agg(
+        F.avg(F.when(test, e * e)).alias("_mse"), F.avg(F.when(test, F.abs(e))).alias("mae"),
+        F.var_pop(F.when(test, F.col(LABEL))).alias("_var"),
+        F.count(F.when(~test, F.lit(1))).alias("n_train"),
+        F.count(F.when(test, F.lit(1))).alias("n_test"),
+        F.count_distinct(F.when(test, F.col("CustID"))).alias("n_test_customers"))
+    return stats.select(F.sqrt("_mse").alias("rmse"),
+                        F.when(F.col("_var") > 0, F.lit(1.0) - F.col("_mse") / F.col("_var"))
+                        .alias("r2"), "mae", "n_train", "n_test", "n_test_customers")
 
 
 def spend_tree_predictions(features: DataFrame, max_depth: int = 5, seed: int = 42) -> DataFrame:
@@ -149,10 +161,8 @@ def spend_tree_depth_sweep(features: DataFrame, depths: Sequence[int] = range(1,
 def spend_model_customer_split(features: DataFrame, max_depth: int = 5, fraction: float = 0.8,
                                seed: int = 42) -> DataFrame:
     """Hold out about ``1 - fraction`` of customers with all their purchases."""
-    _, predictions, summary = spend_model(features, max_depth, fraction, seed, by="CustID")
-    customers = predictions.select(F.count_distinct("CustID").alias("n_test_customers"))
-    return summary.join(customers, how="cross").select(
-        "rmse", "r2", "mae", "n_train", "n_test", "n_test_customers")
+    _, _, summary = spend_model(features, max_depth, fraction, seed, by="CustID")
+    return summary
 
 
 def score_purchases(model: PipelineModel, purchases: DataFrame,

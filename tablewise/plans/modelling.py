@@ -24,7 +24,8 @@ def spend_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_model(spark: SparkSession, root: str) -> DataFrame:
-    return ops.spend_model(_features(spark, root))[2]
+    return ops.spend_model(_features(spark, root))[2].select(
+        "rmse", "r2", "mae", "n_train", "n_test")
 
 
 def spend_tree_predictions(spark: SparkSession, root: str) -> DataFrame:
