@@ -142,20 +142,29 @@ def spend_tree_depth_sweep(features: DataFrame, depths: Sequence[int] = range(1,
     train = rows.where(F.col("side") == "train")
     with ThreadPoolExecutor(max_workers=max(1, parallelism or len(depths))) as pool:
         models = list(pool.map(lambda d: fit_tree(train, int(d), seed), depths))
-    results = []
+    # Score every depth in one pass: assemble the features once, let each fitted tree add its
+    # own prediction column, then compute all error measures in a single aggregation.
+    scored = models[0].stages[0].transform(rows)
     for depth, model in zip(depths, models):
-        m = error_measures(model.transform(rows), "side")
-        results.append(
-            m.groupBy().agg(
-                F.max(F.when(F.col("side") == "test", F.col("rmse"))).alias("rmse"),
-                F.max(F.when(F.col("side") == "test", F.col("r2"))).alias("r2"),
-                F.max(F.when(F.col("side") == "test", F.col("mae"))).alias("mae"),
-                F.max(F.when(F.col("side") == "train", F.col("rmse"))).alias("train_rmse"))
-            .select(F.lit(int(depth)).alias("max_depth"), "rmse", "r2", "mae", "train_rmse"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+        tree = model.stages[-1].copy()
+        scored = tree.setPredictionCol(f"_p{depth}").transform(scored)
+    test = F.col("side") == "test"
+    label = F.col(LABEL)
+    aggregates = [F.var_pop(F.when(test, label)).alias("_var")]
+    for depth in depths:
+        e = label - F.col(f"_p{depth}")
+        aggregates += [F.avg(F.when(test, e * e)).alias(f"_mse{depth}"),
+                       F.avg(F.when(test, F.abs(e))).alias(f"_mae{depth}"),
+                       F.avg(F.when(~test, e * e)).alias(f"_tmse{depth}")]
+    stats = scored.agg(*aggregates)
+    per_depth = F.array(*[F.struct(
+        F.lit(int(depth)).alias("max_depth"),
+        F.sqrt(f"_mse{depth}").alias("rmse"),
+        F.when(F.col("_var") > 0, F.lit(1.0) - F.col(f"_mse{depth}") / F.col("_var"))
+        .alias("r2"),
+        F.col(f"_mae{depth}").alias("mae"),
+        F.sqrt(f"_tmse{depth}").alias("train_rmse")) for depth in depths])
+    return stats.select(F.explode(per_depth).alias("_d")).select("_d.*")
 
 
 def spend_model_customer_split(features: DataFrame, max_depth: int = 5, fraction: float = 0.8,
