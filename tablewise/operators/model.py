@@ -83,7 +83,7 @@ def spend_model(features: DataFrame, max_depth: int = 5, fraction: float = 0.8,
     """Fit on the training side and score the held-out side.
 
     Returns ``(model, predictions, summary)``: the fitted pipeline, the held-out rows with
-    ``prediction``, and one row ``rmse, r2, mae, n_train, n_test``.
+    ``prediction``, and the one-row :func:`held_out_summary`.
     """
     rows = spend_split(features, fraction, seed, by).persist()
     train = rows.where(F.col("side") == "train")
