@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 #: Settings the operators are written for: adaptive execution re-plans joins from runtime sizes
@@ -65,7 +66,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     one, because a machine-local folder would vanish with its executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except PySparkNotImplementedError:
+        if not root:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running")
+        return root.rstrip("/")
     if not root:
         root = sc.getCheckpointDir()
     if not root:
