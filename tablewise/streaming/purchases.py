@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewise.functions.money import cents, cents_to_amount
 from tablewise.sources.tables import CSV_TIMESTAMP_FORMAT
-from tablewise.streaming.snapshots import VersionedTable
+from tablewise.streaming.snapshots import BatchLog, VersionedTable
 from tablewise.streaming.runner import start
 
 
@@ -69,9 +69,14 @@ def purchases_hourly_stream(purchases: DataFrame, output: str, checkpoint: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Hourly distinct purchases and exact revenue by purchase time. Rows loaded more than
     ``lateness`` after the purchase are left out; the watermark on ``TransTime`` lets Spark
-    finalise an hour and drop its state once no on-time row can reach it. Each micro-batch
-    replaces the changed hours in the result table (``<output>``), so an hour's row stops
-    changing once it is final."""
+    drop an hour's state once no on-time row can reach it.
+
+    Each micro-batch replaces the changed hours in the result table (``<output>/result``), so
+    it always holds every hour seen so far. An hour is final once its end lies at or before
+    the newest on-time purchase time minus ``lateness``: rows arrive in load order, so every
+    later on-time row has a purchase time after that bound. Hours that became final in a batch
+    are appended once to ``<output>/final``.
+    """
     on_time = purchases.where(
         F.unix_micros("LoadTime") - F.unix_micros("TransTime")
         <= F.lit(int(lateness_minutes) * 60_000_000))
@@ -79,17 +84,44 @@ def purchases_hourly_stream(purchases: DataFrame, output: str, checkpoint: str,
               .dropDuplicates(["TransID", "TransTime"]))
     hourly = (unique.groupBy(F.window("TransTime", "1 hour"))
               .agg(F.count(F.lit(1)).alias("purchases"),
-                   F.sum(cents("TransTotal")).alias("cents"))
+                   F.sum(cents("TransTotal")).alias("cents"),
+                   F.max("TransTime").alias("latest"))
               .select(F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "purchases",
-                      F.coalesce(cents_to_amount("cents"), F.lit(0.0)).alias("revenue")))
-    table = VersionedTable(output, ["window_start"])
+                      F.coalesce(cents_to_amount("cents"), F.lit(0.0)).alias("revenue"),
+                      "latest"))
+    table = VersionedTable(f"{output}/result", ["window_start"])
+    final = BatchLog(f"{output}/final")
+    lag_us = int(lateness_minutes) * 60_000_000
+
+    def bound(version: DataFrame | None) -> int | None:
+        """Microseconds since the epoch up to which every hour is final."""
+        if version is None:
+            return None
+        return version.select(F.max(F.unix_micros("latest")) - F.lit(lag_us)).first()[0]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = batch.persist()
         if not changed.isEmpty():
+            spark = changed.sparkSession
+            before = bound(table.read(spark, before=batch_id))
             table.replace(changed, batch_id)
+            current = table.read(spark, before=batch_id + 1)
+            now = bound(current)
+            end_us = F.unix_micros("window_end")
+            closed = current.where(end_us <= F.lit(now))
+            if before is not None:
+                closed = closed.where(end_us > F.lit(before))
+            final.append(closed.drop("latest"), batch_id)
         changed.unpersist()
 
     return start(hourly.writeStream.outputMode("update").foreachBatch(merge),
-                  checkpoint, trigger)
+                 checkpoint, trigger)
+
+
+def read_hourly(spark, output: str, final_only: bool = False) -> DataFrame:
+    """The hourly table of :func:`purchases_hourly_stream`: every hour seen so far, or with
+    ``final_only`` only the hours that can no longer change."""
+    if final_only:
+        return BatchLog(f"{output}/final").read(spark)
+    return VersionedTable(f"{output}/result", []).read(spark).drop("latest")

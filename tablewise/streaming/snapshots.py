@@ -70,3 +70,25 @@ class VersionedTable:
             recomputed = relevant.groupBy(*self.keys).agg(*aggregates)
             merged = previous.join(touched, self.keys, "left_anti").unionByName(recomputed)
         self.write(merged, batch_id)
+
+
+class BatchLog:
+    """Rows appended once per micro-batch, stored as ``<path>/v=<batch id>-<attempt>`` folders.
+
+    A replayed batch writes a fresh attempt folder; readers take the newest complete attempt of
+    each batch, so every batch's rows appear exactly once.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        df.write.parquet(f"{self.path}/v={batch_id:012d}-{time.time_ns():020d}")
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        newest: dict[int, str] = {}
+        for batch, name in VersionedTable(self.path, []).versions(spark):
+            newest[batch] = name
+        if not newest:
+            return None
+        return spark.read.parquet(*[f"{self.path}/{n}" for _, n in sorted(newest.items())])

@@ -100,9 +100,12 @@ def test_purchase_streams(spark, workdir):
     assert got == rows(expected.select("CustID", "purchases", "spent"))
     _replay(spark, PURCHASE_BATCHES, PURCHASES, f"{workdir}/c",
             lambda s, o, c: purchases.purchases_hourly_stream(s, o, c))
-    hourly = rows(VersionedTable(f"{workdir}/c/out", []).read(spark))
+    hourly = rows(purchases.read_hourly(spark, f"{workdir}/c/out"))
     assert hourly == [(_ts(1, 0), _ts(1, 1), 3, 299.99), (_ts(1, 1), _ts(1, 2), 2, 20.0),
                       (_ts(1, 5), _ts(1, 6), 1, 100.0)]
+    # The newest on-time purchase is at 05:00, so hours ending by 03:00 are final, once each.
+    final = rows(purchases.read_hourly(spark, f"{workdir}/c/out", final_only=True))
+    assert final == hourly[:2]
 
 
 def test_word_count_stream(spark, workdir):
