@@ -29,7 +29,15 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def connected_labels(attendees: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``id, label``: the least id reachable from each id through shared tables."""
+    """``id, label``: the least id reachable from each id through shared tables.
+
+    Each round every table takes the least label of its ids and every id the least label of
+    its tables; then each id also takes its label's own label (pointer jumping), which halves
+    chains of labels, so the number of rounds grows with the logarithm of the longest path
+    rather than with its length. Labels only decrease and always name an id of the same
+    component; when no label changes, each table's ids share a label, so every component is
+    labelled with its least id.
+    """
     edges = _cut(_edges(attendees))
     labels = _cut(attendees.select("id").distinct().withColumn("label", F.col("id")))
     for _ in range(max_rounds):
@@ -37,10 +45,13 @@ def connected_labels(attendees: DataFrame, max_rounds: int = 1000) -> DataFrame:
                      .agg(F.min("label").alias("tlabel")))
         offered = (edges.join(table_min, "table_i").groupBy("id")
                    .agg(F.min("tlabel").alias("offer")))
-        updated = _cut(labels.join(offered, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed")))
-        changed = updated.where("_changed").limit(1).count()
+        stepped = labels.join(offered, "id", "left").select(
+            "id", F.col("label").alias("_old"),
+            F.least("label", F.coalesce("offer", "label")).alias("label"))
+        target = stepped.select(F.col("id").alias("label"), F.col("label").alias("_via"))
+        updated = _cut(stepped.join(target, "label", "left").select(
+            "id", F.least("label", F.coalesce("_via", "label")).alias("label"), "_old"))
+        changed = updated.where(F.col("label") < F.col("_old")).limit(1).count()
         labels = updated.select("id", "label")
         if changed == 0:
             return labels

@@ -91,3 +91,11 @@ def test_component_summary(spark):
     got = {r.component_id: (r.people, r.tables, r.sick_rows, r.infected)
            for r in exposure_component_summary(df).collect()}
     assert got == expected
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    from tablewise.operators.graph import connected_labels
+    # A made-up chain: person i sits at tables i and i + 1, so the path is 300 steps long.
+    data = [(i, "x", i + k, "not-sick") for i in range(300) for k in (0, 1)]
+    labels = connected_labels(spark.createDataFrame(data, ATTENDEES), max_rounds=12)
+    assert {r.label for r in labels.collect()} == {0}
