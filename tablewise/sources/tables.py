@@ -97,3 +97,13 @@ def read_plain_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
             .option("quote", "\u0000")
             .option("mode", "PERMISSIVE")
             .csv(path))
+
+
+def register_tables(spark: SparkSession, root: str, names=None, fmt: str = "parquet") -> list[str]:
+    """Register each input table of ``root`` (all seven by default) as a temporary view under
+    its name, read with its declared schema, so Spark SQL can query them directly."""
+    registered = []
+    for name in names or TABLES:
+        read_table(spark, root, name, fmt).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered

@@ -124,3 +124,12 @@ def test_plain_csv_splits_at_every_comma(spark, workdir):
                         spark.createDataFrame([], "id string, name string, table_i string, "
                                                   "test string").schema)
     assert rows(df) == [("1", "Ada", "10", "sick"), ("2", '"Bo', ' Jr"', "10")]
+
+
+def test_registered_views(spark, data_dir):
+    from tablewise.sources import register_tables
+    names = register_tables(spark, os.path.join(data_dir, "sf0.001"), ["purchases", "customers"])
+    assert names == ["purchases", "customers"]
+    n = spark.sql("SELECT count(*) AS n FROM purchases p JOIN customers c USING (CustID)")
+    assert n.collect()[0].n > 0
+    assert spark.table("purchases").schema["TransTime"].dataType.simpleString() == "timestamp"
