@@ -94,22 +94,26 @@ def purchases_hourly_stream(purchases: DataFrame, output: str, checkpoint: str,
     final = BatchLog(f"{output}/final")
     lag_us = int(lateness_minutes) * 60_000_000
 
-    def bound(version: DataFrame | None) -> int | None:
-        """Microseconds since the epoch up to which every hour is final."""
-        if version is None:
-            return None
-        return version.select(F.max(F.unix_micros("latest")) - F.lit(lag_us)).first()[0]
+    def bounds(previous: DataFrame | None, changed: DataFrame) -> tuple[int | None, int]:
+        """Microseconds since the epoch up to which every hour was final before this batch,
+        and is final after it, from one aggregation over the previous version and the batch."""
+        latest = changed.select(F.unix_micros("latest").alias("_t"), F.lit(False).alias("_old"))
+        if previous is not None:
+            latest = previous.select(F.unix_micros("latest").alias("_t"),
+                                     F.lit(True).alias("_old")).unionByName(latest)
+        row = latest.agg(F.max(F.when(F.col("_old"), F.col("_t"))).alias("before"),
+                         F.max("_t").alias("now")).first()
+        before = None if row.before is None else row.before - lag_us
+        return before, row.now - lag_us
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = batch.persist()
         if not changed.isEmpty():
             spark = changed.sparkSession
-            before = bound(table.read(spark, before=batch_id))
+            before, now = bounds(table.read(spark, before=batch_id), changed)
             table.replace(changed, batch_id)
-            current = table.read(spark, before=batch_id + 1)
-            now = bound(current)
             end_us = F.unix_micros("window_end")
-            closed = current.where(end_us <= F.lit(now))
+            closed = table.read(spark, before=batch_id + 1).where(end_us <= F.lit(now))
             if before is not None:
                 closed = closed.where(end_us > F.lit(before))
             final.append(closed.drop("latest"), batch_id)
