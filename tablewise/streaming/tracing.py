@@ -23,10 +23,9 @@ def reported_attendees_stream(reports: DataFrame, seating: DataFrame, output: st
     """Append ``id, table_i`` for every (seating row, report) pair as reports arrive. A
     stream-static inner join: no state, exactly-once through the file sink."""
     seats = seating.select("id", "table_i").persist()
-    pairs = (reports.select("id").join(seats, "id", "inner")
-             .select("id", "table_i"))
-    return start(pairs.writeStream.format("parquet").outputMode("append")
-                  .option("path", output), checkpoint, trigger)
+    pairs = reports.select("id").join(seats, "id", "inner").select("id", "table_i")
+    writer = pairs.writeStream.format("parquet").outputMode("append").option("path", output)
+    return start(writer, checkpoint, trigger)
 
 
 def exposed_from_reports_stream(reports: DataFrame, seating: DataFrame, output: str,
