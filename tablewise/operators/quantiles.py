@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewise.session import checkpoint_root
+
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Inner join on ``keys`` where a null key matches a null key (a null group is a group)."""
@@ -33,7 +35,10 @@ def exact_lower_quantile(df: DataFrame, group_cols: Sequence[str], value_col: st
     values, repeats counted) and ``out_col``, the value at rank ``ceil(q * n)`` (at least 1)."""
     keys = list(group_cols)
     values = df.where(F.col(value_col).isNotNull()).select(*keys, F.col(value_col).alias("_v"))
-    counted = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # The distinct (group, value) counts feed three later steps; they are written once to the
+    # checkpoint folder instead of each step rescanning the source.
+    checkpoint_root(df.sparkSession)
+    counted = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
     fractions = [i / buckets for i in range(1, buckets)]
     cuts = counted.groupBy(*keys).agg(
         F.sum("_c").alias("n"),
