@@ -261,18 +261,16 @@ def spend_percentiles_approx(purchases: DataFrame, quantiles=SPEND_QUANTILES,
 
 def distinct_buyers_approx(purchases: DataFrame, rsd: float = 0.02,
                            exact_below: int = 200) -> DataFrame:
-    """Estimated distinct buyers per UTC day from a HyperLogLog++ sketch; days whose estimate
-    is under ``exact_below`` are recounted exactly, over those days' rows only."""
-    dated = purchases.where(F.col("CustID").isNotNull()).select(
-        utc_date("TransTime").alias("day"), "CustID")
+    """Estimated distinct buyers per UTC day from a HyperLogLog++ sketch (null buyers are not
+    counted, so a day with only unknown buyers gets 0); days whose estimate is under
+    ``exact_below`` are recounted exactly, over those days' rows only."""
+    dated = purchases.select(utc_date("TransTime").alias("day"), "CustID")
     estimate = dated.groupBy("day").agg(F.approx_count_distinct("CustID", rsd).alias("_est"))
     quiet = estimate.where(F.col("_est") < exact_below).select("day")
-    exact = (join_small(dated, quiet, "day", "left_semi").groupBy("day")
-             .agg(F.count_distinct("CustID").alias("_exact")))
-    days = purchases.groupBy(utc_date("TransTime").alias("day")).agg(F.lit(1).alias("_one"))
-    return (days.join(estimate, "day", "left").join(exact, "day", "left")
-            .select("day", F.coalesce("_exact", "_est", F.lit(0)).cast("bigint")
-                    .alias("approx_buyers")))
+    exact = (join_small(dated.where(F.col("CustID").isNotNull()), quiet, "day", "left_semi")
+             .groupBy("day").agg(F.count_distinct("CustID").alias("_exact")))
+    return (estimate.join(exact, "day", "left")
+            .select("day", F.coalesce("_exact", "_est").cast("bigint").alias("approx_buyers")))
 
 
 def purchase_sample(purchases: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
