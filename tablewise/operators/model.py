@@ -90,23 +90,29 @@ def spend_model(features: DataFrame, max_depth: int = 5, fraction: float = 0.8,
     model = fit_tree(train, max_depth, seed)
     scored = model.transform(rows)
     predictions = scored.where(F.col("side") == "test")
-    return model, predictions, held_out_summary(scored)
+    return model, predictions, held_out_summary(scored, count_customers=(by == "CustID"))
 
 
-def held_out_summary(scored: DataFrame) -> DataFrame:
-    """One row ``rmse, r2, mae, n_train, n_test, n_test_customers`` from predictions on both
-    sides of a split, in a single aggregation: the errors over held-out rows only."""
+def held_out_summary(scored: DataFrame, count_customers: bool = False) -> DataFrame:
+    """One row ``rmse, r2, mae, n_train, n_test`` (and ``n_test_customers`` when asked) from
+    predictions on both sides of a split, in a single aggregation; the errors cover held-out
+    rows only."""
     test = F.col("side") == "test"
     e = F.col(LABEL) - F.col("prediction")
-    stats = scored.agg(
+    aggregates = [
         F.avg(F.when(test, e * e)).alias("_mse"), F.avg(F.when(test, F.abs(e))).alias("mae"),
         F.var_pop(F.when(test, F.col(LABEL))).alias("_var"),
         F.count(F.when(~test, F.lit(1))).alias("n_train"),
-        F.count(F.when(test, F.lit(1))).alias("n_test"),
-        F.count_distinct(F.when(test, F.col("CustID"))).alias("n_test_customers"))
-    return stats.select(F.sqrt("_mse").alias("rmse"),
-                        F.when(F.col("_var") > 0, F.lit(1.0) - F.col("_mse") / F.col("_var"))
-                        .alias("r2"), "mae", "n_train", "n_test", "n_test_customers")
+        F.count(F.when(test, F.lit(1))).alias("n_test")]
+    extra = []
+    if count_customers:
+        aggregates.append(F.count_distinct(F.when(test, F.col("CustID")))
+                          .alias("n_test_customers"))
+        extra = ["n_test_customers"]
+    return scored.agg(*aggregates).select(
+        F.sqrt("_mse").alias("rmse"),
+        F.when(F.col("_var") > 0, F.lit(1.0) - F.col("_mse") / F.col("_var")).alias("r2"),
+        "mae", "n_train", "n_test", *extra)
 
 
 def spend_tree_predictions(features: DataFrame, max_depth: int = 5, seed: int = 42) -> DataFrame:
