@@ -10,7 +10,7 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     """Every file under ``path`` as rows ``path, value``: one row per line, without the line
     break. Files are split across tasks, so a folder of any size is read in parallel."""
     return (spark.read.option("recursiveFileLookup", "true").text(path)
-            .select(F.input_file_name().alias("path"), F.col("value")))
+            .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -23,8 +23,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     one task.
     """
     lines = (spark.read.option("recursiveFileLookup", "true").text(path)
-             .select(F.input_file_name().alias("path"),
-                     F.input_file_block_start().alias("_block"),
+             .select(F.col("_metadata.file_path").alias("path"),
+                     F.col("_metadata.file_block_start").alias("_block"),
                      F.monotonically_increasing_id().alias("line_id"),
                      F.col("value").alias("line")))
     blocks = lines.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"),
