@@ -47,10 +47,11 @@ def exposed_from_reports_stream(reports: DataFrame, seating: DataFrame, output:
             return
         status_table.combine(statuses.withColumn("_n", F.lit(1)), batch_id,
                              [F.max("_n").alias("_n")])
-        known = status_table.read(spark, before=batch_id + 1).select("id", "test")
         tables = (seats.join(statuses.select("id").distinct(), "id", "left_semi")
                   .where(F.col("table_i").isNotNull()).select("table_i").distinct())
         at_tables = seats.join(tables, "table_i", "left_semi")
+        known = (status_table.read(spark, before=batch_id + 1).select("id", "test")
+                 .join(at_tables.select("id").distinct(), "id", "left_semi"))
         people = (at_tables.join(known, "id", "left")
                   .select("id", "name", "table_i",
                           F.coalesce("test", F.lit(NOT_SICK)).alias("test")))
