@@ -7,6 +7,6 @@ sink. Keyed results that change as data arrives are merged into a :class:`Versio
 derived from the last version before it, so a replayed batch rewrites the same version.
 """
 
-from tablewise.streaming.snapshots import VersionedTable
+from tablewise.streaming.snapshots import BatchLog, VersionedTable
 
-__all__ = ["VersionedTable"]
+__all__ = ["BatchLog", "VersionedTable"]
