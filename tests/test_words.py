@@ -63,3 +63,29 @@ def test_frequent_and_distinct_estimates(spark):
         assert exact[w] >= 0.005 * n and abs(exact[w] - c) <= 0.005 * n
     est = words.distinct_words_approx(lines).collect()[0]
     assert est.tokens == n and abs(est.approx_distinct - len(exact)) <= 0.15 * len(exact)
+
+
+def _jvm_split(line):
+    """split(" ") as the JVM does it: no match keeps the line, trailing empty pieces drop."""
+    if line == "":
+        return [""]
+    parts = line.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_tokens_match_single_space_split(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from tablewise.functions.tokens import tokens
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.text(alphabet=" a\tB", max_size=10), min_size=1, max_size=80))
+    def check(lines):
+        df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, v string")
+        got = {r.i: r.t for r in df.select("i", tokens("v").alias("t")).collect()}
+        assert [got[i] for i in range(len(lines))] == [_jvm_split(v) for v in lines]
+
+    check()
