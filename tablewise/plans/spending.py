@@ -20,6 +20,8 @@ def _c(spark, root):
 
 
 def small_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases of at most 100, after checking that the table has the purchase columns with
+    convertible types (the check raises before any data is read)."""
     purchases = _p(spark, root)
     bind_schema(purchases, PURCHASE_CORE)
     return ops.small_purchases(purchases)
