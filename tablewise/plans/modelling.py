@@ -16,34 +16,42 @@ def _features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_features(spark: SparkSession, root: str) -> DataFrame:
+    """Model input rows: each purchase with its buyer's age and salary and its item count."""
     return _features(spark, root).select("TransID", "Age", "Salary", "TransNumItems", "label")
 
 
 def spend_split(spark: SparkSession, root: str) -> DataFrame:
+    """Each model row's side, train or test, by a hash of the purchase id."""
     return ops.spend_split(_features(spark, root)).select("TransID", "side")
 
 
 def spend_model(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out error of a depth-5 regression tree predicting purchase amount."""
     return ops.spend_model(_features(spark, root))[2]
 
 
 def spend_tree_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out purchases with the tree's predicted amount beside the true one."""
     return ops.spend_tree_predictions(_features(spark, root))
 
 
 def spend_item_mean_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Error of predicting by the mean amount per item count, as a yardstick."""
     return ops.spend_item_mean_baseline(_features(spark, root))
 
 
 def spend_metric_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The model's held-out RMSE, R² and MAE as labelled lines."""
     return ops.spend_metric_lines(spend_model(spark, root))
 
 
 def spend_tree_depth_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out and training error at tree depths 1 to 10 on one split."""
     return ops.spend_tree_depth_sweep(_features(spark, root))
 
 
 def spend_model_customer_split(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out error when whole customers are held out."""
     return ops.spend_model_customer_split(_features(spark, root))
 
 
@@ -58,6 +66,7 @@ def spend_model_score_all(spark: SparkSession, root: str, model_path: str | None
 
 
 def spend_model_cv(spark: SparkSession, root: str) -> DataFrame:
+    """Tree depth chosen by three-fold cross-validation, with its held-out error."""
     return ops.spend_model_cv(_features(spark, root))
 
 

@@ -28,18 +28,23 @@ def small_purchases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def basket_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Least, greatest and approximate median amount per basket size, over small
+    purchases."""
     return ops.basket_stats(ops.small_purchases(_p(spark, root)))
 
 
 def basket_stats_all(spark: SparkSession, root: str) -> DataFrame:
+    """Least, greatest and approximate median amount per basket size, over all purchases."""
     return ops.basket_stats(_p(spark, root))
 
 
 def exact_basket_median(spark: SparkSession, root: str) -> DataFrame:
+    """Exact lower median of small purchases per basket size, checking the approximation."""
     return ops.exact_basket_median(ops.small_purchases(_p(spark, root)))
 
 
 def cohort_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Small-purchase items and exact spend per customer aged 18 to 21."""
     return ops.cohort_spend(ops.small_purchases(_p(spark, root)), _c(spark, root))
 
 
@@ -57,94 +62,117 @@ def small_purchase_cohort_report(spark: SparkSession, root: str,
 
 
 def cohort_spend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Youth-cohort buyers, purchases, items and spend per calendar month."""
     return ops.cohort_spend_by_month(_p(spark, root), _c(spark, root))
 
 
 def repeat_buyer_share(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers active on more than one day, and their share, per age band."""
     return ops.repeat_buyer_share(_p(spark, root), _c(spark, root))
 
 
 def overspenders(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose exact total spend is strictly above their salary."""
     return ops.overspenders(_p(spark, root), _c(spark, root))
 
 
 def overspenders_small(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose small purchases alone exceed their salary."""
     return ops.overspenders(ops.small_purchases(_p(spark, root)), _c(spark, root))
 
 
 def bind_purchase_schema(spark: SparkSession, root: str) -> DataFrame:
+    """The purchase table checked and cast to its five report columns."""
     return bind_schema(_p(spark, root), PURCHASE_CORE)
 
 
 def preview_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Twenty purchase rows rendered as text with long values shortened."""
     return preview(_p(spark, root))
 
 
 def customer_spend_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases, items and exact spend per buying customer."""
     return ops.customer_spend_totals(_p(spark, root))
 
 
 def top_customers_by_spend(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 known customers with the greatest spend, for account review."""
     return ops.top_customers_by_spend(_p(spark, root), _c(spark, root))
 
 
 def spend_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers, purchases and spend per customer age."""
     return ops.spend_by_age(_p(spark, root), _c(spark, root))
 
 
 def age_band_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers, purchases, spend and average basket per ten-year age band."""
     return ops.age_band_spend(_p(spark, root), _c(spark, root))
 
 
 def salary_spend_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's spend relative to salary, the measure behind overspending."""
     return ops.salary_spend_ratio(_p(spark, root), _c(spark, root))
 
 
 def spend_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and spend per 100-wide amount bucket."""
     return ops.spend_histogram(_p(spark, root))
 
 
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, items, purchases and buyers per day of purchase."""
     return ops.daily_revenue(_p(spark, root))
 
 
 def customer_purchase_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases per customer and their share, exposing outsized accounts."""
     return ops.customer_purchase_counts(_p(spark, root))
 
 
 def orphan_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases no customer record explains, with the reason."""
     return ops.orphan_purchases(_p(spark, root), _c(spark, root))
 
 
 def first_last_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """First and last purchase time, transactions and active days per customer."""
     return ops.first_last_purchase(_p(spark, root))
 
 
 def purchase_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases failing a domain rule, with the first rule failed."""
     return ops.purchase_validation(_p(spark, root))
 
 
 def dedup_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """One row per transaction, removing repeated loads."""
     return ops.dedup_purchases(_p(spark, root))
 
 
 def customer_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose fields break a domain rule, with every rule failed."""
     return ops.customer_validation(_c(spark, root))
 
 
 def late_purchases_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases loaded more than two hours after they happened."""
     return ops.late_purchases_audit(_p(spark, root))
 
 
 def spend_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate deciles and quartiles of purchase amounts in one pass."""
     return ops.spend_percentiles_approx(_p(spark, root))
 
 
 def distinct_buyers_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buyers per day, exact on quiet days."""
     return ops.distinct_buyers_approx(_p(spark, root))
 
 
 def purchase_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible one-percent sample of transactions."""
     return ops.purchase_sample(_p(spark, root))
 
 

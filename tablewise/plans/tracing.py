@@ -11,125 +11,161 @@ from tablewise.sources.tables import read_table
 
 
 def sick_attendees(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations whose status is exactly `sick`: the event's first screening list."""
     return tracing.sick_attendees(read_table(spark, root, "attendees"))
 
 
 def sick_attendee_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The screening list as comma-joined text lines."""
     return tracing.sick_attendee_lines(read_table(spark, root, "attendees"))
 
 
 def reported_attendees(spark: SparkSession, root: str) -> DataFrame:
+    """The table of every seated person who filed an illness report, one row per seat-
+    report pair."""
     return tracing.reported_attendees(read_table(spark, root, "seating"),
                                       read_table(spark, root, "reports"))
 
 
 def reported_attendee_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Reported seats as `ID: <id>, Table: <table> (Sick)` lines."""
     return tracing.reported_attendee_lines(read_table(spark, root, "seating"),
                                            read_table(spark, root, "reports"))
 
 
 def exposed_attendees(spark: SparkSession, root: str) -> DataFrame:
+    """Attendees not sick themselves who sat at a table with a sick person."""
     return tracing.exposed_attendees(read_table(spark, root, "attendees"))
 
 
 def exposed_attendee_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The exposure list as `Person(...)` lines."""
     return tracing.exposed_attendee_lines(read_table(spark, root, "attendees"))
 
 
 def table_health(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per table, flagged healthy only when every status there is healthy or not-
+    sick."""
     return tracing.table_health(read_table(spark, root, "attendees"))
 
 
 def table_health_strict(spark: SparkSession, root: str) -> DataFrame:
+    """The table check counting only `healthy` as healthy."""
     return tracing.table_health(read_table(spark, root, "attendees"), healthy_values=(HEALTHY,))
 
 
 def table_health_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The table check as `Table: ..., People: ..., Flag: ...` lines."""
     return tracing.table_health_lines(table_health(spark, root))
 
 
 def exposed_from_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Exposure traced from the seating chart and illness reports, unreported people
+    counted as not-sick."""
     return tracing.exposed_from_reports(read_table(spark, root, "seating"),
                                         read_table(spark, root, "reports"))
 
 
 def sick_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Tables with at least one sick registration and how many there are."""
     return tracing.sick_tables(read_table(spark, root, "attendees"))
 
 
 def table_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Registrations and distinct people per table, exposing crowded tables and repeats."""
     return tracing.table_occupancy(read_table(spark, root, "attendees"))
 
 
 def distinct_attendees(spark: SparkSession, root: str) -> DataFrame:
+    """Attendee registrations with exact repeats removed."""
     return tracing.distinct_attendees(read_table(spark, root, "attendees"))
 
 
 def exposure_by_table(spark: SparkSession, root: str) -> DataFrame:
+    """People, sick registrations and exposed attendees per table, for the daily overview."""
     return tracing.exposure_by_table(read_table(spark, root, "attendees"))
 
 
 def report_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Attendees with both sick and not-sick reports, for manual follow-up."""
     return tracing.report_conflicts(read_table(spark, root, "reports"))
 
 
 def orphan_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Illness reports whose attendee has no seat and so cannot be traced."""
     return tracing.orphan_reports(read_table(spark, root, "reports"),
                                   read_table(spark, root, "seating"))
 
 
 def status_values_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw status value, its normalised form and its frequency."""
     return tracing.status_values_audit(read_table(spark, root, "attendees"))
 
 
 def attendee_seating_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """People whose registrations and seating records disagree on presence or tables."""
     return tracing.attendee_seating_mismatch(read_table(spark, root, "attendees"),
                                              read_table(spark, root, "seating"))
 
 
 def late_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Reports that arrived more than two days after the test."""
     return tracing.late_reports(read_table(spark, root, "reports"))
 
 
 def distinct_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Illness reports with exact repeats removed."""
     return tracing.distinct_reports(read_table(spark, root, "reports"))
 
 
 def exposure_components(spark: SparkSession, root: str) -> DataFrame:
+    """Each person's cluster of people linked through shared tables, and whether it holds
+    a case."""
     return graph.exposure_components(read_table(spark, root, "attendees"))
 
 
 def exposure_hops(spark: SparkSession, root: str) -> DataFrame:
+    """Fewest table-sharing steps from any sick person, for everyone reachable."""
     return graph.exposure_hops(read_table(spark, root, "attendees"))
 
 
 def report_lag_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Reports per arrival day with the test-to-arrival delay, to watch reporting lag."""
     return tracing.report_lag_by_day(read_table(spark, root, "reports"))
 
 
 def concern_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Sick reports and newly concerned tables per hour of arrival, to size tracing
+    shifts."""
     return tracing.concern_by_hour(read_table(spark, root, "reports"),
                                    read_table(spark, root, "seating"))
 
 
 def exposure_component_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per cluster of people linked through shared tables: size, tables, sick
+    registrations."""
     return graph.exposure_component_summary(read_table(spark, root, "attendees"))
 
 
 def parse_event_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Uploaded attendee CSV lines parsed into typed rows; malformed lines left out."""
     return event_csv.parse_event_csv(read_table(spark, root, "event_files"))
 
 
 def split_event_lines_plain(spark: SparkSession, root: str) -> DataFrame:
+    """Uploaded lines split at every comma, quotes ignored, as the simplest screens read
+    them."""
     return event_csv.split_event_lines_plain(read_table(spark, root, "event_files"))
 
 
 def exposed_from_event_files(spark: SparkSession, root: str) -> DataFrame:
+    """Exposure traced straight from uploaded attendee CSV lines."""
     rows = event_csv.parse_event_csv(read_table(spark, root, "event_files"))
     return tracing.exposed_attendees(rows, sick=is_sick("test", trim_controls=False))
 
 
 def table_health_from_event_files(spark: SparkSession, root: str) -> DataFrame:
+    """The table check straight from uploaded attendee CSV lines."""
     rows = event_csv.parse_event_csv(read_table(spark, root, "event_files"))
     return tracing.table_health(rows, trim_controls=False)
 

@@ -14,43 +14,53 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each space-separated token across all text lines."""
     return ops.word_count(_lines(spark, root))
 
 
 def word_count_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The word count as `(word,count)` lines."""
     return ops.word_count_lines(word_count(spark, root))
 
 
 def word_count_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts per text file."""
     return ops.word_count_per_file(_lines(spark, root))
 
 
 def top_words(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 most frequent non-empty tokens."""
     return ops.top_words(_lines(spark, root))
 
 
 def token_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Line and token statistics of the text input, including the odd cases."""
     return ops.token_audit(_lines(spark, root))
 
 
 def word_count_ignore_case(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts with letter case folded."""
     return ops.word_count_ignore_case(_lines(spark, root))
 
 
 def description_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts over purchase descriptions."""
     descriptions = read_table(spark, root, "purchases").select(F.col("TransDesc").alias("value"))
     return ops.word_count(descriptions)
 
 
 def distinct_words_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct tokens and the exact token count."""
     return ops.distinct_words_approx(_lines(spark, root))
 
 
 def frequent_words_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens making up at least 1% of all tokens, from one bounded-memory pass."""
     return ops.frequent_words_approx(_lines(spark, root))
 
 
 def word_document_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Per token, the number of files containing it and its total count."""
     return ops.word_document_frequency(_lines(spark, root))
 
 
