@@ -55,7 +55,8 @@ def spend_model_customer_split(spark: SparkSession, root: str) -> DataFrame:
     return ops.spend_model_customer_split(_features(spark, root))
 
 
-def spend_model_score_all(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+def spend_model_score_all(spark: SparkSession, root: str,
+                          model_path: str | None = None) -> DataFrame:
     """Fit the spend tree, save it, load the saved model and score every purchase with it."""
     model_path = model_path or scratch_path(spark, "spend_model")
     model, _, _ = ops.spend_model(_features(spark, root))
