@@ -226,3 +226,18 @@ def concern_by_hour(reports: DataFrame, seating: DataFrame) -> DataFrame:
             .select("hour", F.coalesce("sick_reports", F.lit(0)).cast("bigint")
                     .alias("sick_reports"),
                     F.coalesce("new_tables", F.lit(0)).cast("bigint").alias("new_tables")))
+
+
+def exposure_notices(seating: DataFrame, reports: DataFrame) -> DataFrame:
+    """One row per exposed person and table (as :func:`exposed_from_reports`): ``id, name,
+    table_i``, the distinct sick people seated there and the arrival of the first sick report
+    among them, ready for notification batches. Both sides of the final join hold at most one
+    row per (person, table) and per table."""
+    seats = seating.where(F.col("table_i").isNotNull()).select("id", "table_i").distinct()
+    cases = (reports.where(is_sick("test")).select("id", "received_at")
+             .join(seats, "id").groupBy("table_i")
+             .agg(F.count_distinct("id").alias("sick_people"),
+                  F.min("received_at").alias("first_sick_report_at")))
+    exposed = exposed_from_reports(seating, reports).select("id", "name", "table_i").distinct()
+    return exposed.join(cases, "table_i").select(
+        "id", "name", "table_i", "sick_people", "first_sick_report_at")

@@ -134,6 +134,12 @@ def report_lag_by_day(spark: SparkSession, root: str) -> DataFrame:
     return tracing.report_lag_by_day(read_table(spark, root, "reports"))
 
 
+def exposure_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Each exposed person and table with the sick people there and the first sick report."""
+    return tracing.exposure_notices(read_table(spark, root, "seating"),
+                                    read_table(spark, root, "reports"))
+
+
 def concern_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Sick reports and newly concerned tables per hour of arrival, to size tracing
     shifts."""
@@ -314,3 +320,15 @@ SELECT coalesce(p.hour, o.hour) AS hour, CAST(coalesce(p.sick_reports, 0) AS BIG
        CAST(coalesce(o.new_tables, 0) AS BIGINT) AS new_tables
 FROM per_hour p FULL OUTER JOIN onset o ON p.hour = o.hour
 """
+
+EXPOSURE_NOTICES_SQL = f"""
+WITH cases AS (
+  SELECT s.table_i, count(DISTINCT s.id) AS sick_people, min(r.received_at) AS first_sick_report_at
+  FROM reports r JOIN (SELECT DISTINCT id, table_i FROM seating WHERE table_i IS NOT NULL) s
+    ON r.id = s.id
+  WHERE coalesce({_NORM} = 'sick', false)
+  GROUP BY s.table_i),
+exposed AS (SELECT DISTINCT id, name, table_i FROM ({EXPOSED_FROM_REPORTS_SQL}) e)
+SELECT e.id, e.name, e.table_i, c.sick_people, c.first_sick_report_at
+FROM exposed e JOIN cases c ON e.table_i = c.table_i
+"""

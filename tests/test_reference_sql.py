@@ -36,6 +36,7 @@ PAIRS = [
     (tracing.distinct_reports, tracing.DISTINCT_REPORTS_SQL),
     (tracing.report_lag_by_day, tracing.REPORT_LAG_BY_DAY_SQL),
     (tracing.concern_by_hour, tracing.CONCERN_BY_HOUR_SQL),
+    (tracing.exposure_notices, tracing.EXPOSURE_NOTICES_SQL),
     (spending.small_purchases, spending.SMALL_PURCHASES_SQL),
     (spending.exact_basket_median, spending.EXACT_BASKET_MEDIAN_SQL),
     (spending.cohort_spend, spending.COHORT_SPEND_SQL),
