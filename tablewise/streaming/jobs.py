@@ -37,6 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", help="folder of static tables (seating)")
     parser.add_argument("--every", help="keep running, one micro-batch per interval")
     parser.add_argument("--files-per-batch", type=int, default=100)
+    parser.add_argument("--state-partitions", type=int,
+                        help="partitions of the stream's state, fixed at its first start")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     schema, start, needs_seating = STREAMS[args.stream]
@@ -46,11 +48,12 @@ def main(argv: list[str] | None = None) -> None:
     source = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", args.files_per_batch).parquet(args.landing))
     trigger = {"processingTime": args.every} if args.every else None
+    options = {"trigger": trigger, "state_partitions": args.state_partitions}
     if needs_seating:
         query = start(source, read_table(spark, args.tables, "seating"), args.output,
-                      args.checkpoint, trigger=trigger)
+                      args.checkpoint, **options)
     else:
-        query = start(source, args.output, args.checkpoint, trigger=trigger)
+        query = start(source, args.output, args.checkpoint, **options)
     try:
         query.awaitTermination()
     finally:

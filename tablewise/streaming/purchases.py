@@ -20,7 +20,8 @@ from tablewise.streaming.runner import start
 
 def small_purchases_stream(purchases: DataFrame, output: str, checkpoint: str,
                            max_total: float = 100.0,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Append every purchase with ``TransTotal <= max_total`` to a CSV folder with headers,
     exactly once (repeated input rows stay repeated)."""
     small = purchases.where(F.col("TransTotal") <= F.lit(max_total))
@@ -29,7 +30,8 @@ def small_purchases_stream(purchases: DataFrame, output: str, checkpoint: str,
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false")
               .option("timestampFormat", CSV_TIMESTAMP_FORMAT))
-    return start(writer, checkpoint, trigger)
+    return start(writer, checkpoint, trigger,
+                 spark=purchases.sparkSession, state_partitions=state_partitions)
 
 
 def _dedup(purchases: DataFrame, copy_window: str) -> DataFrame:
@@ -39,7 +41,8 @@ def _dedup(purchases: DataFrame, copy_window: str) -> DataFrame:
 
 def customer_spend_stream(purchases: DataFrame, output: str, checkpoint: str,
                           copy_window: str = "1 hour",
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Running distinct purchases and exact spend per customer, merged per micro-batch into a
     totals table keyed by ``CustID`` (``<output>``): the batch is aggregated per customer and
     added to the previous totals of only the customers it touches."""
@@ -55,7 +58,8 @@ def customer_spend_stream(purchases: DataFrame, output: str, checkpoint: str,
                            [F.sum("purchases").alias("purchases"), F.sum("cents").alias("cents")])
         per_customer.unpersist()
 
-    return start(unique.writeStream.foreachBatch(merge), checkpoint, trigger)
+    return start(unique.writeStream.foreachBatch(merge), checkpoint, trigger,
+                 spark=purchases.sparkSession, state_partitions=state_partitions)
 
 
 def read_customer_spend(spark, output: str) -> DataFrame:
@@ -66,7 +70,8 @@ def read_customer_spend(spark, output: str) -> DataFrame:
 
 def purchases_hourly_stream(purchases: DataFrame, output: str, checkpoint: str,
                             lateness: str = "2 hours", lateness_minutes: int = 120,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Hourly distinct purchases and exact revenue by purchase time. Rows loaded more than
     ``lateness`` after the purchase are left out; the watermark on ``TransTime`` lets Spark
     drop an hour's state once no on-time row can reach it.
@@ -120,7 +125,8 @@ def purchases_hourly_stream(purchases: DataFrame, output: str, checkpoint: str,
         changed.unpersist()
 
     return start(hourly.writeStream.outputMode("update").foreachBatch(merge),
-                 checkpoint, trigger)
+                 checkpoint, trigger,
+                 spark=purchases.sparkSession, state_partitions=state_partitions)
 
 
 def read_hourly(spark, output: str, final_only: bool = False) -> DataFrame:

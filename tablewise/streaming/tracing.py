@@ -19,17 +19,20 @@ from tablewise.streaming.snapshots import VersionedTable
 
 
 def reported_attendees_stream(reports: DataFrame, seating: DataFrame, output: str,
-                              checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                              checkpoint: str, trigger: dict | None = None,
+                              state_partitions: int | None = None) -> StreamingQuery:
     """Append ``id, table_i`` for every (seating row, report) pair as reports arrive. A
     stream-static inner join: no state, exactly-once through the file sink."""
     seats = seating.select("id", "table_i").persist()
     pairs = reports.select("id").join(seats, "id", "inner").select("id", "table_i")
     writer = pairs.writeStream.format("parquet").outputMode("append").option("path", output)
-    return start(writer, checkpoint, trigger)
+    return start(writer, checkpoint, trigger,
+                 spark=reports.sparkSession, state_partitions=state_partitions)
 
 
 def exposed_from_reports_stream(reports: DataFrame, seating: DataFrame, output: str,
-                                checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                                checkpoint: str, trigger: dict | None = None,
+                                state_partitions: int | None = None) -> StreamingQuery:
     """Keep the exposure list of :func:`tablewise.operators.tracing.exposed_from_reports`
     current. Per micro-batch: merge the batch's statuses into the per-id status table
     (``<output>/status``), find the tables seating the reporting ids, recompute the exposure
@@ -59,11 +62,13 @@ def exposed_from_reports_stream(reports: DataFrame, seating: DataFrame, output:
                              touched=tables)
         statuses.unpersist()
 
-    return start(reports.writeStream.foreachBatch(merge), checkpoint, trigger)
+    return start(reports.writeStream.foreachBatch(merge), checkpoint, trigger,
+                 spark=reports.sparkSession, state_partitions=state_partitions)
 
 
 def table_concern_stream(reports: DataFrame, seating: DataFrame, output: str,
-                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                         checkpoint: str, trigger: dict | None = None,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Tables of concern as sick reports arrive: per table the distinct sick seated ids and the
     earliest arrival of their sick reports. Per micro-batch the (table, id) pairs are merged
     into ``<output>/pairs`` by earliest arrival, and the changed tables are recomputed from the
@@ -87,4 +92,5 @@ def table_concern_stream(reports: DataFrame, seating: DataFrame, output: str,
         result_table.replace(changed, batch_id)
         sick.unpersist()
 
-    return start(reports.writeStream.foreachBatch(merge), checkpoint, trigger)
+    return start(reports.writeStream.foreachBatch(merge), checkpoint, trigger,
+                 spark=reports.sparkSession, state_partitions=state_partitions)

@@ -12,7 +12,8 @@ from tablewise.streaming.runner import start
 
 
 def word_count_stream(lines: DataFrame, output: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Running token counts: each micro-batch counts its own tokens and adds them to the
     previous counts of only the words it contains, in the table at ``<output>``."""
     table = VersionedTable(output, ["word"])
@@ -24,4 +25,5 @@ def word_count_stream(lines: DataFrame, output: str, checkpoint: str,
             table.combine(counts, batch_id, [F.sum("count").alias("count")])
         counts.unpersist()
 
-    return start(batch_tokens.writeStream.foreachBatch(merge), checkpoint, trigger)
+    return start(batch_tokens.writeStream.foreachBatch(merge), checkpoint, trigger,
+                 spark=lines.sparkSession, state_partitions=state_partitions)

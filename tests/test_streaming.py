@@ -130,3 +130,14 @@ def test_replayed_batch_gives_the_same_version(spark, workdir):
     table.replace(spark.createDataFrame([("b", 0)], "k string, n long"), 2)
     assert rows(table.read(spark)) == [("a", 6), ("b", 0), ("c", 1)]
     assert len(table.versions(spark)) == 4
+
+
+def test_state_partitions_are_fixed_in_the_checkpoint(spark, workdir):
+    import json
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    _replay(spark, PURCHASE_BATCHES[:2], PURCHASES, workdir,
+            lambda s, o, c: purchases.customer_spend_stream(s, o, c, state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    with open(f"{workdir}/checkpoint/offsets/0") as fh:
+        metadata = json.loads(fh.read().splitlines()[1])
+    assert metadata["conf"]["spark.sql.shuffle.partitions"] == "3"
