@@ -100,7 +100,8 @@ class FragmentEncoder:
     def _ids(self, fragment: str) -> bytes:
         letters = fragment.rstrip(".,;:!?")
         if letters and letters != fragment and letters[-1:].isalpha():  # a certain cut, too
-            return self._ids(letters) + self._ids(fragment[len(letters):])
+            known = self.known.get(letters.encode())
+            return (known or self._ids(letters)) + self._ids(fragment[len(letters):])
         word = self.single_word(fragment)
         if word is None:
             ids = self.tokenizer.encode(fragment, add_special_tokens=False).ids
@@ -138,10 +139,11 @@ class ByteLevelEncoder(FragmentEncoder):
 
 
 class WordEncoder(FragmentEncoder):
-    """For vocabularies that drop white space: no entry holds any, so it cuts at every word."""
+    """For vocabularies that drop white space and case: no entry holds any white space, so it cuts
+    at every word. ASCII letters are lowered first, unless that could make up a special token."""
 
     def fragments(self, text: bytes) -> list[bytes]:
-        return text.split()
+        return text.split() if b"<|" in text else text.lower().split()
 
     def single_word(self, fragment: str) -> str | None:
         if fragment.isalpha() and max(fragment) < "\u0100":
