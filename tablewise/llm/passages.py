@@ -17,7 +17,7 @@ that share an id do not take words from each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -63,15 +63,14 @@ def window_anchors(hashes: np.ndarray, window: int, anchor: int) -> np.ndarray:
     return smallest
 
 
-def _count(sketch: RepeatSketch, window: int, anchor: int, flush: int):
+def _count(sketch: RepeatSketch, values: Callable[[bytes], np.ndarray], flush: int):
     def sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
         held = 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                anchors = np.unique(window_anchors(word_hashes(text.split()), window, anchor))
-                waiting.append(anchors)
-                held += len(anchors)
+                waiting.append(values(text))
+                held += len(waiting[-1])
                 if held >= flush:
                     yield from _slices(sketch, np.concatenate(waiting))
                     waiting, held = [], 0
@@ -114,12 +113,12 @@ def _merge(size: int):
     return merged
 
 
-def repeat_sketch(texts: DataFrame, window: int, anchor: int, bits: int = 28,
+def repeat_sketch(texts: DataFrame, values: Callable[[bytes], np.ndarray], bits: int = 28,
                   flush: int = 2_000_000) -> RepeatSketch:
-    """Count every window of a table of ``text binary``; the merged sketch has a fixed size of
-    two rows of ``2 ** bits`` bits."""
+    """Count the distinct 64-bit ``values`` of every text in a table of ``text binary``; the
+    merged sketch has a fixed size of two rows of ``2 ** bits`` bits."""
     sketch = RepeatSketch(bits)
-    parts = texts.mapInArrow(_count(sketch, window, anchor, flush),
+    parts = texts.mapInArrow(_count(sketch, values, flush),
                              "slice int, cells binary, repeated binary")
     size = 1 << bits - _SLICE_BITS
     merged = (parts.repartition("slice")
@@ -140,8 +139,12 @@ def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 8, bits: int
     white space and are joined by a space.
     """
     docs = docs.select(F.col(key).cast("bigint").alias("key"), utf8(text).alias("text"))
+
+    def anchors(data: bytes) -> np.ndarray:
+        return np.unique(window_anchors(word_hashes(data.split()), window, anchor))
+
     sketch = docs.sparkSession.sparkContext.broadcast(
-        repeat_sketch(docs.where(F.col("key").isNotNull()).select("text"), window, anchor, bits))
+        repeat_sketch(docs.where(F.col("key").isNotNull()).select("text"), anchors, bits))
 
     def repeated(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Which windows are estimated repeated, and the hashes of those."""
