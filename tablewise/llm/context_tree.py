@@ -181,7 +181,22 @@ def _count_events(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield rows()
 
 
-def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0, frequent: int = 1_000_000,
+def _weigh_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weigh the whole tree, whose size is bounded, in one task."""
+    events = pa.Table.from_batches(list(batches), pa.schema([("event", pa.int64()), ("count", pa.int64())]))
+    names = events["event"].to_numpy()
+    scores = weigh_contexts(names, events["count"].to_numpy().astype(float))
+    yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(scores)], ["event", "score"])
+
+
+def _sorted_columns(table: DataFrame) -> tuple[np.ndarray, ...]:
+    """The columns of a table of bounded size, in the order of the first."""
+    columns = [column.to_numpy() for column in table.toArrow().columns]
+    order = np.argsort(columns[0])
+    return tuple(column[order] for column in columns)
+
+
+def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0, frequent: int = 250_000,
                 most_events: int = 2_000_000, signals: int = 12, signal_rows: int = 5_000) -> DataFrame:
     """Score every text of ``doc_id, text``.
 
@@ -217,9 +232,8 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0, frequent: i
         cut += 1
         events = stored(events.groupBy(_shorten("event", cut).alias("event"))
                         .agg(F.sum("count").alias("count")), f"events-{cut}")
-    table = events.toPandas().sort_values("event")
-    names = table["event"].to_numpy(np.int64)
-    tree = spark.sparkContext.broadcast((names, weigh_contexts(names, table["count"].to_numpy(float))))
+    weighed = stored(events.repartition(1).mapInArrow(_weigh_all, "event bigint, score double"), "tree")
+    tree = spark.sparkContext.broadcast(_sorted_columns(weighed))
     mask = _mask(cut)
 
     def word_scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,10 +254,10 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0, frequent: i
     scored = stored(words.select("word", "topic", "count", "total")
                     .mapInArrow(word_scores, "hash bigint, count bigint, total bigint, score double")
                     .withColumn("base", F.log10((F.col("total") + 0.1) / F.lit(floor))), "scores")
-    common = scored.orderBy(F.desc("count"), "hash").limit(frequent).toPandas().sort_values("hash")
-    lookup = spark.sparkContext.broadcast((
-        np.append(common["hash"].to_numpy(np.int64), np.iinfo(np.int64).max),
-        *(np.append(values, 0.0) for values in (common["total"].to_numpy() > 0, common["base"], common["score"]))))
+    common = (scored.orderBy(F.desc("count"), "hash").limit(frequent)
+              .select("hash", (F.col("total") > 0).cast("double"), "base", "score"))
+    last = spark.createDataFrame([(np.iinfo(np.int64).max, 0.0, 0.0, 0.0)], common.schema)
+    lookup = spark.sparkContext.broadcast(_sorted_columns(common.union(last)))
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, seen, base, score = lookup.value
