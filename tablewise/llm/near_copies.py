@@ -45,6 +45,11 @@ def ngrams(text: bytes, n: int) -> np.ndarray:
     return np.unique(window_hashes(hashes, min(n, len(hashes)))) if len(hashes) else hashes
 
 
+def _name(grams: np.ndarray) -> int | None:
+    """What equal sets have in common: a hash of the whole set."""
+    return int(mix(mix(grams).sum(keepdims=True)).view(np.int64)[0]) if len(grams) else None
+
+
 class PartitionScheme:
     """How sets are dealt to partitions for a similarity of ``percent`` of 100."""
 
@@ -101,6 +106,26 @@ class PartitionScheme:
         return np.unique(np.concatenate(found)) if found else grams[:0]
 
 
+_BUCKETS = 256
+
+
+def profile(grams: np.ndarray) -> bytes:
+    """How many n-grams fall into each of a few buckets. The profiles of two sets cannot differ by
+    more than the sets do, so most pairs that are not similar are told apart without the sets."""
+    counts = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=_BUCKETS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _may_be_similar(percent: int):
+    @F.arrow_udf("boolean")
+    def possible(left: pa.Array, right: pa.Array, sizes: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, _BUCKETS).astype(np.int64)
+                for side in (left, right))
+        apart = np.abs(a - b).sum(axis=1)
+        return pa.array((100 + percent) * apart <= (100 - percent) * sizes.to_numpy(zero_copy_only=False))
+    return possible
+
+
 def _similar(percent: int):
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -114,7 +139,7 @@ def _similar(percent: int):
     return similar
 
 
-def linked_groups(docs: DataFrame, n: int = 4, percent: int = 85, bits: int = 28,
+def linked_groups(docs: DataFrame, n: int = 4, percent: int = 85, bits: int = 27,
                   key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` in 100.
 
@@ -131,63 +156,71 @@ def linked_groups(docs: DataFrame, n: int = 4, percent: int = 85, bits: int = 28
         table.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    sketch = spark.sparkContext.broadcast(
-        repeat_sketch(keyed.select("text"), lambda data: scheme.signatures(ngrams(data, n)), bits))
-
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per document its set's hash and size, and the signatures estimated repeated, which
-        only the first of equal sets in a batch lists."""
+        """Per document its set's hash and size, and its signatures and profile, which only the
+        first of equal sets in a batch lists."""
         for batch in batches:
-            nodes, sizes, lists, seen = [], [], [], set()
-            for data in batch.column(1).to_pylist():
+            nodes, sizes, lists, profiles, seen = [], [], [], [], set()
+            for name, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 grams = ngrams(data, n)
-                node = int(mix(mix(grams).sum(keepdims=True)).view(np.int64)[0]) if len(grams) else None
-                shared = []
-                if node is not None and node not in seen:
+                node = _name(grams)
+                new = name is not None and node is not None and node not in seen
+                if new:
                     seen.add(node)
-                    found = scheme.signatures(grams)
-                    shared = found[sketch.value.holds(found)].view(np.int64)
                 nodes.append(node)
                 sizes.append(len(grams))
-                lists.append(shared)
+                lists.append(scheme.signatures(grams).tobytes() if new else None)
+                profiles.append(profile(grams) if new else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(lists, pa.list_(pa.int64()))], ["key", "node", "size", "signatures"])
+                 pa.array(lists, pa.binary()), pa.array(profiles, pa.binary())],
+                ["key", "node", "size", "signatures", "profile"])
 
     measured = stored(docs.mapInArrow(
-        measure, "key bigint, node bigint, size bigint, signatures array<bigint>"), "documents")
+        measure, "key bigint, node bigint, size bigint, signatures binary, profile binary"),
+        "documents")
     sets = (measured.where(F.col("key").isNotNull() & F.col("node").isNotNull())
             .groupBy("node").agg(F.min("key").alias("first")))
+    listed = measured.where(F.col("key").isNotNull() & F.col("signatures").isNotNull())
+    sketch = spark.sparkContext.broadcast(
+        repeat_sketch(listed.select("signatures"), lambda data: np.frombuffer(data, np.uint64), bits))
+
+    def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The signatures estimated to occur again, with the sets that have them."""
+        for batch in batches:
+            lists = [np.frombuffer(data, np.uint64) for data in batch.column(2).to_pylist()]
+            if lists:
+                found = np.concatenate(lists)
+                owner = np.repeat(np.arange(len(lists)), [len(part) for part in lists])
+                again = sketch.value.holds(found)
+                owner = pa.array(owner[again])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[again].view(np.int64)), batch.column(0).take(owner),
+                     batch.column(1).take(owner)], ["signature", "node", "size"])
+
     one = Window.partitionBy("signature")
     members = stored(
-        measured.select(F.explode("signatures").alias("signature"), "node", "size")
+        listed.select("node", "size", "signatures")
+        .mapInArrow(repeated, "signature bigint, node bigint, size bigint")
         .repartition("signature").distinct()
         .withColumn("place", F.row_number().over(one.orderBy("node")))
         .withColumn("members", F.count(F.lit(1)).over(one))
         .where(F.col("members") > 1), "members")
 
-    compared = members.select("node").distinct().join(sets, "node").select("node", F.col("first").alias("key"))
+    profiles = stored(measured.where(F.col("profile").isNotNull()).select("node", "profile")
+                      .dropDuplicates(["node"]), "profiles")
 
     def collect_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = [ngrams(text, n) for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([ngrams(t, n).tobytes() for t in batch.column(1).to_pylist()],
-                                           pa.binary())], ["node", "grams"])
-
-    grams = stored(keyed.join(compared, "key").select("node", "text")
-                   .mapInArrow(collect_grams, "node bigint, grams binary")
-                   .dropDuplicates(["node"]), "grams")
+                [pa.array([_name(grams) for grams in found], pa.int64()),
+                 pa.array([grams.tobytes() for grams in found], pa.binary())], ["node", "grams"])
 
-    largest = members.agg(F.max("members")).first()[0] or 0
+    left = members.withColumn("label", F.col("node"))
     links = labels = None
     done, width, turn = 0, 1, 0
-    while done < largest - 1:
-        left = members.where(F.col("members") > done + 1)
-        if labels is not None:
-            left = (left.join(labels, "node", "left")
-                    .withColumn("label", F.coalesce("label", "node")))
-        else:
-            left = left.withColumn("label", F.col("node"))
+    while done < (left.agg(F.max("members")).first()[0] or 0) - 1:
         pivots = left.where((F.col("place") > done) & (F.col("place") <= done + width)).select(
             "signature", F.col("node").alias("pivot"), F.col("place").alias("from"),
             F.col("size").alias("pivot_size"), F.col("label").alias("pivot_label"))
@@ -195,17 +228,30 @@ def linked_groups(docs: DataFrame, n: int = 4, percent: int = 85, bits: int = 28
         pairs = (left.join(pivots, "signature")
                  .where((F.col("place") > F.col("from")) & (F.col("label") != F.col("pivot_label"))
                         & (100 * smaller >= percent * greater))
-                 .select("pivot", "node").distinct())
+                 .select("pivot", "node", (F.col("size") + F.col("pivot_size")).alias("sizes")).distinct())
+        other = profiles.select(F.col("node").alias("pivot"), F.col("profile").alias("other"))
+        pairs = stored(pairs.join(profiles, "node").join(other, "pivot")
+                       .where(_may_be_similar(percent)("profile", "other", "sizes"))
+                       .select("pivot", "node"), f"pairs-{turn}")
+        wanted = stored(pairs.select("node").union(pairs.select("pivot")).distinct().join(sets, "node")
+                        .select(F.col("first").alias("key")), f"wanted-{turn}")
+        grams = stored(keyed.join(wanted, "key", "left_semi").select("text")
+                       .mapInArrow(collect_grams, "node bigint, grams binary"), f"grams-{turn}")
         found = (pairs.join(grams, "node")
                  .join(grams.select(F.col("node").alias("pivot"), F.col("grams").alias("others")), "pivot")
-                 .where(_similar(percent)("grams", "others")).select("pivot", "node"))
+                 .where(_similar(percent)("grams", "others")).select("pivot", "node").distinct())
         found = stored(found, f"links-{turn}")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             grouped = links.select(F.col("node").alias("id"), F.col("pivot").alias("table_i")).unionByName(
                 links.select(F.col("pivot").alias("id"), F.col("pivot").alias("table_i")))
             labels = connected_labels(grouped).select(F.col("id").alias("node"), "label")
-        done, width, turn = done + width, 4 * width, turn + 1
+            left = (left.drop("label").join(labels, "node", "left")
+                    .withColumn("label", F.coalesce("label", "node")))
+        apart = F.min("label").over(one) != F.max("label").over(one)
+        left = stored(left.where(F.col("members") > done + width + 1).withColumn("apart", apart)
+                      .where("apart").drop("apart"), f"members-{turn}")
+        done, width, turn = done + width, 8 * width, turn + 1
 
     if labels is None:
         joined = sets.withColumn("component_id", F.col("first"))

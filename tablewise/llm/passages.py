@@ -28,7 +28,8 @@ from tablewise.llm.text import covered, read, utf8, window_hashes, word_hashes
 
 #: Odd multipliers that pick a window's cell in each row of the sketch.
 _ROWS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
-_SLICE_BITS = 9
+#: The sketch is merged in slices of at most 65,536 cells, whose places fit into 16 bits.
+_SLICE_BITS = 12
 
 
 class RepeatSketch:
@@ -88,7 +89,7 @@ def _slices(sketch: RepeatSketch, values: np.ndarray) -> Iterator[pa.RecordBatch
         names, once, more = [], [], []
         for i, (a, b) in enumerate(zip(edges, [*edges[1:], len(cells)])):
             if a < b:
-                local = (cells[a:b] & np.uint64((1 << inside) - 1)).astype(np.uint32)
+                local = (cells[a:b] & np.uint64((1 << inside) - 1)).astype(np.uint16)
                 names.append(row << _SLICE_BITS | i)
                 once.append(local.tobytes())
                 more.append(local[counts[a:b] > 1].tobytes())
@@ -103,9 +104,9 @@ def _merge(size: int):
         for batch in batches:
             for name, cells, repeated in zip(*(column.to_pylist() for column in batch.columns)):
                 count = seen.setdefault(name, np.zeros(size, np.uint8))
-                cells = np.frombuffer(cells, np.uint32)
+                cells = np.frombuffer(cells, np.uint16)
                 count[cells] = np.minimum(count[cells] + 1, 2)
-                count[np.frombuffer(repeated, np.uint32)] = 2
+                count[np.frombuffer(repeated, np.uint16)] = 2
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(seen), pa.int32()),
              pa.array([np.packbits(count > 1).tobytes() for count in seen.values()], pa.binary())],
@@ -115,8 +116,8 @@ def _merge(size: int):
 
 def repeat_sketch(texts: DataFrame, values: Callable[[bytes], np.ndarray], bits: int = 28,
                   flush: int = 2_000_000) -> RepeatSketch:
-    """Count the distinct 64-bit ``values`` of every text in a table of ``text binary``; the
-    merged sketch has a fixed size of two rows of ``2 ** bits`` bits."""
+    """Count the distinct 64-bit ``values`` of every text in a table with one binary column; the
+    merged sketch has a fixed size of two rows of ``2 ** bits`` bits, with ``bits`` from 15 to 28."""
     sketch = RepeatSketch(bits)
     parts = texts.mapInArrow(_count(sketch, values, flush),
                              "slice int, cells binary, repeated binary")

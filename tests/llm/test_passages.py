@@ -52,7 +52,7 @@ def test_matches_brute_force(spark):
 def test_a_full_sketch_only_costs_time(spark):
     rows = _rows()
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    found = passages.remove_repeats(docs, window=6, anchor=4, bits=12)
+    found = passages.remove_repeats(docs, window=6, anchor=4, bits=15)
     got = [(r.doc_id, r.n_words, r.n_removed, " ".join((r.kept or "").split())) for r in found.collect()]
     assert sorted(got, key=str) == _brute(rows, 6)
 
