@@ -28,7 +28,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_labels(attendees: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_labels(attendees: DataFrame) -> DataFrame:
     """``id, label``: the least id reachable from each id through shared tables.
 
     Each round every table takes the least label of its ids and every id the least label of
@@ -40,7 +40,7 @@ def connected_labels(attendees: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """
     edges = _cut(_edges(attendees))
     labels = _cut(attendees.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
+    while True:
         table_min = (edges.join(labels, "id").groupBy("table_i")
                      .agg(F.min("label").alias("tlabel")))
         offered = (edges.join(table_min, "table_i").groupBy("id")
@@ -55,7 +55,6 @@ def connected_labels(attendees: DataFrame, max_rounds: int = 1000) -> DataFrame:
         labels = updated.select("id", "label")
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def exposure_components(attendees: DataFrame) -> DataFrame:
@@ -70,7 +69,7 @@ def exposure_components(attendees: DataFrame) -> DataFrame:
             .select("id", F.col("label").alias("component_id"), "people", "infected"))
 
 
-def exposure_hops(attendees: DataFrame, max_rounds: int = 100000) -> DataFrame:
+def exposure_hops(attendees: DataFrame) -> DataFrame:
     """Per id reachable from a sick id: the least number of table-sharing steps from any sick
     id (0 for the sick). A level-by-level breadth-first search from all sick ids at once.
 
@@ -86,8 +85,6 @@ def exposure_hops(attendees: DataFrame, max_rounds: int = 100000) -> DataFrame:
     hop = 0
     while frontier.limit(1).count() > 0:
         hop += 1
-        if hop > max_rounds:
-            raise RuntimeError(f"search did not finish in {max_rounds} rounds")
         tables = frontier.join(edges, "id").select("table_i").distinct()
         if previous_tables is not None:
             tables = tables.join(previous_tables, "table_i", "left_anti")

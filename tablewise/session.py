@@ -31,11 +31,11 @@ def cluster_conf(input_bytes: int, total_cores: int,
 
     Scans are cut into splits of ``target_partition_bytes``. Shuffles carry far less than the
     input once columns are pruned and aggregates pre-combined, so the initial shuffle partition
-    count is one per ``input_per_shuffle_partition`` of input, at least two waves of tasks and
-    at most 100,000; adaptive execution coalesces small partitions and splits skewed ones.
+    count is one per ``input_per_shuffle_partition`` of input, and at least two waves of
+    tasks; adaptive execution coalesces small partitions and splits skewed ones.
     """
     wanted = input_bytes // input_per_shuffle_partition
-    partitions = int(min(100_000, max(2 * total_cores, wanted)))
+    partitions = int(max(2 * total_cores, wanted))
     return {
         **RECOMMENDED_CONF,
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),

@@ -93,9 +93,12 @@ def test_component_summary(spark):
     assert got == expected
 
 
-def test_long_chain_converges_in_few_rounds(spark):
-    from tablewise.operators.graph import connected_labels
+def test_long_chain_converges_in_few_rounds(spark, monkeypatch):
+    from tablewise.operators import graph
+    cuts, cut = [], graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: cuts.append(1) or cut(df))
     # A made-up chain: person i sits at tables i and i + 1, so the path is 300 steps long.
     data = [(i, "x", i + k, "not-sick") for i in range(300) for k in (0, 1)]
-    labels = connected_labels(spark.createDataFrame(data, ATTENDEES), max_rounds=12)
+    labels = graph.connected_labels(spark.createDataFrame(data, ATTENDEES))
+    assert len(cuts) <= 2 + 12  # two before the first round, one in each
     assert {r.label for r in labels.collect()} == {0}
