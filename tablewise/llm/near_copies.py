@@ -69,17 +69,13 @@ class PartitionScheme:
             self.band(self.ends[-1] + 1)
         most = (self.ends[band] + self.ends[band + 1]) * (100 - self.percent) // (100 + self.percent)
         least = self.ends[band - 1] + 1 if band else 1
-        best, chosen = math.inf, 0
-        for spare in range(1 + most):  # the fewest spare partitions that are seldom exceeded
+        for spare in range(2 * least):  # the fewest spare partitions that nine in ten sets keep to
             n = most + 1 + spare
             empty = n * (1 - 1 / n) ** least
-            risk = math.exp((spare + 1) * math.log(empty + 1e-300) - math.lgamma(spare + 2))
-            if risk >= best:
-                break
-            best, chosen = risk, spare
-            if risk < 1e-5:
-                break
-        return most, chosen
+            variance = n * (n - 1) * (1 - 2 / n) ** least + empty - empty ** 2
+            if spare + 0.5 >= empty + 1.3 * math.sqrt(max(variance, 0)):
+                return most, spare
+        return most, 0
 
     def signatures(self, grams: np.ndarray) -> np.ndarray:
         """All signatures of a set; two sets that are similar but not equal share one."""

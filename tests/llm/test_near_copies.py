@@ -72,5 +72,14 @@ def test_similar_sets_always_share_a_signature():
                 assert len(np.intersect1d(scheme.signatures(a), scheme.signatures(b)))
 
 
+def test_sets_have_fewer_signatures_than_ngrams():
+    draw = np.random.default_rng(4)
+    for percent in (80, 85):
+        scheme = nc.PartitionScheme(percent)
+        for size in (50, 300, 2000, 9000):
+            sets = [np.unique(draw.integers(0, 2 ** 63, size).astype(np.uint64)) for _ in range(20)]
+            assert np.mean([len(scheme.signatures(grams)) for grams in sets]) < size
+
+
 def test_empty_table(spark):
     assert nc.linked_groups(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
