@@ -140,7 +140,7 @@ def exposure_by_table(attendees: DataFrame) -> DataFrame:
 
 def report_conflicts(reports: DataFrame) -> DataFrame:
     """Ids with at least one ``sick`` and one ``not-sick`` report, with both counts."""
-    status = normalize_status("test")
+    status = F.lower(F.trim("test"))
     return (reports.groupBy("id")
             .agg(F.count(F.when(status == SICK, F.lit(1))).alias("sick_reports"),
                  F.count(F.when(status == NOT_SICK, F.lit(1))).alias("not_sick_reports"))

@@ -63,7 +63,7 @@ def token_audit(lines: DataFrame) -> DataFrame:
     from the token arrays in the same pass as the line counts; only the distinct count needs
     the grouped word count."""
     v = F.col("value")
-    toks = tokens(v)
+    toks = F.coalesce(tokens(v), F.array().cast("array<string>"))
     stats = lines.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(v.isNull(), F.lit(1))).alias("null_lines"),

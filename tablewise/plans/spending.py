@@ -20,11 +20,9 @@ def _c(spark, root):
 
 
 def small_purchases(spark: SparkSession, root: str) -> DataFrame:
-    """Purchases of at most 100, after checking that the table has the purchase columns with
-    convertible types (the check raises before any data is read)."""
-    purchases = _p(spark, root)
-    bind_schema(purchases, PURCHASE_CORE)
-    return ops.small_purchases(purchases)
+    """Purchases of at most 100. Reading the table fails, before any row is read, when a purchase
+    column is missing or has a type that does not convert."""
+    return ops.small_purchases(_p(spark, root))
 
 
 def basket_stats(spark: SparkSession, root: str) -> DataFrame:

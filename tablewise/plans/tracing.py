@@ -262,12 +262,12 @@ SELECT c.table_i, c.people, c.sick,
 FROM c LEFT JOIN w ON c.table_i = w.table_i
 """
 
-REPORT_CONFLICTS_SQL = f"""
-SELECT id, count(*) FILTER (WHERE {_NORM} = 'sick') AS sick_reports,
-       count(*) FILTER (WHERE {_NORM} = 'not-sick') AS not_sick_reports
+REPORT_CONFLICTS_SQL = """
+SELECT id, count(*) FILTER (WHERE lower(trim(test)) = 'sick') AS sick_reports,
+       count(*) FILTER (WHERE lower(trim(test)) = 'not-sick') AS not_sick_reports
 FROM reports GROUP BY id
-HAVING count(*) FILTER (WHERE {_NORM} = 'sick') > 0
-   AND count(*) FILTER (WHERE {_NORM} = 'not-sick') > 0
+HAVING count(*) FILTER (WHERE lower(trim(test)) = 'sick') > 0
+   AND count(*) FILTER (WHERE lower(trim(test)) = 'not-sick') > 0
 """
 
 ORPHAN_REPORTS_SQL = """

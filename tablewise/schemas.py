@@ -96,6 +96,7 @@ _LOSSLESS: dict[type, tuple] = {
     T.IntegerType: (T.ByteType, T.ShortType, T.IntegerType),
     T.DoubleType: (T.ByteType, T.ShortType, T.IntegerType, T.FloatType, T.DoubleType),
     T.StringType: (T.StringType, T.VarcharType, T.CharType),
+    T.TimestampType: (T.TimestampType, T.TimestampNTZType),
 }
 
 
@@ -113,17 +114,16 @@ def _converts_without_loss(source: T.DataType, target: T.DataType) -> bool:
     return isinstance(source, _LOSSLESS.get(type(target), ()))
 
 
-def bind_schema(df: DataFrame, schema: T.StructType = PURCHASE_CORE) -> DataFrame:
-    """Return ``df`` reduced to the columns of ``schema``, cast to their declared types.
-
-    Columns are matched by name; extra columns are dropped. Raises ``ValueError`` naming every
-    column that is missing or whose type cannot be converted without loss, before any data is
-    read.
-    """
-    present = {f.name: f.dataType for f in df.schema.fields}
+def check_schema(found: T.StructType, schema: T.StructType,
+                 optional: tuple[str, ...] = ()) -> None:
+    """Raise ``ValueError`` naming every column of ``schema`` that ``found`` lacks, unless it is
+    ``optional``, or has with a type that cannot be converted without loss."""
+    present = {f.name: f.dataType for f in found.fields}
     problems = []
     for field in schema.fields:
         if field.name not in present:
+            if field.name in optional:
+                continue
             problems.append(f"missing column {field.name} ({field.dataType.simpleString()})")
         elif not _converts_without_loss(present[field.name], field.dataType):
             problems.append(
@@ -131,5 +131,14 @@ def bind_schema(df: DataFrame, schema: T.StructType = PURCHASE_CORE) -> DataFram
                 f"which does not convert without loss to {field.dataType.simpleString()}")
     if problems:
         raise ValueError("schema check failed: " + "; ".join(problems))
+
+
+def bind_schema(df: DataFrame, schema: T.StructType = PURCHASE_CORE) -> DataFrame:
+    """Return ``df`` reduced to the columns of ``schema``, cast to their declared types.
+
+    Columns are matched by name; extra columns are dropped. A missing or mistyped column is an
+    error (:func:`check_schema`), before any data is read.
+    """
+    check_schema(df.schema, schema)
     cols: list[Column] = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     return df.select(*cols)

@@ -1,9 +1,8 @@
 """Uploaded attendee CSV files held as a table of raw lines (``line_id, path, line_no, line``).
 
-Parsing runs inside Spark on each line independently: the JVM CSV parser splits fields at
-commas outside double quotes, unwraps quoted fields and turns a doubled quote into one quote;
-the number of fields is counted from the commas left after removing balanced quoted sections,
-so a missing field and an empty field are told apart. Lines with an unbalanced quote, a field
+Parsing runs inside Spark on each line independently. Fields are split at commas outside double
+quotes, wherever in a field the quotes are, and trimmed of spaces; a field wrapped in quotes loses
+them, and a doubled quote inside becomes one. Lines with an unbalanced quote, a field
 count other than four, or an id or table that is not a base-10 integer are quarantined with
 their path, line number and text. Line 1 of every file is its header.
 """
@@ -13,23 +12,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FIELDS = "f0 string, f1 string, f2 string, f3 string, f4 string"
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "true",
-                "ignoreTrailingWhiteSpace": "true", "mode": "PERMISSIVE"}
-_INTEGER = r"^[+-]?[0-9]+$"
+#: A comma and the field after it, with any quoted parts.
+_FIELD = r',([^",]*+(?:"[^"]*+"[^",]*+)*+)'
+#: A field wrapped in quotes, those inside it doubled.
+_WRAPPED = r'\A"[^"]*+(?:""[^"]*+)*+"\z'
+_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
-def _field_count(line: Column) -> Column:
-    unquoted = F.regexp_replace(line, r'"[^"]*"', "")
-    return F.size(F.split(unquoted, ",", -1))
+def _fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
 
 
 def _balanced_quotes(line: Column) -> Column:
     return (F.length(line) - F.length(F.regexp_replace(line, '"', ""))) % 2 == 0
 
 
-def _clean(col: Column) -> Column:
-    trimmed = F.trim(col)
+def _clean(field: Column) -> Column:
+    outer = F.trim(field)
+    inner = F.replace(F.substring(outer, F.lit(2), F.length(outer) - 2), F.lit('""'), F.lit('"'))
+    trimmed = F.trim(F.when(outer.rlike(_WRAPPED), inner).otherwise(outer))
     return F.when(trimmed == "", F.lit(None)).otherwise(trimmed)
 
 
@@ -42,14 +43,13 @@ def classify_event_lines(event_files: DataFrame) -> DataFrame:
     line = F.col("line")
     parsed = event_files.where(F.col("line_no") != 1).select(
         "path", "line_no", "line",
-        F.from_csv(line, _FIELDS, _CSV_OPTIONS).alias("_r"),
-        _field_count(line).alias("_n"), _balanced_quotes(line).alias("_balanced"))
-    id_text, table_text = _clean(F.col("_r.f0")), _clean(F.col("_r.f2"))
+        _fields(line).alias("_f"), _balanced_quotes(line).alias("_balanced"))
+    id_text, table_text = (_clean(F.get("_f", F.lit(i))) for i in (0, 2))
     typed = parsed.select(
         "path", "line_no", "line",
-        _integer(id_text).alias("id"), _clean(F.col("_r.f1")).alias("name"),
-        _integer(table_text).alias("table_i"), _clean(F.col("_r.f3")).alias("test"),
-        (F.col("_balanced") & (F.col("_n") == 4) & (F.trim(line) != "")
+        _integer(id_text).alias("id"), _clean(F.get("_f", F.lit(1))).alias("name"),
+        _integer(table_text).alias("table_i"), _clean(F.get("_f", F.lit(3))).alias("test"),
+        (F.col("_balanced") & (F.size("_f") == 4) & (F.trim(line) != "")
          & id_text.isNotNull()).alias("_shape_ok"),
         id_text.alias("_id_text"), table_text.alias("_table_text"))
     good = (F.col("_shape_ok") & F.col("id").isNotNull()
@@ -74,7 +74,7 @@ def split_event_lines_plain(event_files: DataFrame) -> DataFrame:
     """Each line split at every comma, quotes meaning nothing and fields untrimmed, trailing
     empty fields dropped; an empty line gives one empty field and a line of only commas none."""
     line = F.col("line")
-    body = F.regexp_replace(line, ",+$", "")
+    body = F.regexp_replace(line, r",+\z", "")
     fields = (F.when(line == "", F.array(F.lit("")))
               .when(body == "", F.array().cast("array<string>"))
               .otherwise(F.split(body, ",", -1)))

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from pyspark.sql import functions as F
 
-from tablewise.schemas import OPTIONAL_COLUMNS, TABLES
+from tablewise.schemas import OPTIONAL_COLUMNS, TABLES, check_schema
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
@@ -22,12 +22,30 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     schema = schema or TABLES[name]
     path = path or f"{root.rstrip('/')}/{name}.{fmt}"
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        return read_parquet_checked(spark, path, schema, OPTIONAL_COLUMNS.get(name, ()))
     if fmt == "csv":
         return read_csv_by_header(spark, path, schema, OPTIONAL_COLUMNS.get(name, ()))
     raise ValueError(f"unsupported table format {fmt!r}")
 
 
+def read_parquet_checked(spark: SparkSession, path: str, schema: T.StructType,
+                         optional: tuple[str, ...] = ()) -> DataFrame:
+    """Parquet files with the columns of ``schema``. The schema the files carry is checked before
+    any row is read: a missing column, or one whose type does not convert without loss, is an
+    error that names it. Columns named in ``optional`` may be missing and are then null."""
+    own = spark.read.parquet(path).schema
+    check_schema(own, schema, optional)
+    types = {f.name: f.dataType for f in own.fields}
+    # Timestamps stored without a zone are UTC instants, which only a declared type makes of them.
+    stored = T.StructType([
+        f if isinstance(f.dataType, T.TimestampType)
+        else T.StructField(f.name, types.get(f.name, f.dataType)) for f in schema.fields])
+    table = spark.read.schema(stored).parquet(path)
+    if stored == schema:
+        return table
+    return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
                        optional: tuple[str, ...] = ()) -> DataFrame:
     """Quote-aware CSV whose columns are found by the names in its header row and cast to the

@@ -1,9 +1,7 @@
 """Purchase reports over the purchase load stream.
 
 ``purchases`` is a streaming DataFrame of purchase rows arriving in load order. Rows sharing a
-``TransID`` are copies (same values, same ``LoadTime``), so de-duplication keyed by
-``TransID`` and ``LoadTime`` under a watermark on ``LoadTime`` catches every copy while keeping
-the de-duplication state bounded.
+``TransID`` are copies (same values, same ``LoadTime``).
 """
 
 from __future__ import annotations
@@ -13,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewise.functions.money import cents, cents_to_amount
+from tablewise.operators.purchases import utc_date
 from tablewise.sources.tables import CSV_TIMESTAMP_FORMAT
 from tablewise.streaming.snapshots import BatchLog, VersionedTable
 from tablewise.streaming.runner import start
@@ -34,31 +33,37 @@ def small_purchases_stream(purchases: DataFrame, output: str, checkpoint: str,
                  spark=purchases.sparkSession, state_partitions=state_partitions)
 
 
-def _dedup(purchases: DataFrame, copy_window: str) -> DataFrame:
-    return (purchases.withWatermark("LoadTime", copy_window)
-            .dropDuplicates(["TransID", "LoadTime"]))
-
-
 def customer_spend_stream(purchases: DataFrame, output: str, checkpoint: str,
-                          copy_window: str = "1 hour",
                           trigger: dict | None = None,
                           state_partitions: int | None = None) -> StreamingQuery:
     """Running distinct purchases and exact spend per customer, merged per micro-batch into a
     totals table keyed by ``CustID`` (``<output>``): the batch is aggregated per customer and
-    added to the previous totals of only the customers it touches."""
+    added to the previous totals of only the customers it touches.
+
+    The transactions counted so far are kept with their day of loading in ``<output>/counted``. A
+    copy has the load time of its original, so a batch is compared with the days it holds, which
+    file statistics find, and a file that arrives late, however late, is counted once."""
     totals = VersionedTable(output, ["CustID"])
-    unique = _dedup(purchases, copy_window).where(F.col("CustID").isNotNull())
+    counted = BatchLog(f"{output.rstrip('/')}/counted")
+    known = purchases.where(F.col("CustID").isNotNull())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        per_customer = batch.groupBy("CustID").agg(
-            F.count(F.lit(1)).alias("purchases"),
-            F.sum(cents("TransTotal")).alias("cents")).persist()
-        if not per_customer.isEmpty():
+        fresh = (batch.select("TransID", "CustID", "TransTotal", utc_date("LoadTime").alias("load_day"))
+                 .dropDuplicates(["TransID"]))
+        seen = counted.read(batch.sparkSession, before=batch_id)
+        if seen is not None:
+            days = [row.load_day for row in fresh.select("load_day").distinct().collect()]
+            fresh = fresh.join(seen.where(F.col("load_day").isin(days)), "TransID", "left_anti")
+        fresh = fresh.persist()
+        if not fresh.isEmpty():
+            per_customer = fresh.groupBy("CustID").agg(F.count(F.lit(1)).alias("purchases"),
+                                                       F.sum(cents("TransTotal")).alias("cents"))
             totals.combine(per_customer, batch_id,
                            [F.sum("purchases").alias("purchases"), F.sum("cents").alias("cents")])
-        per_customer.unpersist()
+            counted.append(fresh.select("TransID", "load_day"), batch_id)
+        fresh.unpersist()
 
-    return start(unique.writeStream.foreachBatch(merge), checkpoint, trigger,
+    return start(known.writeStream.foreachBatch(merge), checkpoint, trigger,
                  spark=purchases.sparkSession, state_partitions=state_partitions)
 
 
@@ -69,23 +74,24 @@ def read_customer_spend(spark, output: str) -> DataFrame:
 
 
 def purchases_hourly_stream(purchases: DataFrame, output: str, checkpoint: str,
-                            lateness: str = "2 hours", lateness_minutes: int = 120,
+                            lateness_minutes: int = 120,
                             trigger: dict | None = None,
                             state_partitions: int | None = None) -> StreamingQuery:
     """Hourly distinct purchases and exact revenue by purchase time. Rows loaded more than
-    ``lateness`` after the purchase are left out; the watermark on ``TransTime`` lets Spark
-    drop an hour's state once no on-time row can reach it.
+    ``lateness_minutes`` after the purchase are left out; the watermark on ``TransTime`` lets Spark
+    drop an hour's state once no on-time row can reach it. Spark drops rows at the watermark
+    itself, so it trails by a minute more.
 
     Each micro-batch replaces the changed hours in the result table (``<output>/result``), so
     it always holds every hour seen so far. An hour is final once its end lies at or before
-    the newest on-time purchase time minus ``lateness``: rows arrive in load order, so every
+    the newest on-time purchase time minus the lateness: rows arrive in load order, so every
     later on-time row has a purchase time after that bound. Hours that became final in a batch
     are appended once to ``<output>/final``.
     """
     on_time = purchases.where(
         F.unix_micros("LoadTime") - F.unix_micros("TransTime")
         <= F.lit(int(lateness_minutes) * 60_000_000))
-    unique = (on_time.withWatermark("TransTime", lateness)
+    unique = (on_time.withWatermark("TransTime", f"{int(lateness_minutes) + 1} minutes")
               .dropDuplicates(["TransID", "TransTime"]))
     hourly = (unique.groupBy(F.window("TransTime", "1 hour"))
               .agg(F.count(F.lit(1)).alias("purchases"),

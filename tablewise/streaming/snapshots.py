@@ -85,10 +85,12 @@ class BatchLog:
     def append(self, df: DataFrame, batch_id: int) -> None:
         df.write.parquet(f"{self.path}/v={batch_id:012d}-{time.time_ns():020d}")
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The rows of all batches (below batch ``before`` when given), or None."""
         newest: dict[int, str] = {}
         for batch, name in VersionedTable(self.path, []).versions(spark):
-            newest[batch] = name
+            if before is None or batch < before:
+                newest[batch] = name
         if not newest:
             return None
         return spark.read.parquet(*[f"{self.path}/{n}" for _, n in sorted(newest.items())])

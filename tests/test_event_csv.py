@@ -57,3 +57,19 @@ def test_plain_split(spark):
     assert got[5] == ([""], 1)
     assert got[11] == ([], 0)
     assert got[10] == (["12", "Hal", "10"], 3)
+
+
+def test_quotes_inside_a_field_and_tabs(spark):
+    # Made-up lines; only spaces are trimmed, and quotes protect commas wherever they are.
+    lines = ['2,Bo "B, Jr",10,sick', "3,Cy,10,\tsick", '4, "Di, E" ,10," sick "', '5,"",10,""']
+    files = spark.createDataFrame([(i, "up/c.csv", i + 2, line) for i, line in enumerate(lines)],
+                                  "line_id long, path string, line_no int, line string")
+    good, bad = parse_event_lines(files)
+    assert [r[:4] for r in rows(good)] == [(2, 'Bo "B, Jr"', 10, "sick"), (3, "Cy", 10, "\tsick"),
+                                           (4, "Di, E", 10, "sick"), (5, None, 10, None)]
+    assert bad.count() == 0
+
+
+def test_plain_split_keeps_a_carriage_return(spark):
+    files = spark.createDataFrame([(1, "a", 1, "a,b,,\r")], "line_id long, path string, line_no int, line string")
+    assert split_event_lines_plain(files).first().fields == ["a", "b", "", "\r"]

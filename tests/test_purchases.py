@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewise.operators import purchases as ops
 from tablewise.operators.quantiles import exact_lower_quantile
+from tablewise.plans import spending
 from tablewise.schemas import CUSTOMERS, PURCHASE_CORE, PURCHASES, bind_schema
 
 from .conftest import rows
@@ -208,3 +209,15 @@ def test_exact_quantile_property(spark, q):
     for k, vs in groups.items():
         vs.sort()
         assert got[k] == (len(vs), vs[max(1, math.ceil(q * len(vs))) - 1])
+
+
+def test_tables_with_a_missing_or_mistyped_column_fail(spark, workdir):
+    good = spark.createDataFrame(PURCHASE_ROWS, PURCHASE_CORE)
+    good.drop("TransTotal").write.parquet(f"{workdir}/missing/purchases.parquet")
+    good.withColumn("TransTotal", F.lit("ten")).write.parquet(f"{workdir}/mistyped/purchases.parquet")
+    good.write.parquet(f"{workdir}/older/purchases.parquet")
+    for report in (spending.bind_purchase_schema, spending.small_purchases):
+        for case in ("missing", "mistyped"):
+            with pytest.raises(ValueError, match="TransTotal"):
+                report(spark, f"{workdir}/{case}")
+        assert report(spark, f"{workdir}/older").count() > 0

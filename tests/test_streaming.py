@@ -108,6 +108,24 @@ def test_purchase_streams(spark, workdir):
     assert final == hourly[:2]
 
 
+def test_late_file_is_counted_once(spark, workdir):
+    # Made-up purchases; the last file was loaded 90 minutes before the one ahead of it.
+    late = [_purchase(8, 1, 5.0, _ts(1, 1), _ts(1, 1, 20)), _purchase(2, 2, 150.0, _ts(1, 0, 20), _ts(1, 0, 30))]
+    batches = [PURCHASE_BATCHES[0], [_purchase(9, 1, 7.5, _ts(1, 2), _ts(1, 2, 50))], late, late]
+    _replay(spark, batches, PURCHASES, workdir,
+            lambda s, o, c: purchases.customer_spend_stream(s, o, c))
+    assert rows(purchases.read_customer_spend(spark, f"{workdir}/out")) == [(1, 3, 62.5), (2, 1, 150.0)]
+
+
+def test_purchase_exactly_two_hours_late_is_on_time(spark, workdir):
+    batches = [[_purchase(1, 1, 10.0, _ts(1, 4), _ts(1, 4))], [_purchase(2, 1, 10.0, _ts(1, 4), _ts(1, 4))],
+               [_purchase(3, 1, 20.0, _ts(1, 2), _ts(1, 4))], [_purchase(4, 1, 40.0, _ts(1, 1, 59), _ts(1, 4))]]
+    _replay(spark, batches, PURCHASES, workdir,
+            lambda s, o, c: purchases.purchases_hourly_stream(s, o, c))
+    assert rows(purchases.read_hourly(spark, f"{workdir}/out")) == [
+        (_ts(1, 2), _ts(1, 3), 1, 20.0), (_ts(1, 4), _ts(1, 5), 2, 20.0)]
+
+
 def test_word_count_stream(spark, workdir):
     batches = [[(1, "f", 1, "a b"), (2, "f", 2, "")], [(3, "f", 3, "  b")],
                [(4, "g", 1, None), (5, "g", 2, "a a ")], [(6, "g", 3, "Z")]]
