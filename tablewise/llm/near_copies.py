@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -135,6 +136,19 @@ def _similar(percent: int):
     return similar
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of a query when it ends. Otherwise those of all rounds
+    stay on disk until the driver next collects garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def linked_groups(docs: DataFrame, n: int = 4, percent: int = 85, bits: int = 27,
                   key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` in 100.
@@ -142,6 +156,11 @@ def linked_groups(docs: DataFrame, n: int = 4, percent: int = 85, bits: int = 27
     Returns one row per document: ``key, n_shingles`` (the size of its set)``, component_id`` (the
     smallest key reachable by links).
     """
+    with _shuffles_removed(docs.sparkSession):
+        return _linked_groups(docs, n, percent, bits, key, text)
+
+
+def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, text: str) -> DataFrame:
     spark = docs.sparkSession
     path = scratch_path(spark, "near-copies")
     scheme = PartitionScheme(percent)
