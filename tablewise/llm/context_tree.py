@@ -1,17 +1,15 @@
 """Language-model scores by context-tree weighting.
 
-Every token, a word with the space that ends it or the end of a text, is predicted byte by byte
-from up to five bytes before it within the token, and every byte bit by bit. For each bit,
+A text is its words in lower case with a space after each, and an end. Every byte of it is predicted
+from up to five bytes before it, across the borders of words, and bit by bit. For each bit,
 contexts of all depths form a tree: every node estimates the bit by Krichevsky and Trofimov's rule
 from the training texts, and a node's own estimate is mixed with its children's by how well each
 has predicted those texts. A context never seen in training is predicted by the longest part of
-it that was.
+it that was. A unigram model of the words and ends is scored alongside as a baseline.
 
-Before a token's own bytes stands its topic: which of a dozen very frequent words came last in the
-text, which mostly tells the language. A token's probability depends on the token and its topic
-alone, so the corpus is reduced to its distinct words by topic with their counts; the model is
-learnt from and applied to those, and texts are scored by looking words up. Frequent words travel with the tasks; all others are joined by a shuffle. A unigram
-model of the same tokens is scored alongside as a baseline.
+Texts are dealt into blocks. A block is reduced to its distinct words and bytes in context with
+their counts; these are summed over the corpus, weighed, and joined to the blocks that have them,
+where the texts are scored. So neither the model nor the texts need to fit in one task.
 
 Null and empty texts consist of their end. Rows without an id are trained on. Without training
 texts every bit has probability one half.
@@ -19,51 +17,60 @@ texts every bit has probability one half.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import compress, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.text import LOWER, mix, read, training_rows, utf8, word_hashes
+from tablewise.llm.text import LOWER, read, training_rows, utf8, word_hashes
 from tablewise.session import scratch_path
 
 #: Stands for the end of a text among the words.
 END = b"\n"
 DEPTH = 5
+#: Bytes of text whose contexts are held at a time.
+SLICE = 2_000_000
 
 
-def topics(words: list[bytes], signals: dict[bytes, int]) -> np.ndarray:
-    """The number of the last signal word before each word, 0 if there is none."""
-    codes = np.fromiter(map(signals.get, words, repeat(0)), np.int64, len(words))
-    last = np.maximum.accumulate(np.where(codes > 0, np.arange(len(words)), 0))
-    return np.concatenate((codes[:0] if not len(words) else [0], codes[last][:-1])).astype(np.int64)
-
-
-def named(words: list[bytes], topic: np.ndarray) -> np.ndarray:
-    """A hash of each word and its topic."""
-    return mix(word_hashes(words) + topic.astype(np.uint64)).view(np.int64)
-
-
-def byte_events(words: list[bytes], topic: Iterable[int] = repeat(0)) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of each word with the five before it, the latest one first, packed into an
-    integer whose lowest byte is the predicted one; and the number of events per word. Before a
-    word stand a space and its topic."""
-    spelled = [word if word == END else word + b" " for word in words]
-    sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
-    raw = np.frombuffer(b"".join(
-        [bytes(DEPTH - 2) + bytes((t,)) + b" " + word for word, t in zip(spelled, topic)]), np.uint8).astype(np.int64)
-    gaps = DEPTH * np.arange(1, len(words) + 1)
-    at = np.arange(sizes.sum()) + np.repeat(gaps, sizes)
+def byte_events(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of each text with the five before it, the latest one first, packed into an
+    integer whose lowest byte is the predicted one; and the number of events per text. Before a
+    text stand zeros."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    raw = np.frombuffer(b"".join([bytes(DEPTH) + text for text in texts]), np.uint8).astype(np.int64)
+    at = np.arange(sizes.sum()) + np.repeat(DEPTH * np.arange(1, len(texts) + 1), sizes)
     events = raw[at]
     for back in range(1, DEPTH + 1):
         events |= raw[at - back] << (8 * (DEPTH + 1 - back))
     return events, sizes
 
 
+def _names(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The events of texts and their number per text, then the words, as negative hashes, and theirs."""
+    words = [text.translate(LOWER).split() + [END] for text in texts]
+    events, sizes = byte_events([b" ".join(found) for found in words])
+    hashes = word_hashes(list(chain.from_iterable(words))) >> np.uint64(2)
+    return events, sizes, ~hashes.view(np.int64), np.fromiter(map(len, words), np.int64, len(words))
+
+
+def _slices(texts: pa.Array) -> Iterator[slice]:
+    """Runs of texts of about ``SLICE`` bytes."""
+    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // SLICE
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return map(slice, edges[:-1], edges[1:])
+
+
+def _runs(blocks: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Each run of equal values with its first place and the one after its last."""
+    edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
+    return ((int(blocks[a]), a, b) for a, b in zip(edges[:-1], edges[1:]) if b > a)
+
+
 def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series, eight steps up, where it is exact to double precision."""
     product = np.ones_like(x)
@@ -81,230 +88,199 @@ def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[new], np.cumsum(new) - 1
 
 
-def weigh_contexts(events: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The natural logarithm of each event's probability after training on ``counts`` of them."""
+def _climb(keys: np.ndarray, seen: np.ndarray, ones: np.ndarray, inner: np.ndarray | None,
+           depths: int) -> tuple[list[tuple[np.ndarray, ...]], tuple[np.ndarray, ...]]:
+    """Weigh nodes, in the order of their keys, and their ancestors, ``depths`` levels in all; and
+    the keys and sums of the level above these."""
+    levels = []
+    for _ in range(depths):
+        own = (_log_gamma(ones + 0.5) + _log_gamma(seen - ones + 0.5) - _log_gamma(seen + 1.0)
+               - np.log(np.pi))
+        mixed = own if inner is None else np.logaddexp(own, inner) + np.log(0.5)
+        share = np.ones_like(own) if inner is None else np.exp(own + np.log(0.5) - mixed)
+        keys, parent = _groups(keys >> 8)
+        levels.append((seen, (ones + 0.5) / (seen + 1.0), share, parent))
+        seen, ones, inner = (np.bincount(parent, v) for v in (seen, ones, mixed))
+    return levels, (keys, seen, ones, inner)
+
+
+#: What stands above a root: nothing mixed yet, all weight left, and an even chance.
+TOP = np.zeros(1), np.ones(1), np.full(1, 0.5)
+
+
+def _descend(levels: list[tuple[np.ndarray, ...]], mixture: np.ndarray, left: np.ndarray,
+             final: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Carry the mixture, the weight left for deeper contexts and the prediction down the levels."""
+    for seen, estimate, share, parent in reversed(levels):
+        before, rest = mixture[parent], left[parent]
+        final = np.where(seen > 0, before + rest * estimate, final[parent])
+        mixture, left = before + rest * share * estimate, rest * (1 - share)
+    return mixture, left, final
+
+
+def _leaves(events: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each of a byte's bits the deepest nodes: keys, times seen, ones; then the order of events
+    by node, the node of each in that order, and each event's bit."""
     byte, context = events & 255, events >> 8
-    total = np.zeros(len(events))
     for place in range(8):
-        start = byte >> (8 - place) | 1 << place
         bit = byte >> (7 - place) & 1
-        order = np.argsort(start << 8 * DEPTH | context, kind="stable")
-        keys, node = _groups((start << 8 * DEPTH | context)[order])
-        leaf = node
-        seen = np.bincount(node, counts[order])
-        ones = np.bincount(node, (counts * bit)[order])
-        inner = None
-        levels = []
-        for _ in range(DEPTH + 1):
-            own = (_log_gamma(ones + 0.5) + _log_gamma(seen - ones + 0.5) - _log_gamma(seen + 1.0)
-                   - np.log(np.pi))
-            mixed = own if inner is None else np.logaddexp(own, inner) + np.log(0.5)
-            share = np.ones_like(own) if inner is None else np.exp(own + np.log(0.5) - mixed)
-            keys, parent = _groups(keys >> 8)
-            levels.append((seen, (ones + 0.5) / (seen + 1.0), share, parent))
-            if len(levels) <= DEPTH:
-                seen, ones, inner = (np.bincount(parent, v) for v in (seen, ones, mixed))
-        seen, estimate, share, _ = levels.pop()
-        mixture, left, final = share * estimate, 1 - share, estimate
-        while levels:
-            seen, estimate, share, parent = levels.pop()
-            before, rest = mixture[parent], left[parent]
-            final = np.where(seen > 0, before + rest * estimate, final[parent])
-            mixture, left = before + rest * share * estimate, rest * (1 - share)
-        one = np.empty(len(events))
-        one[order] = final[leaf]
-        total += np.log(np.where(bit == 1, one, 1 - one))
+        key = (byte >> (8 - place) | 1 << place) << 8 * DEPTH | context
+        order = np.argsort(key, kind="stable")
+        keys, node = _groups(key[order])
+        yield keys, np.bincount(node, counts[order]), np.bincount(node, (counts * bit)[order]), order, node, bit
+
+
+def _log_chances(final: np.ndarray, order: np.ndarray, node: np.ndarray, bit: np.ndarray) -> np.ndarray:
+    one = np.empty(len(order))
+    one[order] = final[node]
+    return np.log(np.where(bit == 1, one, 1 - one))
+
+
+def weigh_contexts(events: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each event's probability after training on ``counts`` of them."""
+    total = np.zeros(len(events))
+    for keys, seen, ones, *places in _leaves(events, counts):
+        levels, _ = _climb(keys, seen, ones, None, DEPTH + 1)
+        total += _log_chances(_descend(levels, *TOP)[2], *places)
     return total
 
 
-def _count_words(signals: dict[bytes, int]):
-    """How often each word occurs by topic in training texts; in other texts it counts zero times."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, Counter[bytes]] = {topic: Counter() for topic in range(len(signals) + 1)}
+_EVENTS = pa.schema([("name", pa.int64()), ("count", pa.int64())])
 
-        def rows() -> Iterator[pa.RecordBatch]:
-            for topic, found in counts.items():
-                if found:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(list(found), pa.binary()), pa.array([topic] * len(found), pa.int32()),
-                         pa.array(list(found.values()), pa.int64())], ["word", "topic", "count"])
-                    found.clear()
 
+def _table(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> pa.Table:
+    """All rows of a task; Spark may mark columns as never null."""
+    return pa.Table.from_batches([pa.RecordBatch.from_arrays(b.columns, schema=schema) for b in batches], schema)
+
+
+def _weigh_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weigh the whole tree in one task."""
+    events = _table(batches, _EVENTS)
+    names = events["name"].to_numpy()
+    scores = weigh_contexts(names, events["count"].to_numpy().astype(float))
+    yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(scores)], ["name", "score"])
+
+
+def weigh_events(events: DataFrame) -> DataFrame:
+    """``name, score`` of a table of distinct events ``name, count``: :func:`weigh_contexts`."""
+    return events.repartition(1).mapInArrow(_weigh_all, "name bigint, score double")
+
+
+def _deal(size: int):
+    """Number blocks of about ``size`` bytes of text."""
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, held = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            for training, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                words = text.translate(LOWER).split()
-                words.append(END)
-                before = topics(words, signals)
-                for topic in np.flatnonzero(np.bincount(before)).tolist():
-                    part = compress(words, (before == topic).tolist())
-                    counts[topic].update(part if training else dict.fromkeys(part, 0))
-            if sum(map(len, counts.values())) > 600_000:
-                yield from rows()
-        yield from rows()
-    return count
-
-
-def signal_words(texts: DataFrame, count: int) -> dict[bytes, int]:
-    """The most frequent words of a table of ``text binary``, numbered from 1."""
-    def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                found.update(text.translate(LOWER).split())
-        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()),
-                                          pa.array(list(found.values()), pa.int64())], ["word", "count"])
+            if batch.num_rows:
+                ends = held + np.cumsum(pc.binary_length(batch.column(2)).to_numpy(zero_copy_only=False).astype(np.int64))
+                held = ends[-1]
+                yield pa.RecordBatch.from_arrays([pa.array(first + ends // size), *batch.columns],
+                                                 ["block", "key", "training", "text"])
+    return deal
 
-    top = (texts.mapInArrow(words, "word binary, count bigint").groupBy("word")
-           .agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "word").limit(count).collect())
-    return {bytes(row.word): i for i, row in enumerate(top, 1)}
 
+def _count_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each block's words and events occur in training texts; in other texts they count
+    zero times."""
+    current, waiting, held = None, [], 0
 
-def _count_events(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, held = [], 0
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        names, counts = (np.concatenate(part) for part in zip(*waiting))
+        order = np.argsort(names, kind="stable")
+        found, place = _groups(names[order])
+        return found, np.bincount(place, counts[order]).astype(np.int64)
 
     def rows() -> pa.RecordBatch:
-        events, counts = (np.concatenate(part) for part in zip(*waiting))
-        order = np.argsort(events)
-        found, place = _groups(events[order])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(found), pa.array(np.bincount(place, counts[order]).astype(np.int64))], ["event", "count"])
+        names, counts = merged()
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(names), current)), pa.array(names),
+                                           pa.array(counts)], ["block", "name", "count"])
 
     for batch in batches:
-        if batch.num_rows:
-            events, sizes = byte_events(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-            waiting.append((events, np.repeat(batch.column(2).to_numpy(), sizes)))
-            held += len(events)
-        if held > 4_000_000:
-            yield rows()
-            waiting, held = [], 0
+        for block, start, end in _runs(batch.column(0).to_numpy()):
+            if waiting and block != current:
+                yield rows()
+                waiting, held = [], 0
+            current = block
+            run = batch.slice(start, end - start)
+            training = run.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
+            for part in _slices(run.column(3)):
+                events, sizes, words, lengths = _names(run.column(3)[part].to_pylist())
+                marked = np.concatenate((events << 1 | np.repeat(training[part], sizes),
+                                         words << 1 | np.repeat(training[part], lengths)))
+                marked, times = np.unique(marked, return_counts=True)
+                waiting.append((marked >> 1, times * (marked & 1)))
+                held += len(marked)
+                if held > 4_000_000:
+                    waiting = [merged()]
+                    held = len(waiting[0][0])
     if waiting:
         yield rows()
 
 
-def _weigh_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Weigh the whole tree, whose size is bounded, in one task."""
-    events = pa.Table.from_batches(list(batches), pa.schema([("event", pa.int64()), ("count", pa.int64())]))
-    names = events["event"].to_numpy()
-    scores = weigh_contexts(names, events["count"].to_numpy().astype(float))
-    yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(scores)], ["event", "score"])
-
-
-def _sorted_columns(table: DataFrame) -> tuple[np.ndarray, ...]:
-    """The columns of a table of bounded size, in the order of the first."""
-    columns = [column.to_numpy() for column in table.toArrow().columns]
-    order = np.argsort(columns[0])
-    return tuple(column[order] for column in columns)
+def _score_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Score texts by the words and events of their block, which come before them."""
+    current, waiting, table = None, [], None
+    for batch in batches:
+        for block, start, end in _runs(batch.column(0).to_numpy()):
+            if block != current:
+                current, waiting, table = block, [], None
+            run = batch.slice(start, end - start)
+            known = run.column(6).null_count
+            if known:
+                waiting.append([run.column(i)[:known].to_numpy(zero_copy_only=False) for i in (1, 2, 3)])
+            if known == len(run):
+                continue
+            if table is None:
+                columns = [np.concatenate(part) for part in zip(*waiting)]
+                order = np.argsort(columns[0])
+                table, waiting = [column[order] for column in columns], []
+            names, scores, seen = table
+            texts = run.slice(known)
+            for part in _slices(texts.column(6)):
+                events, sizes, words, lengths = _names(texts.column(6)[part].to_pylist())
+                score = np.add.reduceat(scores[np.searchsorted(names, events)], np.cumsum(sizes) - sizes)
+                at, first = np.searchsorted(names, words), np.cumsum(lengths) - lengths
+                yield pa.RecordBatch.from_arrays(
+                    [texts.column(4)[part], pc.invert(texts.column(5)[part]), pa.array(lengths),
+                     pa.array(np.add.reduceat(seen[at].astype(np.int64), first)),
+                     pa.array(np.add.reduceat(scores[at], first)), pa.array(score / np.log(10)),
+                     pc.binary_length(texts.column(6)[part]).cast(pa.int64())],
+                    ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "bytes"])
 
 
-def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0, frequent: int = 250_000,
-                most_events: int = 2_000_000, signals: int = 12, signal_rows: int = 5_000) -> DataFrame:
+def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0, block_bytes: int = 1 << 26) -> DataFrame:
     """Score every text of ``doc_id, text``.
 
     Returns ``doc_id, held_out, n_tokens, n_known`` (seen in training)``, train_tokens, base_score,
-    score`` (log10 probabilities) and ``bits_per_byte``. The context tree has a bounded size: if
-    the corpus has more than ``most_events`` distinct events, the longest contexts are cut by a
-    byte until it fits. ``frequent`` is how many of the most frequent words travel with the tasks.
-    The ``signals`` words that tell topics are picked from about ``signal_rows`` training texts.
+    score`` (log10 probabilities) and ``bits_per_byte``. ``block_bytes`` is how much text shares
+    one list of words and events.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "context-tree")
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("key"),
-                       training_rows("doc_id", folds, held_out).alias("training"), utf8("text").alias("text"))
 
     def stored(table: DataFrame, name: str) -> DataFrame:
         table.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    steps = 1 << 30
-    share = min(steps, steps * signal_rows // max(1, docs.count()))
-    known = signal_words(docs.where(F.col("training") & (F.pmod(F.xxhash64("key"), F.lit(steps)) < share))
-                         .select("text"), signals)
-    one = Window.partitionBy("word")
-    words = stored(docs.mapInArrow(_count_words(known), "word binary, topic int, count bigint")
-                   .repartition("word").groupBy("word", "topic").agg(F.sum("count").alias("count"))
-                   .withColumn("total", F.sum("count").over(one))
-                   .withColumn("leads", F.min("topic").over(one) == F.col("topic")), "words")
-    events = stored(words.select("word", "topic", "count").mapInArrow(
-        _count_events, "event bigint, count bigint")
-                    .groupBy("event").agg(F.sum("count").alias("count")), "events")
-    cut = 0  # bytes of context left out
-    while cut < DEPTH and events.count() > most_events:
-        cut += 1
-        events = stored(events.groupBy(_shorten("event", cut).alias("event"))
-                        .agg(F.sum("count").alias("count")), f"events-{cut}")
-    weighed = stored(events.repartition(1).mapInArrow(_weigh_all, "event bigint, score double"), "tree")
-    tree = spark.sparkContext.broadcast(_sorted_columns(weighed))
-    mask = _mask(cut)
-
-    def word_scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, scores = tree.value
-        for batch in batches:
-            if batch.num_rows:
-                words, topic = batch.column(0).to_pylist(), batch.column(1).to_numpy()
-                events, sizes = byte_events(words, topic.tolist())
-                found = scores[np.searchsorted(names, events & mask)]
-                sums = np.add.reduceat(found, np.cumsum(sizes) - sizes) / np.log(10)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(named(words, topic)), batch.column(2), batch.column(3), pa.array(sums)],
-                    ["hash", "count", "total", "score"])
-
-    totals = words.agg(F.sum("count"), F.count(F.when(F.col("leads") & (F.col("total") > 0), 1))).first()
+    texts = stored(docs.select(F.col("doc_id").cast("bigint").alias("key"),
+                               training_rows("doc_id", folds, held_out).alias("training"), utf8("text").alias("text"))
+                   .mapInArrow(_deal(block_bytes), "block bigint, key bigint, training boolean, text binary"), "texts")
+    parts = stored(texts.mapInArrow(_count_names, "block bigint, name bigint, count bigint"), "parts")
+    names = stored(parts.groupBy("name").agg(F.sum("count").alias("count")), "names")
+    words = names.where(F.col("name") < 0)
+    totals = words.agg(F.sum("count"), F.count(F.when(F.col("count") > 0, 1))).first()
     trained, distinct = totals[0] or 0, totals[1] or 0
     floor = 0.1 * (distinct + 1) + trained
-    scored = stored(words.select("word", "topic", "count", "total")
-                    .mapInArrow(word_scores, "hash bigint, count bigint, total bigint, score double")
-                    .withColumn("base", F.log10((F.col("total") + 0.1) / F.lit(floor))), "scores")
-    common = (scored.orderBy(F.desc("count"), "hash").limit(frequent)
-              .select("hash", (F.col("total") > 0).cast("double"), "base", "score"))
-    last = spark.createDataFrame([(np.iinfo(np.int64).max, 0.0, 0.0, 0.0)], common.schema)
-    lookup = spark.sparkContext.broadcast(_sorted_columns(common.union(last)))
-
-    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, seen, base, score = lookup.value
-        for batch in batches:
-            out = []
-            for key, training, text in zip(*(column.to_pylist() for column in batch.columns)):
-                words = text.translate(LOWER).split()
-                words.append(END)
-                tokens = named(words, topics(words, known))
-                at = np.searchsorted(names, tokens)
-                found = names[at] == tokens
-                at = at[found]
-                out.append((key, not training, len(tokens), len(text), seen[at].sum(), base[at].sum(),
-                            score[at].sum(), tokens[~found]))
-            if out:
-                kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64(),
-                         pa.float64(), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, kind) for column, kind in zip(zip(*out), kinds)],
-                    ["key", "held_out", "n_tokens", "bytes", "known", "base", "score", "rare"])
-
-    partial = stored(docs.mapInArrow(look_up, "key bigint, held_out boolean, n_tokens bigint, bytes bigint, "
-                                     "known double, base double, score double, rare array<bigint>")
-                     .withColumn("row", F.monotonically_increasing_id()), "texts")
-    rare = (partial.select("row", F.explode("rare").alias("hash"))
-            .join(scored, "hash").groupBy("row")
-            .agg(F.sum((F.col("total") > 0).cast("double")).alias("more_known"),
-                 F.sum("base").alias("more_base"), F.sum("score").alias("more_score")))
-    joined = partial.drop("rare").join(rare, "row", "left")
-
-    def both(name: str):
-        return F.col(name) + F.coalesce(f"more_{name}", F.lit(0.0))
-
-    return joined.select(
-        F.col("key").alias("doc_id"), "held_out", "n_tokens", both("known").cast("bigint").alias("n_known"),
-        F.lit(trained).cast("bigint").alias("train_tokens"), both("base").alias("base_score"),
-        both("score").alias("score"),
-        (-both("score") * float(np.log2(10)) / (F.col("bytes") + 1)).alias("bits_per_byte"))
-
-
-def _mask(cut: int) -> int:
-    """Keeps an event's byte and its context but for the ``cut`` earliest bytes of that."""
-    return ((1 << 8 * (DEPTH - cut)) - 1) << 8 * (cut + 1) | 255
-
-
-def _shorten(event: str, cut: int):
-    return F.col(event).bitwiseAND(F.lit(_mask(cut)))
+    scores = (weigh_events(names.where(F.col("name") >= 0)).withColumn("seen", F.lit(False))
+              .union(words.select("name", F.log10((F.col("count") + 0.1) / F.lit(floor)), F.col("count") > 0)))
+    lists = parts.select("block", "name").join(scores, "name").select("block", "name", "score", "seen")
+    scored = (lists.unionByName(texts, allowMissingColumns=True)
+              .repartition("block").sortWithinPartitions("block", F.col("text").isNotNull())
+              .mapInArrow(_score_blocks, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
+                          "base_score double, score double, bytes bigint"))
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(trained).cast("bigint").alias("train_tokens"),
+        "base_score", "score", (-F.col("score") * float(np.log2(10)) / (F.col("bytes") + 1)).alias("bits_per_byte"))
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,12 +57,12 @@ def test_probabilities_of_one_context_sum_to_one():
     assert np.exp(ct.weigh_contexts(events, counts)[:256]).sum() == pytest.approx(1)
 
 
-@pytest.mark.parametrize("frequent,most_events", [(1000, 2_000_000), (20, 2_000_000), (20, 900)])
-def test_baseline_matches_brute_force(spark, frequent, most_events):
+@pytest.mark.parametrize("block_bytes", [1 << 26, 5_000, 1])
+def test_baseline_matches_brute_force(spark, block_bytes):
     draw = random.Random(6)
     rows = [(i, prose(draw, 60) + " The and OF the") for i in range(150)] + ODD
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("score", F.lit("x"))
-    found = ct.score_texts(docs, frequent=frequent, most_events=most_events).collect()
+    found = ct.score_texts(docs, block_bytes=block_bytes).collect()
     held = {k: k is not None and zlib.crc32(str(k).encode()) % 10 == 0 for k, _ in rows}
     tokens = [(k, (t or "").lower().split() + [None]) for k, t in rows]
     counts = Counter(w for k, ws in tokens if not held[k] for w in ws)
@@ -76,5 +76,19 @@ def test_baseline_matches_brute_force(spark, frequent, most_events):
     assert all(r.score < 0 and r.bits_per_byte > 0 for r in found)
 
 
+def test_order_of_words_counts(spark):
+    draw = random.Random(3)
+    words = ["red", "ox", "sat", "by", "an", "elm"]  # made-up texts: always in this order
+    shuffled = draw.sample(words, len(words))
+    texts = {i: " ".join(words * 5) for i in range(200)}
+    held = [i for i in texts if zlib.crc32(str(i).encode()) % 10 == 0][:2]
+    texts[held[1]] = " ".join(shuffled * 5)
+    found = {r.doc_id: r for r in ct.score_texts(
+        spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()}
+    plain, mixed = (found[i] for i in held)
+    assert plain.base_score == pytest.approx(mixed.base_score)
+    assert mixed.score < 5 * plain.score
+
+
 def test_empty_table(spark):
     assert ct.score_texts(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
