@@ -17,7 +17,7 @@ texts every bit has probability one half.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -153,17 +153,84 @@ def _table(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_batches([pa.RecordBatch.from_arrays(b.columns, schema=schema) for b in batches], schema)
 
 
-def _weigh_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Weigh the whole tree in one task."""
-    events = _table(batches, _EVENTS)
-    names = events["name"].to_numpy()
-    scores = weigh_contexts(names, events["count"].to_numpy().astype(float))
-    yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(scores)], ["name", "score"])
+#: Contexts that agree in their latest bytes, so many, are weighed in the same task. Above them a tree
+#: has at most 65,536 nodes a level, whatever the corpus.
+NEAR = 2
+_NODES = pa.schema([("name", pa.int64()), ("a", pa.float64()), ("b", pa.float64()), ("c", pa.float64())])
+
+
+def _nodes(batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
+    columns = [column.to_numpy() for column in _table(batches, _NODES).columns]
+    order = np.argsort(columns[0])
+    return [column[order] for column in columns]
 
 
-def weigh_events(events: DataFrame) -> DataFrame:
-    """``name, score`` of a table of distinct events ``name, count``: :func:`weigh_contexts`."""
-    return events.repartition(1).mapInArrow(_weigh_all, "name bigint, score double")
+def _node_rows(*columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], schema=_NODES)
+
+
+def _sum_far(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weigh the deeper contexts: what the nodes of depth ``NEAR`` have seen and their children's weight."""
+    events = _table(batches, _EVENTS)
+    if events.num_rows:
+        for keys, seen, ones, *_ in _leaves(events["name"].to_numpy(), events["count"].to_numpy().astype(float)):
+            yield _node_rows(*_climb(keys, seen, ones, None, DEPTH - NEAR)[1])
+
+
+def _weigh_near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weigh the short contexts of whole trees; what they pass down to the deeper ones."""
+    keys, seen, ones, inner = _nodes(batches)
+    if len(keys):
+        yield _node_rows(keys, *_descend(_climb(keys, seen, ones, inner, NEAR + 1)[0], *TOP))
+
+
+def _weigh_far(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Predict events from the deeper contexts and what the short ones have passed down."""
+    rows = _table(batches, pa.schema([_EVENTS.field("count"), *_NODES]))
+    if rows.num_rows:
+        events = rows.filter(pc.is_valid(rows["count"]))
+        near, *passed = _nodes(rows.filter(pc.is_null(rows["count"])).drop_columns("count").to_batches())
+        names = events["name"].to_numpy()
+        total = np.zeros(len(names))
+        for keys, seen, ones, *places in _leaves(names, events["count"].to_numpy().astype(float)):
+            levels, (above, *_) = _climb(keys, seen, ones, None, DEPTH - NEAR)
+            at = np.searchsorted(near, above)
+            total += _log_chances(_descend(levels, *(values[at] for values in passed))[2], *places)
+        yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(total)], ["name", "score"])
+
+
+def weigh_events(events: DataFrame, task_events: int = 1_000_000) -> DataFrame:
+    """``name, score`` of a stored table of distinct events ``name, count``: :func:`weigh_contexts`,
+    with about ``task_events`` of them in a task."""
+    nodes = "name bigint, a double, b double, c double"
+    tasks = events.count() // task_events + 1
+    latest = F.shiftright("name", 8 * (DEPTH + 1 - NEAR))
+    passed = (events.repartition(tasks, latest).mapInArrow(_sum_far, nodes)
+              .repartition(F.shiftright("name", 8 * NEAR)).mapInArrow(_weigh_near, nodes))
+    none = F.lit(None).cast("double")
+    both = (events.select(latest.alias("latest"), "count", "name", none.alias("a"), none.alias("b"), none.alias("c"))
+            .union(passed.select(F.col("name").bitwiseAND(F.lit((1 << 8 * NEAR) - 1)),
+                                 F.lit(None).cast("bigint"), "name", "a", "b", "c")))
+    return both.repartition(tasks, "latest").drop("latest").mapInArrow(_weigh_far, "name bigint, score double")
+
+
+def _finder(names: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Where values stand among sorted names that hold them all; mostly one look into a table tells,
+    which is several times faster than a binary search."""
+    bits = len(names).bit_length() + 2
+
+    def slots(values: np.ndarray) -> np.ndarray:
+        return (values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
+
+    table = np.zeros(1 << bits, np.int64)
+    table[slots(names)] = np.arange(len(names))
+
+    def find(values: np.ndarray) -> np.ndarray:
+        at = table[slots(values)]
+        missed = np.flatnonzero(names[at] != values)
+        at[missed] = np.searchsorted(names, values[missed])
+        return at
+    return find
 
 
 def _deal(size: int):
@@ -233,13 +300,14 @@ def _score_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if table is None:
                 columns = [np.concatenate(part) for part in zip(*waiting)]
                 order = np.argsort(columns[0])
-                table, waiting = [column[order] for column in columns], []
-            names, scores, seen = table
+                names, scores, seen = (column[order] for column in columns)
+                table, waiting = (_finder(names), scores, seen), []
+            find, scores, seen = table
             texts = run.slice(known)
             for part in _slices(texts.column(6)):
                 events, sizes, words, lengths = _names(texts.column(6)[part].to_pylist())
-                score = np.add.reduceat(scores[np.searchsorted(names, events)], np.cumsum(sizes) - sizes)
-                at, first = np.searchsorted(names, words), np.cumsum(lengths) - lengths
+                score = np.add.reduceat(scores[find(events)], np.cumsum(sizes) - sizes)
+                at, first = find(words), np.cumsum(lengths) - lengths
                 yield pa.RecordBatch.from_arrays(
                     [texts.column(4)[part], pc.invert(texts.column(5)[part]), pa.array(lengths),
                      pa.array(np.add.reduceat(seen[at].astype(np.int64), first)),

@@ -57,6 +57,17 @@ def test_probabilities_of_one_context_sum_to_one():
     assert np.exp(ct.weigh_contexts(events, counts)[:256]).sum() == pytest.approx(1)
 
 
+def test_tree_weighed_in_many_tasks(spark):
+    draw = random.Random(8)
+    events, _ = ct.byte_events([prose(draw, 300).encode() for _ in range(20)])
+    events, counts = np.unique(events, return_counts=True)
+    counts[::7] = 0
+    table = spark.createDataFrame(list(zip(events.tolist(), counts.tolist())), "name bigint, count bigint")
+    found = {r.name: r.score for r in ct.weigh_events(table, task_events=100).collect()}
+    assert len(events) > 1000
+    assert [found[e] for e in events.tolist()] == pytest.approx(ct.weigh_contexts(events, counts.astype(float)).tolist())
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 26, 5_000, 1])
 def test_baseline_matches_brute_force(spark, block_bytes):
     draw = random.Random(6)
