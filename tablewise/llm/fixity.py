@@ -85,11 +85,24 @@ def hash_tree(manifest: DataFrame, span_bytes: int = 1 << 20, buckets: int = 102
     return levels
 
 
+def _pair(original: DataFrame, replica: DataFrame, keys: list[str]) -> DataFrame:
+    """Pair the records that agree in ``keys``, repeated ones in the order of their offsets; those
+    without a partner stand alone."""
+    sides = [side.withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy(f"{name}.offset")))
+             .select(F.struct(*keys, "n").alias(f"{name}_key"), name)
+             for side, name in ((original, "original"), (replica, "replica"))]
+    return sides[0].join(sides[1], F.col("original_key").eqNullSafe(F.col("replica_key")), "full")
+
+
 def audit(original: list[DataFrame], replica: list[DataFrame]) -> DataFrame:
     """The records that differ between two trees: ``file, offset, status`` (``altered``,
-    ``missing`` from the replica or ``extra`` in it) with both digests and the page's id."""
+    ``missing`` from the replica or ``extra`` in it) with both digests and the page's id.
+
+    In ranges that differ, records are matched by page and digest wherever they lie, so one that
+    was only shifted by damage before it is sound. What is left is matched by page.
+    """
     suspects = None
-    for n, (keys, order) in enumerate(LEVELS):
+    for n, (keys, order) in enumerate(LEVELS[:-1]):
         children = [*keys, order]
         left, right = original[n + 1], replica[n + 1]
         if n == 0 and original[0].exceptAll(replica[0]).isEmpty() and not original[0].isEmpty():
@@ -97,19 +110,22 @@ def audit(original: list[DataFrame], replica: list[DataFrame]) -> DataFrame:
         elif suspects is not None:
             left = left.join(suspects, keys, "left_semi")
             right = right.join(suspects, keys, "left_semi")
-        last = n == len(LEVELS) - 1
-        carried = ["hash", *(["length", "digest", "page_id"] if last else [])]
-        a = left.select(*children, F.struct(*carried).alias("original"))
-        b = right.select(*children, F.struct(*carried).alias("replica"))
+        a = left.select(*children, F.col("hash").alias("original"))
+        b = right.select(*children, F.col("hash").alias("replica"))
         suspects = a.join(b, children, "full").where(
-            ~F.col("original.hash").eqNullSafe(F.col("replica.hash")))
-        if not last:
-            suspects = suspects.select(*children)
+            ~F.col("original").eqNullSafe(F.col("replica"))).select(*children)
+    fields = ["file", "page_id", "digest"]
+    a, b = (tree[-1].join(suspects, LEVELS[-1][0], "left_semi")
+            .select(*fields, F.struct("offset", "length", *fields).alias(name))
+            for tree, name in ((original, "original"), (replica, "replica")))
+    unmatched = _pair(a, b, fields).where(F.col("original").isNull() | F.col("replica").isNull())
+    a, b = (unmatched.where(F.col(name).isNotNull()).select(f"{name}.file", f"{name}.page_id", name)
+            for name in ("original", "replica"))
     status = (F.when(F.col("replica").isNull(), "missing")
               .when(F.col("original").isNull(), "extra").otherwise("altered"))
-    return suspects.select(
-        "file", "offset", status.alias("status"),
-        F.coalesce("original.page_id", "replica.page_id").alias("page_id"),
-        F.coalesce("original.length", "replica.length").alias("length"),
+    return _pair(a, b, fields[:2]).select(
+        *(F.coalesce(f"original.{name}", f"replica.{name}").alias(name) for name in ("file", "offset")),
+        status.alias("status"),
+        *(F.coalesce(f"original.{name}", f"replica.{name}").alias(name) for name in ("page_id", "length")),
         F.col("original.digest").alias("expected_sha256"),
         F.col("replica.digest").alias("found_sha256"))

@@ -55,3 +55,12 @@ def test_missing_and_extra_records(spark):
     found = _audit(spark, PAGES + [(2000, "http://c.example/", "new")], PAGES).collect()
     assert [(r.page_id, r.status) for r in found] == [(2000, "missing")]
     assert {r.status for r in _audit(spark, PAGES, []).collect()} == {"missing"}
+
+
+def test_damage_that_shifts_later_records(spark):
+    changed = [(i, u, h[:9] if i == 20 else h) for i, u, h in PAGES if i != 34]
+    changed.append((50, "http://a.example/new", "inserted"))
+    changed.remove((5, "http://a.example/5", "again"))
+    found = _audit(spark, PAGES, changed).collect()
+    assert sorted((r.page_id, r.status) for r in found) == [
+        (5, "missing"), (20, "altered"), (34, "missing"), (50, "extra")]
