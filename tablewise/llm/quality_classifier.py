@@ -95,27 +95,27 @@ def fit_rules(labelled: DataFrame, features: list[str], trees: int = 24, depth:
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1,
-                   fit_rows: int = 20_000) -> DataFrame:
+                   fit_rows: int = 20_000, carried: tuple[str, ...] = ()) -> DataFrame:
     """Score every document; ``labels`` has ``doc_id, quality``.
 
-    Returns ``doc_id, held_out, score, predicted``. Statistics are taken once, written to the
+    Returns ``doc_id, held_out, score, predicted`` and the ``carried`` columns. Statistics are taken once, written to the
     shared scratch folder and used for fitting (at most about ``fit_rows`` labelled rows) and
     scoring alike; texts are never shuffled.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "quality")
-    docs.select(F.col("doc_id").alias("key"), text_counts("text").alias("counts")).write.parquet(path)
+    docs.select(F.col("doc_id").alias("key"), *carried, text_counts("text").alias("counts")).write.parquet(path)
     measured = spark.read.parquet(path)
     rates = ratios("counts")
-    measured = measured.select("key", *(rate.alias(name) for name, rate in rates.items()))
+    measured = measured.select("key", *carried, *(rate.alias(name) for name, rate in rates.items()))
     sample = labelled_sample(labels, "quality", folds, held_out, fit_rows)
     fitted = f"{path}-labelled"
-    measured.join(F.broadcast(sample), "key").drop("key").coalesce(1).write.parquet(fitted)
+    measured.join(F.broadcast(sample), "key").drop("key", *carried).coalesce(1).write.parquet(fitted)
     ensemble = fit_rules(spark.read.parquet(fitted), list(rates))
     return (measured.withColumn("score", ensemble.score())
             .select(F.col("key").alias("doc_id"),
                     (~training_rows("key", folds, held_out)).alias("held_out"), "score",
-                    (F.col("score") >= 0.5).cast("int").alias("predicted")))
+                    (F.col("score") >= 0.5).cast("int").alias("predicted"), *carried))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
