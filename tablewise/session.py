@@ -11,7 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.errors import PySparkNotImplementedError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the operators are written for: adaptive execution re-plans joins from runtime sizes
 #: and splits skewed shuffle partitions; timestamps are rendered in UTC.
@@ -88,6 +88,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/tablewise/{purpose}/{uuid.uuid4().hex}"
 
 
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """``table`` written once under the checkpoint folder and read back.
+
+    The plan behind it is not run again, a lost executor costs no more than the tasks it ran, and
+    Catalyst knows the size of what was written, so it broadcasts the result only if it is small.
+    """
+    path = scratch_path(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def is_local_path(path: str) -> bool:
     return path.startswith("file:") or "://" not in path
 
