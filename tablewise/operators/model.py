@@ -221,3 +221,29 @@ def spend_model_cv(features: DataFrame, depths: Sequence[int] = (2, 4, 6, 8), fo
         "max_depth int, cv_rmse double, chosen boolean")
     return (table.join(test_rmse.withColumn("chosen", F.lit(True)), "chosen", "left")
             .select("max_depth", "cv_rmse", "chosen", F.col("rmse").alias("test_rmse")))
+
+
+def tree_rules(nodes: DataFrame) -> DataFrame:
+    """The leaves of a saved tree as rules: bounds of each feature, training rows and prediction.
+
+    ``nodes`` is the node table of a saved regression tree. A row belongs to the leaf whose bounds hold
+    for all features: greater than ``over`` and at most ``upto``, null being no bound. The tree's depth
+    bounds the number of nodes, so the paths are followed on the driver.
+    """
+    held = {row.id: row for row in nodes.select("id", "prediction", "rawCount", "leftChild", "rightChild",
+                                                "split").collect()}
+    names, leaves = [("age", "Age"), ("salary", "Salary"), ("items", "TransNumItems")], []
+    waiting = [(0, {})]
+    while waiting:
+        node, bounds = waiting.pop()
+        row = held[node]
+        if row.leftChild < 0:
+            sides = [bounds.get((feature, side)) for _, feature in names for side in ("over", "upto")]
+            leaves.append((*sides, row.rawCount, row.prediction))
+            continue
+        feature, threshold = FEATURES[row.split.featureIndex], row.split.leftCategoriesOrThreshold[0]
+        # Every split lies inside the bounds above it, so it replaces one of them.
+        waiting.append((row.leftChild, bounds | {(feature, "upto"): threshold}))
+        waiting.append((row.rightChild, bounds | {(feature, "over"): threshold}))
+    columns = ", ".join(f"{name}_{side} double" for name, _ in names for side in ("over", "upto"))
+    return nodes.sparkSession.createDataFrame(leaves, f"{columns}, train_rows bigint, prediction double")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablewise.functions.hashing import uniform
 from tablewise.functions.money import cents, cents_to_amount, is_whole_cents, sum_cents
 from tablewise.operators.joins import join_small
-from tablewise.operators.quantiles import exact_lower_quantile
+from tablewise.operators.quantiles import exact_lower_quantile, values_at
 from tablewise.schemas import PURCHASES
 
 PURCHASE_COLUMNS = [f.name for f in PURCHASES.fields]
@@ -36,18 +36,13 @@ def small_purchases(purchases: DataFrame, max_total: float = 100.0) -> DataFrame
     return purchases.where(F.col("TransTotal") <= F.lit(max_total))
 
 
-#: Sketch accuracy of the approximate quantiles: rank error at most n / 20000, which is below
-#: one rank (so exact) for fewer than 10,000 values and within n / 10000 above.
-QUANTILE_ACCURACY = 20000
-
-
-def basket_stats(purchases: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Least, greatest and approximate lower median amount per item count. The median comes
-    from a mergeable quantile sketch combined map-side: rank error at most ``n / accuracy``."""
-    return (purchases.where(F.col("TransTotal").isNotNull())
-            .groupBy("TransNumItems")
-            .agg(F.min("TransTotal").alias("MinSpent"), F.max("TransTotal").alias("MaxSpent"),
-                 F.percentile_approx("TransTotal", 0.5, accuracy).alias("MedianSpent")))
+def basket_stats(purchases: DataFrame) -> DataFrame:
+    """Least, greatest and lower median amount per item count. The item counts are few and their
+    groups huge, so ranks are found from counts per amount instead of gathering a group."""
+    found = values_at(purchases, ["TransNumItems"], "TransTotal", [0, 0.5, 1])
+    return found.groupBy("TransNumItems").agg(*[
+        F.max(F.when(F.col("q") == q, F.col("value"))).alias(name)
+        for q, name in ((0, "MinSpent"), (1, "MaxSpent"), (0.5, "MedianSpent"))])
 
 
 def exact_basket_median(purchases: DataFrame) -> DataFrame:
@@ -248,15 +243,9 @@ def late_purchases_audit(purchases: DataFrame, max_delay_minutes: float = 120.0)
 SPEND_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
 
-def spend_percentiles_approx(purchases: DataFrame, quantiles=SPEND_QUANTILES,
-                             accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Approximate quantiles of all amounts in one pass over a mergeable sketch."""
-    qs = [float(q) for q in quantiles]
-    sketch = purchases.agg(F.percentile_approx("TransTotal", qs, accuracy).alias("_v"))
-    pairs = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_v").alias("value"))
-    return (sketch.select(F.explode(pairs).alias("_p"))
-            .select(F.col("_p.q").alias("q"), F.col("_p.value").alias("value"))
-            .where(F.col("value").isNotNull()))
+def spend_percentiles_approx(purchases: DataFrame, quantiles=SPEND_QUANTILES) -> DataFrame:
+    """Quantiles of all amounts, from the counts of each distinct amount."""
+    return values_at(purchases, [], "TransTotal", quantiles).select("q", "value")
 
 
 def distinct_buyers_approx(purchases: DataFrame, rsd: float = 0.02,

@@ -16,13 +16,17 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewise.functions.binomial import at_least
 from tablewise.functions.formatting import person_line, text_or
 from tablewise.functions.status import (
     DEFAULT_HEALTHY_VALUES, NOT_SICK, SICK, is_one_of, is_sick, normalize_status,
 )
+from tablewise.operators.ordered import hour_of, neighbour
 
 PERSON_COLUMNS = ["id", "name", "table_i", "test"]
 
@@ -241,3 +245,48 @@ def exposure_notices(seating: DataFrame, reports: DataFrame) -> DataFrame:
     exposed = exposed_from_reports(seating, reports).select("id", "name", "table_i").distinct()
     return exposed.join(cases, "table_i").select(
         "id", "name", "table_i", "sick_people", "first_sick_report_at")
+
+
+def attendee_status_history(reports: DataFrame) -> DataFrame:
+    """One row per period of equal status of an attendee: ``id, status, valid_from, valid_to``.
+
+    A report holds from its test, or from its arrival if the test has no time. Of several for one
+    instant the last received counts, then the greatest status. Null and empty statuses say nothing.
+    Since reports are put in order of the tests, a late report of an older test fills its own place.
+    """
+    instants = (reports.select("id", normalize_status("test").alias("status"), "received_at",
+                               F.coalesce("tested_at", "received_at").alias("valid_from"))
+                .where(F.col("status") != "")
+                .groupBy("id", "valid_from")
+                .agg(F.max(F.struct("received_at", "status")).getField("status").alias("status")))
+    hour = hour_of("valid_from")
+    changes = (neighbour(instants, "id", "valid_from", "status", hour, "_before")
+               .where(~F.col("status").eqNullSafe(F.col("_before"))).drop("_before"))
+    return (neighbour(changes, "id", "valid_from", "valid_from", hour, "valid_to", following=True)
+            .select("id", "status", "valid_from", "valid_to"))
+
+
+def outbreak_tables(attendees: DataFrame) -> DataFrame:
+    """How likely each table's number of sick people, or a higher one, is by chance.
+
+    A person counts once per table and is sick there if any of their rows is. Returns ``table_i,
+    people, sick, expected, p_value`` for tables with a sick person; by chance, everyone is sick with
+    the same probability, the share of the sick among all.
+    """
+    seats = (attendees.where(F.col("table_i").isNotNull()).groupBy("id", "table_i")
+             .agg(F.bool_or(is_sick("test")).alias("_sick")))
+    tables = seats.groupBy("table_i").agg(F.count(F.lit(1)).alias("people"), F.count_if("_sick").alias("sick"))
+    rate = tables.select(F.sum("sick") / F.sum("people")).scalar()
+
+    @F.arrow_udf("double")
+    def by_chance(people: pa.Array, sick: pa.Array, rates: pa.Array) -> pa.Array:
+        people, sick = people.to_numpy(zero_copy_only=False), sick.to_numpy(zero_copy_only=False)
+        found = np.empty(len(people))
+        for size in np.unique(people):  # one distribution for all tables of a size
+            same = people == size
+            found[same] = at_least(int(size), rates[0].as_py(), sick[same])
+        return pa.array(found)
+
+    return (tables.where(F.col("sick") > 0).withColumn("_rate", rate)
+            .select("table_i", "people", "sick", (F.col("people") * F.col("_rate")).alias("expected"),
+                    by_chance("people", "sick", "_rate").alias("p_value")))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewise.functions.tokens import fold_case, tokens
+from tablewise.session import stored
 
 
 def explode_tokens(lines: DataFrame, value_col: str = "value", *keep: str) -> DataFrame:
@@ -125,3 +126,44 @@ def frequent_words_approx(lines: DataFrame, threshold: float = 0.01,
             .where(F.col("word").isNotNull() & (F.col("est") >= F.col("_floor"))
                    & (F.col("est") > 0))
             .select("word", F.col("est").cast("bigint").alias("est_count")))
+
+
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that characterize each file: ``path, rank, word, count, files, score``.
+
+    A word scores its count in the file times the logarithm of how few of all files have it, so one
+    that is in every file scores 0 and is left out. Words are counted per file once and stored; the
+    table of files per word is joined to the counts, and Spark splits the partition of a word that
+    is in very many files. Ranks are cut to ``k`` in each task before files are brought together.
+    """
+    counts = stored(word_count_per_file(lines).where(F.col("word") != ""), "file-words")
+    spread = stored(counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")), "word-files")
+    total = lines.select(F.count_distinct("path")).scalar()
+    score = F.round(F.col("count") * F.log((total + 1) / (F.col("files") + 1)), 6)
+    best = Window.partitionBy("path").orderBy(F.desc("score"), "word")
+    return (counts.join(spread, "word").withColumn("score", score).where(F.col("score") > 0)
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("path", F.col("rank").cast("int").alias("rank"), "word", "count", "files", "score"))
+
+
+def description_top_words_by_basket(purchases: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent description words of each item count, with their share of its words.
+
+    Item counts are few and their groups huge: words are counted per item count first, and every task
+    passes on only its best ``k`` words of each.
+    """
+    counts = stored(explode_tokens(purchases, "TransDesc", "TransNumItems").where(F.col("word") != "")
+                    .groupBy("TransNumItems", "word").agg(F.count(F.lit(1)).alias("count")), "basket-words")
+    totals = counts.groupBy(F.col("TransNumItems").alias("_items")).agg(F.sum("count").alias("_all"))
+    best = Window.partitionBy("TransNumItems").orderBy(F.desc("count"), "word")
+    top = counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (top.join(totals, F.col("TransNumItems").eqNullSafe(F.col("_items")))
+            .select("TransNumItems", F.col("rank").cast("int").alias("rank"), "word", "count",
+                    (F.col("count") / F.col("_all")).alias("share")))
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """Where every word stands: ``word, path, count, lines``, the numbers of the lines ascending."""
+    return (explode_tokens(lines, "value", "path", "line_no").where(F.col("word") != "")
+            .groupBy("word", "path")
+            .agg(F.count(F.lit(1)).alias("count"), F.array_sort(F.collect_set("line_no")).alias("lines")))

@@ -71,6 +71,14 @@ def spend_model_cv(spark: SparkSession, root: str) -> DataFrame:
     return ops.spend_model_cv(_features(spark, root))
 
 
+def spend_tree_rules(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """The fitted spend tree as one readable rule per leaf, read from the saved model."""
+    model_path = model_path or scratch_path(spark, "spend_tree")
+    model, _, _ = ops.spend_model(_features(spark, root))
+    model.stages[-1].write().save(model_path)
+    return ops.tree_rules(spark.read.parquet(f"{model_path}/data"))
+
+
 SPEND_FEATURES_SQL = """
 SELECT p.TransID, c.Age, c.Salary, p.TransNumItems, p.TransTotal AS label
 FROM purchases p JOIN customers c ON p.CustID = c.CustID

@@ -26,13 +26,12 @@ def small_purchases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def basket_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Least, greatest and approximate median amount per basket size, over small
-    purchases."""
+    """Least, greatest and median amount per basket size, over small purchases."""
     return ops.basket_stats(ops.small_purchases(_p(spark, root)))
 
 
 def basket_stats_all(spark: SparkSession, root: str) -> DataFrame:
-    """Least, greatest and approximate median amount per basket size, over all purchases."""
+    """Least, greatest and median amount per basket size, over all purchases."""
     return ops.basket_stats(_p(spark, root))
 
 
@@ -160,7 +159,7 @@ def late_purchases_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate deciles and quartiles of purchase amounts in one pass."""
+    """Deciles and quartiles of purchase amounts."""
     return ops.spend_percentiles_approx(_p(spark, root))
 
 

@@ -2,11 +2,12 @@
 
 Every stream keeps its progress in a checkpoint folder and can be stopped and restarted at any
 point without losing or repeating input. Append-only results use Spark's exactly-once file
-sink. Keyed results that change as data arrives are merged into a :class:`VersionedTable` from
-``foreachBatch``: each micro-batch writes a complete new version named after its batch id,
-derived from the last version before it, so a replayed batch rewrites the same version.
+sink. Running aggregates per key are appended to a :class:`CombinedTable` from ``foreachBatch`` and
+combined when read; small results whose rows are replaced are versions of a
+:class:`VersionedTable`. Both name what they write after the batch id, so a batch that runs again
+takes the place of its first attempt.
 """
 
-from tablewise.streaming.snapshots import BatchLog, VersionedTable
+from tablewise.streaming.snapshots import BatchLog, CombinedTable, VersionedTable
 
-__all__ = ["BatchLog", "VersionedTable"]
+__all__ = ["BatchLog", "CombinedTable", "VersionedTable"]

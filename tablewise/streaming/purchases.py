@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewise.functions.money import cents, cents_to_amount
+from tablewise.operators.ordered import hour_of, running_total
 from tablewise.operators.purchases import utc_date
 from tablewise.sources.tables import CSV_TIMESTAMP_FORMAT
-from tablewise.streaming.snapshots import BatchLog, VersionedTable
+from tablewise.streaming.snapshots import BatchLog, CombinedTable, VersionedTable
 from tablewise.streaming.runner import start
 
 
@@ -33,33 +34,38 @@ def small_purchases_stream(purchases: DataFrame, output: str, checkpoint: str,
                  spark=purchases.sparkSession, state_partitions=state_partitions)
 
 
+def _uncounted(batch: DataFrame, counted: BatchLog, batch_id: int) -> DataFrame:
+    """The batch's transactions that no earlier batch had, with their ``load_day``.
+
+    A copy has the load time of its original, so a batch is compared with the days it holds, which file
+    statistics find, and a file that arrives late, however late, is counted once."""
+    fresh = batch.withColumn("load_day", utc_date("LoadTime")).dropDuplicates(["TransID"])
+    seen = counted.read(batch.sparkSession, before=batch_id)
+    if seen is None:
+        return fresh
+    days = [row.load_day for row in fresh.select("load_day").distinct().collect()]
+    return fresh.join(seen.where(F.col("load_day").isin(days)).select("TransID"), "TransID", "left_anti")
+
+
+def _spend(output: str) -> CombinedTable:
+    return CombinedTable(output, ["CustID"], {"purchases": F.sum, "cents": F.sum})
+
+
 def customer_spend_stream(purchases: DataFrame, output: str, checkpoint: str,
                           trigger: dict | None = None,
                           state_partitions: int | None = None) -> StreamingQuery:
-    """Running distinct purchases and exact spend per customer, merged per micro-batch into a
-    totals table keyed by ``CustID`` (``<output>``): the batch is aggregated per customer and
-    added to the previous totals of only the customers it touches.
-
-    The transactions counted so far are kept with their day of loading in ``<output>/counted``. A
-    copy has the load time of its original, so a batch is compared with the days it holds, which
-    file statistics find, and a file that arrives late, however late, is counted once."""
-    totals = VersionedTable(output, ["CustID"])
-    counted = BatchLog(f"{output.rstrip('/')}/counted")
+    """Running distinct purchases and exact spend per customer. Each micro-batch is aggregated per
+    customer and added to the totals in ``<output>``, which :func:`read_customer_spend` reads; the
+    transactions counted so far are kept in ``<output>/counted``."""
+    totals, counted = _spend(output), BatchLog(f"{output.rstrip('/')}/counted")
     known = purchases.where(F.col("CustID").isNotNull())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = (batch.select("TransID", "CustID", "TransTotal", utc_date("LoadTime").alias("load_day"))
-                 .dropDuplicates(["TransID"]))
-        seen = counted.read(batch.sparkSession, before=batch_id)
-        if seen is not None:
-            days = [row.load_day for row in fresh.select("load_day").distinct().collect()]
-            fresh = fresh.join(seen.where(F.col("load_day").isin(days)), "TransID", "left_anti")
-        fresh = fresh.persist()
+        fresh = (_uncounted(batch.select("TransID", "CustID", "TransTotal", "LoadTime"), counted, batch_id)
+                 .persist())
         if not fresh.isEmpty():
-            per_customer = fresh.groupBy("CustID").agg(F.count(F.lit(1)).alias("purchases"),
-                                                       F.sum(cents("TransTotal")).alias("cents"))
-            totals.combine(per_customer, batch_id,
-                           [F.sum("purchases").alias("purchases"), F.sum("cents").alias("cents")])
+            totals.add(fresh.select("CustID", F.lit(1).alias("purchases"), cents("TransTotal").alias("cents")),
+                       batch_id)
             counted.append(fresh.select("TransID", "load_day"), batch_id)
         fresh.unpersist()
 
@@ -68,9 +74,64 @@ def customer_spend_stream(purchases: DataFrame, output: str, checkpoint: str,
 
 
 def read_customer_spend(spark, output: str) -> DataFrame:
-    table = VersionedTable(output, ["CustID"]).read(spark)
-    return table.select("CustID", F.col("purchases").cast("bigint").alias("purchases"),
-                        F.coalesce(cents_to_amount("cents"), F.lit(0.0)).alias("spent"))
+    return _spend(output).read(spark).select(
+        "CustID", F.col("purchases").cast("bigint").alias("purchases"),
+        F.coalesce(cents_to_amount("cents"), F.lit(0.0)).alias("spent"))
+
+
+def overspend_alerts_stream(purchases: DataFrame, customers: DataFrame, output: str, checkpoint: str,
+                            trigger: dict | None = None,
+                            state_partitions: int | None = None) -> StreamingQuery:
+    """Alert each customer once, at the purchase that takes their total spend above their salary.
+
+    Purchases count in the order of ``LoadTime``, then ``TransID``, and must arrive in that order; those
+    of one micro-batch may be in any. Alerts are appended to ``<output>/alerts``, which
+    :func:`read_overspend_alerts` reads. ``<output>/spend`` holds what customers without an alert have spent
+    and ``<output>/counted`` the transactions counted so far.
+
+    Only customers who can cross their salary in a micro-batch have their purchases put in order, and
+    those of a busy customer are ordered hour by hour, in many tasks.
+    """
+    output = output.rstrip("/")
+    alerts, counted = BatchLog(f"{output}/alerts"), BatchLog(f"{output}/counted")
+    spend = CombinedTable(f"{output}/spend", ["CustID"], {"cents": F.sum})
+    salaries = customers.where(F.col("Salary").isNotNull()).select("CustID", "Salary")
+    limit = F.col("Salary").cast("bigint") * 100
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = (_uncounted(batch.select("TransID", "CustID", "TransTotal", "LoadTime"), counted, batch_id)
+                 .withColumn("cents", F.coalesce(cents("TransTotal"), F.lit(0))).persist())
+        if not fresh.isEmpty():
+            watched, alerted = salaries, alerts.read(spark, before=batch_id)
+            if alerted is not None:
+                watched = watched.join(alerted.select("CustID"), "CustID", "left_anti")
+            gains = (fresh.groupBy("CustID").agg(F.sum("cents").alias("cents"),
+                                                 F.sum(F.greatest("cents", F.lit(0))).alias("most"))
+                     .join(watched, "CustID").persist())
+            before = spend.read(spark, before=batch_id)
+            known = gains.withColumn("spent", F.lit(0).cast("bigint")) if before is None else gains.join(
+                before.select("CustID", F.col("cents").alias("spent")), "CustID", "left").fillna(0, ["spent"])
+            near = known.where(F.col("spent") + F.col("most") > limit).select("CustID", "Salary", "spent")
+            ordered = running_total(fresh.join(near, "CustID"), "CustID", ["LoadTime", "TransID"], "cents",
+                                    hour_of("LoadTime"), name="gained")
+            total = F.col("spent") + F.col("gained")
+            crossing = (ordered.where(total > limit).groupBy("CustID", "Salary")
+                        .agg(F.min(F.struct("LoadTime", "TransID", total.alias("cents"))).alias("at")))
+            alerts.append(crossing.select("CustID", "Salary", "at.*"), batch_id)
+            spend.add(gains.select("CustID", "cents"), batch_id)
+            counted.append(fresh.select("TransID", "load_day"), batch_id)
+            gains.unpersist()
+        fresh.unpersist()
+
+    return start(purchases.where(F.col("CustID").isNotNull()).writeStream.foreachBatch(merge), checkpoint,
+                 trigger, spark=purchases.sparkSession, state_partitions=state_partitions)
+
+
+def read_overspend_alerts(spark, output: str) -> DataFrame:
+    """``CustID, Salary, TransID, alerted_at, spent`` of every alert so far."""
+    return BatchLog(f"{output.rstrip('/')}/alerts").read(spark).select(
+        "CustID", "Salary", "TransID", F.col("LoadTime").alias("alerted_at"), cents_to_amount("cents").alias("spent"))
 
 
 def purchases_hourly_stream(purchases: DataFrame, output: str, checkpoint: str,

@@ -1,11 +1,11 @@
-"""Keyed result tables for streaming merges, as one Parquet folder per micro-batch."""
+"""Result tables of streams, kept as one Parquet folder per micro-batch."""
 
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tablewise.sources.files import exists, list_names
 
@@ -57,20 +57,6 @@ class VersionedTable:
             merged = previous.join(touched, on, "left_anti").unionByName(changed)
         self.write(merged, batch_id)
 
-    def combine(self, changed: DataFrame, batch_id: int, aggregates: list) -> None:
-        """New version = previous rows and ``changed`` rows combined per key by ``aggregates``
-        (for example sums or minima). Only keys present in ``changed`` are recomputed."""
-        spark = changed.sparkSession
-        previous = self.read(spark, before=batch_id)
-        if previous is None:
-            merged = changed.groupBy(*self.keys).agg(*aggregates)
-        else:
-            touched = changed.select(*self.keys).distinct()
-            relevant = previous.join(touched, self.keys, "left_semi").unionByName(changed)
-            recomputed = relevant.groupBy(*self.keys).agg(*aggregates)
-            merged = previous.join(touched, self.keys, "left_anti").unionByName(recomputed)
-        self.write(merged, batch_id)
-
 
 class BatchLog:
     """Rows appended once per micro-batch, stored as ``<path>/v=<batch id>-<attempt>`` folders.
@@ -85,12 +71,47 @@ class BatchLog:
     def append(self, df: DataFrame, batch_id: int) -> None:
         df.write.parquet(f"{self.path}/v={batch_id:012d}-{time.time_ns():020d}")
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """The rows of all batches (below batch ``before`` when given), or None."""
+    def read(self, spark: SparkSession, before: int | None = None, after: int = -1) -> DataFrame | None:
+        """The rows of all batches (below ``before`` and above ``after`` when given), or None."""
         newest: dict[int, str] = {}
         for batch, name in VersionedTable(self.path, []).versions(spark):
-            if before is None or batch < before:
+            if batch > after and (before is None or batch < before):
                 newest[batch] = name
         if not newest:
             return None
         return spark.read.parquet(*[f"{self.path}/{n}" for _, n in sorted(newest.items())])
+
+
+class CombinedTable:
+    """Aggregates per key over all micro-batches, stored as what each batch adds.
+
+    A batch appends only the keys it has rows for, so its cost does not grow with the table. Readers
+    combine the rows of a key by ``aggregates`` (for example ``{"count": F.sum}``). Every ``fold``
+    batches the combined table is written once, and later reads start from there.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], aggregates: dict[str, Callable[[str], Column]],
+                 fold: int = 20):
+        self.keys, self.aggregates, self.fold = list(keys), aggregates, fold
+        self.added = BatchLog(f"{path.rstrip('/')}/added")
+        self.folded = VersionedTable(f"{path.rstrip('/')}/folded", keys)
+
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[f(name).alias(name) for name, f in self.aggregates.items()])
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add ``rows`` (the keys and a column per aggregate) of a batch. A batch that runs again after a
+        failure takes the place of its first attempt."""
+        self.added.append(self._combine(rows), batch_id)
+        if (batch_id + 1) % self.fold == 0:
+            self.folded.write(self.read(rows.sparkSession, before=batch_id + 1), batch_id)
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The combined rows of all batches (below batch ``before`` when given), or None."""
+        folds = [batch for batch, _ in self.folded.versions(spark) if before is None or batch < before]
+        last = max(folds, default=-1)
+        recent = self.added.read(spark, before=before, after=last)
+        if last < 0:
+            return None if recent is None else self._combine(recent)
+        total = self.folded.read(spark, before=last + 1)
+        return total if recent is None else self._combine(total.unionByName(recent))

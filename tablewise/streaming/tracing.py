@@ -8,14 +8,14 @@ join against executor-held blocks instead of rescanning its files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewise.functions.status import NOT_SICK, is_sick
 from tablewise.operators.tracing import PERSON_COLUMNS, exposed_attendees
 from tablewise.streaming.runner import start
-from tablewise.streaming.snapshots import VersionedTable
+from tablewise.streaming.snapshots import CombinedTable, VersionedTable
 
 
 def reported_attendees_stream(reports: DataFrame, seating: DataFrame, output: str,
@@ -37,7 +37,7 @@ def exposed_from_reports_stream(reports: DataFrame, seating: DataFrame, output:
     current. Per micro-batch: merge the batch's statuses into the per-id status table
     (``<output>/status``), find the tables seating the reporting ids, recompute the exposure
     rows of only those tables and replace them in the result table (``<output>/result``)."""
-    status_table = VersionedTable(f"{output}/status", ["id", "test"])
+    status_table = CombinedTable(f"{output}/status", ["id", "test"], {"_n": F.max})
     result_table = VersionedTable(f"{output}/result", PERSON_COLUMNS)
     seats = seating.select("id", "name", "table_i").persist()
 
@@ -48,8 +48,7 @@ def exposed_from_reports_stream(reports: DataFrame, seating: DataFrame, output:
         if statuses.isEmpty():
             statuses.unpersist()
             return
-        status_table.combine(statuses.withColumn("_n", F.lit(1)), batch_id,
-                             [F.max("_n").alias("_n")])
+        status_table.add(statuses.withColumn("_n", F.lit(1)), batch_id)
         tables = (seats.join(statuses.select("id").distinct(), "id", "left_semi")
                   .where(F.col("table_i").isNotNull()).select("table_i").distinct())
         at_tables = seats.join(tables, "table_i", "left_semi")
@@ -66,31 +65,31 @@ def exposed_from_reports_stream(reports: DataFrame, seating: DataFrame, output:
                  spark=reports.sparkSession, state_partitions=state_partitions)
 
 
+def _sick_pairs(output: str) -> CombinedTable:
+    return CombinedTable(output, ["table_i", "id"], {"received_at": F.min})
+
+
 def table_concern_stream(reports: DataFrame, seating: DataFrame, output: str,
                          checkpoint: str, trigger: dict | None = None,
                          state_partitions: int | None = None) -> StreamingQuery:
-    """Tables of concern as sick reports arrive: per table the distinct sick seated ids and the
-    earliest arrival of their sick reports. Per micro-batch the (table, id) pairs are merged
-    into ``<output>/pairs`` by earliest arrival, and the changed tables are recomputed from the
-    pairs and replaced in ``<output>/result``."""
-    pairs_table = VersionedTable(f"{output}/pairs", ["table_i", "id"])
-    result_table = VersionedTable(f"{output}/result", ["table_i"])
+    """Tables of concern as sick reports arrive. Each micro-batch adds its pairs of a table and a sick
+    person seated there to ``<output>``; :func:`read_table_concern` gives the tables."""
+    pairs = _sick_pairs(output)
     seats = seating.where(F.col("table_i").isNotNull()).select("id", "table_i").persist()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         sick = (batch.where(is_sick("test")).select("id", "received_at")
                 .join(seats, "id", "inner").select("table_i", "id", "received_at").persist())
-        if sick.isEmpty():
-            sick.unpersist()
-            return
-        pairs_table.combine(sick, batch_id, [F.min("received_at").alias("received_at")])
-        pairs = pairs_table.read(sick.sparkSession, before=batch_id + 1)
-        touched = sick.select("table_i").distinct()
-        changed = (pairs.join(touched, "table_i", "left_semi").groupBy("table_i")
-                   .agg(F.count(F.lit(1)).alias("sick_people"),
-                        F.min("received_at").alias("first_concern_at")))
-        result_table.replace(changed, batch_id)
+        if not sick.isEmpty():
+            pairs.add(sick, batch_id)
         sick.unpersist()
 
     return start(reports.writeStream.foreachBatch(merge), checkpoint, trigger,
                  spark=reports.sparkSession, state_partitions=state_partitions)
+
+
+def read_table_concern(spark: SparkSession, output: str) -> DataFrame:
+    """Per table of :func:`table_concern_stream`: the distinct sick people seated there and the arrival of
+    the first sick report about one of them."""
+    return (_sick_pairs(output).read(spark).groupBy("table_i")
+            .agg(F.count(F.lit(1)).alias("sick_people"), F.min("received_at").alias("first_concern_at")))

@@ -5,7 +5,7 @@ import shutil
 import subprocess
 import sys
 
-from tablewise.streaming.snapshots import VersionedTable
+from tablewise.streaming.words import read_word_count
 
 from .conftest import rows
 
@@ -30,7 +30,7 @@ def test_stream_runner_resumes(spark, data_dir, workdir):
     _run(*args)
     shutil.copy(source, f"{landing}/b.parquet")
     _run(*args)
-    got = dict(rows(VersionedTable(f"{workdir}/out", []).read(spark).select("word", "count")))
+    got = dict(rows(read_word_count(spark, f"{workdir}/out")))
     from tablewise.operators.words import word_count
     once = dict(rows(word_count(spark.read.parquet(source))))
     assert got == {w: 2 * c for w, c in once.items()}

@@ -11,7 +11,7 @@ from tablewise.operators import words as batch_words
 from tablewise.schemas import PURCHASES, REPORTS, SEATING, TEXT_LINES
 from tablewise.sources.tables import read_csv_table
 from tablewise.streaming import purchases, tracing, words
-from tablewise.streaming.snapshots import VersionedTable
+from tablewise.streaming.snapshots import CombinedTable, VersionedTable
 
 from .conftest import rows
 
@@ -65,7 +65,7 @@ def test_reported_and_exposed_streams(spark, workdir):
         rows(batch_tracing.exposed_from_reports(seating, all_reports))
     _replay(spark, REPORT_BATCHES, REPORTS, f"{workdir}/c",
             lambda s, o, c: tracing.table_concern_stream(s, seating, o, c))
-    concern = rows(VersionedTable(f"{workdir}/c/out/result", []).read(spark))
+    concern = rows(tracing.read_table_concern(spark, f"{workdir}/c/out"))
     assert concern == [(10, 2, _ts(15, 2)), (20, 1, _ts(15, 4)), (30, 1, _ts(16, 3)),
                        (40, 1, _ts(16, 3))]
 
@@ -132,22 +132,56 @@ def test_word_count_stream(spark, workdir):
     _replay(spark, batches, TEXT_LINES, workdir,
             lambda s, o, c: words.word_count_stream(s, o, c))
     lines = spark.createDataFrame([r for b in batches for r in b], TEXT_LINES)
-    got = VersionedTable(f"{workdir}/out", []).read(spark).select("word", "count")
+    got = words.read_word_count(spark, f"{workdir}/out")
     assert rows(got) == rows(batch_words.word_count(lines))
 
 
 def test_replayed_batch_gives_the_same_version(spark, workdir):
     table = VersionedTable(f"{workdir}/t", ["k"])
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
-    second = spark.createDataFrame([("a", 5), ("c", 1)], "k string, n long")
-    table.combine(first, 0, [F.sum("n").alias("n")])
-    table.combine(second, 1, [F.sum("n").alias("n")])
-    table.combine(second, 1, [F.sum("n").alias("n")])
-    assert rows(table.read(spark)) == [("a", 6), ("b", 2), ("c", 1)]
+    table.replace(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), 0)
+    second = spark.createDataFrame([("b", 5), ("c", 1)], "k string, n long")
+    table.replace(second, 1)
+    table.replace(second, 1)
+    assert rows(table.read(spark)) == [("a", 1), ("b", 5), ("c", 1)]
     assert rows(table.read(spark, before=1)) == [("a", 1), ("b", 2)]
-    table.replace(spark.createDataFrame([("b", 0)], "k string, n long"), 2)
-    assert rows(table.read(spark)) == [("a", 6), ("b", 0), ("c", 1)]
-    assert len(table.versions(spark)) == 4
+    assert len(table.versions(spark)) == 3
+
+
+def test_replayed_batch_is_combined_once(spark, workdir):
+    for fold in (2, 20):
+        table = CombinedTable(f"{workdir}/{fold}", ["k"], {"n": F.sum}, fold=fold)
+        assert table.read(spark) is None
+        table.add(spark.createDataFrame([("a", 1), ("b", 2), ("b", 0)], "k string, n long"), 0)
+        second = spark.createDataFrame([("a", 5), ("c", 1)], "k string, n long")
+        table.add(second, 1)
+        table.add(second, 1)
+        assert rows(table.read(spark)) == [("a", 6), ("b", 2), ("c", 1)]
+        assert rows(table.read(spark, before=1)) == [("a", 1), ("b", 2)]
+        table.add(spark.createDataFrame([("b", 1)], "k string, n long"), 2)
+        assert rows(table.read(spark)) == [("a", 6), ("b", 3), ("c", 1)]
+
+
+# Made-up purchases of customers 1 (salary 100), 2 (50), 3 (none known) and 4 (10).
+ALERT_BATCHES = [
+    [_purchase(1, 1, 60.0, _ts(1, 0), _ts(1, 1)), _purchase(1, 1, 60.0, _ts(1, 0), _ts(1, 1)),
+     _purchase(2, 1, 40.0, _ts(1, 0), _ts(1, 2)), _purchase(3, 3, 900.0, _ts(1, 0), _ts(1, 2))],
+    [_purchase(5, 2, 45.0, _ts(1, 3), _ts(1, 4)), _purchase(4, 2, 20.0, _ts(1, 3), _ts(1, 4)),
+     _purchase(6, 2, 70.0, _ts(1, 3), _ts(1, 3)), _purchase(7, None, 70.0, _ts(1, 3), _ts(1, 3))],
+    [_purchase(8, 1, None, _ts(1, 5), _ts(1, 5)), _purchase(9, 1, 0.01, _ts(1, 5), _ts(1, 6)),
+     _purchase(10, 2, 70.0, _ts(1, 3), _ts(1, 6))],
+    [_purchase(9, 1, 0.01, _ts(1, 5), _ts(1, 6)), _purchase(11, 9, 500.0, _ts(1, 7), _ts(1, 7)),
+     _purchase(12, 4, 10.0, _ts(1, 7), _ts(1, 7))],
+]
+
+
+def test_overspend_alerts(spark, workdir):
+    buyers = spark.createDataFrame([(1, 100), (2, 50), (3, None), (4, 10)], "CustID long, Salary int")
+    # Customer 1 reaches the salary with purchase 2 and passes it with 9; a tie is no alert.
+    expected = [(1, 100, 9, _ts(1, 6), 100.01), (2, 50, 6, _ts(1, 3), 70.0)]
+    for name, batches in {"many": ALERT_BATCHES, "one": [[row for batch in ALERT_BATCHES for row in batch]]}.items():
+        _replay(spark, batches, PURCHASES, f"{workdir}/{name}",
+                lambda s, o, c: purchases.overspend_alerts_stream(s, buyers, o, c))
+        assert rows(purchases.read_overspend_alerts(spark, f"{workdir}/{name}/out")) == expected
 
 
 def test_state_partitions_are_fixed_in_the_checkpoint(spark, workdir):
