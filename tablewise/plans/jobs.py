@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.functions.formatting import person_line
-from tablewise.functions.status import HEALTHY, is_sick
+from tablewise.functions.status import HEALTHY
 from tablewise.operators import model, purchases, tracing, words
 from tablewise.schemas import COHORT, PURCHASES, bind_schema
 from tablewise.session import build_session
@@ -89,7 +89,7 @@ def parse_event_csv(job: Job) -> None:
 def exposed_from_event_files(job: Job) -> None:
     good, bad = parse_event_lines(job.event_lines())
     write_table(bad, f"{job.out}/quarantine", mode=job.mode)
-    exposed = tracing.exposed_attendees(good, sick=is_sick("test", trim_controls=False))
+    exposed = tracing.exposed_attendees(good)
     _lines(exposed.select(person_line().alias("line")), job, "exposed_attendees")
 
 

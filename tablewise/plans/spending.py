@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewise.operators import purchases as ops
 from tablewise.schemas import COHORT, PURCHASE_CORE, PURCHASES, bind_schema
 from tablewise.session import scratch_path
+from tablewise.sources.history import history_by_day, load_purchases, read_history
 from tablewise.sources.sinks import preview, publish_single_csv, write_csv_folder
 from tablewise.sources.tables import read_csv_table, read_table
 
@@ -173,6 +175,18 @@ def purchase_sample(spark: SparkSession, root: str) -> DataFrame:
     return ops.purchase_sample(_p(spark, root))
 
 
+def purchase_history_load(spark: SparkSession, root: str, folder: str | None = None,
+                          days: int = 31) -> DataFrame:
+    """Load the purchases into a clean history divided by purchase day, ``days`` days of loading at a
+    time, and report what each day holds."""
+    folder, purchases = folder or scratch_path(spark, "purchase-history"), _p(spark, root)
+    day = F.unix_date(ops.utc_date("LoadTime"))
+    first, last = purchases.agg(F.min(day), F.max(day)).first()
+    for start in range(first or 0, (last or 0) + 1, days):
+        load_purchases(purchases.where(day.between(start, start + days - 1)), folder)
+    return history_by_day(read_history(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views.
 
 _CENTS = "CAST(round(TransTotal * 100) AS BIGINT)"
@@ -339,3 +353,12 @@ SELECT CAST(floor(c.Age / 10) * 10 AS INTEGER) AS band, count(*) AS buyers,
        count(*) FILTER (WHERE d.days > 1) / count(*) AS share
 FROM d JOIN customers c ON d.CustID = c.CustID GROUP BY 1
 """
+
+PURCHASE_HISTORY_SQL = f"""
+SELECT CAST(TransTime AS DATE) AS day, count(*) AS purchases, CAST(sum(TransNumItems) AS BIGINT) AS items,
+       CAST(sum({_CENTS}) AS BIGINT) / 100.0 AS revenue, max(LoadTime) AS last_loaded
+FROM (SELECT DISTINCT ON (TransID) * FROM purchases)
+WHERE CustID IS NOT NULL AND TransTotal BETWEEN 10 AND 2000 AND TransNumItems BETWEEN 1 AND 15
+  AND abs(TransTotal * 100 - round(TransTotal * 100)) < 1e-6
+GROUP BY 1
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewise.functions.status import HEALTHY, is_sick
+from tablewise.functions.status import HEALTHY
 from tablewise.operators import graph, tracing
 from tablewise.sources import event_csv
 from tablewise.sources.tables import read_table
@@ -167,7 +167,7 @@ def split_event_lines_plain(spark: SparkSession, root: str) -> DataFrame:
 def exposed_from_event_files(spark: SparkSession, root: str) -> DataFrame:
     """Exposure traced straight from uploaded attendee CSV lines."""
     rows = event_csv.parse_event_csv(read_table(spark, root, "event_files"))
-    return tracing.exposed_attendees(rows, sick=is_sick("test", trim_controls=False))
+    return tracing.exposed_attendees(rows)
 
 
 def table_health_from_event_files(spark: SparkSession, root: str) -> DataFrame:
@@ -176,6 +176,16 @@ def table_health_from_event_files(spark: SparkSession, root: str) -> DataFrame:
     return tracing.table_health(rows, trim_controls=False)
 
 
+def attendee_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """One health timeline per attendee from repeated, late and contradictory illness reports."""
+    return tracing.attendee_status_history(read_table(spark, root, "reports"))
+
+
+def outbreak_tables(spark: SparkSession, root: str) -> DataFrame:
+    """How unlikely each table's number of sick people is by chance, to find where illness spread."""
+    return tracing.outbreak_tables(read_table(spark, root, "attendees"))
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views.
 
 _NORM = r"lower(regexp_replace(test, '^[\x00-\x20\x7f]+|[\x00-\x20\x7f]+$', '', 'g'))"
@@ -332,3 +342,24 @@ exposed AS (SELECT DISTINCT id, name, table_i FROM ({EXPOSED_FROM_REPORTS_SQL})
 SELECT e.id, e.name, e.table_i, c.sick_people, c.first_sick_report_at
 FROM exposed e JOIN cases c ON e.table_i = c.table_i
 """
+
+ATTENDEE_STATUS_HISTORY_SQL = f"""
+WITH r AS (SELECT id, {_NORM} AS status, coalesce(tested_at, received_at) AS valid_from, received_at FROM reports),
+one AS (SELECT DISTINCT ON (id, valid_from) id, valid_from, status FROM r WHERE status <> ''
+        ORDER BY id, valid_from, received_at DESC, status DESC),
+p AS (SELECT *, lag(status) OVER (PARTITION BY id ORDER BY valid_from) AS before FROM one)
+SELECT id, status, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to
+FROM p WHERE status IS DISTINCT FROM before
+"""
+
+OUTBREAK_TABLES_SQL = f"""
+WITH p AS (SELECT id, table_i, bool_or(coalesce({_NORM} = 'sick', false)) AS sick FROM attendees
+           WHERE table_i IS NOT NULL GROUP BY id, table_i),
+r AS (SELECT count(*) FILTER (sick) / count(*) AS rate FROM p),
+t AS (SELECT table_i, count(*) AS people, count(*) FILTER (sick) AS sick FROM p GROUP BY table_i)
+SELECT table_i, people, sick, people * rate AS expected,
+       list_sum(list_transform(range(sick, people + 1), lambda k: exp(
+           lgamma(people + 1) - lgamma(k + 1) - lgamma(people - k + 1) + k * ln(rate)
+           + (people - k) * ln(1 - rate)))) AS p_value
+FROM t, r WHERE sick > 0
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators import words as ops
+from tablewise.session import scratch_path
+from tablewise.sources.sinks import write_sorted
 from tablewise.sources.tables import read_table
 
 
@@ -64,6 +66,24 @@ def word_document_frequency(spark: SparkSession, root: str) -> DataFrame:
     return ops.word_document_frequency(_lines(spark, root))
 
 
+def file_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that best characterize each text file: frequent in it, rare in the others."""
+    return ops.file_keywords(_lines(spark, root))
+
+
+def description_top_words_by_basket(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent description words of each basket size."""
+    return ops.description_top_words_by_basket(read_table(spark, root, "purchases"))
+
+
+def word_index(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """A search index of all text lines: the files and lines of every word. It is written in order of
+    the words, so that looking one up reads only the part of the files that holds it."""
+    path = path or scratch_path(spark, "word-index")
+    write_sorted(ops.word_index(read_table(spark, root, "text_lines")), path, "word", "path")
+    return spark.read.parquet(path)
+
+
 # Reference SQL (DuckDB dialect). DuckDB's string_split keeps trailing empty pieces, so the
 # line is right-trimmed of spaces first, as the tokenizer does.
 
@@ -113,3 +133,29 @@ WORD_DOCUMENT_FREQUENCY_SQL = f"""
 SELECT word, count(DISTINCT path) AS files, count(*) AS count
 FROM ({_tokens_sql('text_lines', 'value', 'path')}) GROUP BY word
 """
+
+FILE_KEYWORDS_SQL = f"""
+WITH c AS (SELECT path, word, count(*) AS count FROM ({_tokens_sql('text_lines', 'value', 'path')})
+           WHERE word <> '' GROUP BY path, word),
+f AS (SELECT word, count(*) AS files FROM c GROUP BY word),
+n AS (SELECT count(DISTINCT path) AS n FROM text_lines),
+s AS (SELECT path, word, count, files, round(count * ln((n + 1) / (files + 1)), 6) AS score
+      FROM c JOIN f USING (word), n)
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS rank, word,
+       count, files, score
+FROM s WHERE score > 0 QUALIFY rank <= 10
+"""
+
+DESCRIPTION_TOP_WORDS_BY_BASKET_SQL = f"""
+WITH c AS (SELECT TransNumItems, word, count(*) AS count
+           FROM ({_tokens_sql('purchases', 'TransDesc', 'TransNumItems')}) WHERE word <> '' GROUP BY ALL)
+SELECT TransNumItems,
+       CAST(row_number() OVER (PARTITION BY TransNumItems ORDER BY count DESC, word) AS INTEGER) AS rank,
+       word, count, count / sum(count) OVER (PARTITION BY TransNumItems) AS share
+FROM c QUALIFY rank <= 10
+"""
+
+WORD_INDEX_SQL = f"""
+SELECT word, path, count(*) AS count, list_sort(list(DISTINCT line_no)) AS lines
+FROM ({_tokens_sql('text_lines', 'value', 'path', 'line_no')}) WHERE word <> '' GROUP BY word, path
+"""

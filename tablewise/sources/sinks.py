@@ -96,3 +96,10 @@ def preview(df: DataFrame, n: int = 20, width: int = 20) -> DataFrame:
                           F.concat(F.substring(text, 1, width - 3), F.lit("...")))
                    .otherwise(text).alias(field.name))
     return df.limit(n).select(*out)
+
+
+def write_sorted(df: DataFrame, path: str, *keys: str, block_bytes: int = 8 << 20) -> None:
+    """Write ``df`` as Parquet in order of ``keys``, across files too. A filter on the first key then
+    reads only the blocks whose range holds the value."""
+    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .write.option("parquet.block.size", block_bytes).parquet(path))

@@ -8,12 +8,22 @@ import os
 import duckdb
 import pytest
 
-from tablewise.plans import modelling, spending, tracing, words
+from tablewise.plans import customers, modelling, spending, tracing, words
 
 TABLES = ["attendees", "seating", "reports", "customers", "purchases", "text_lines",
           "event_files"]
 
 PAIRS = [
+    (spending.purchase_history_load, spending.PURCHASE_HISTORY_SQL),
+    (customers.customer_rfm_scores, customers.CUSTOMER_RFM_SCORES_SQL),
+    (customers.salary_band_overspend, customers.SALARY_BAND_OVERSPEND_SQL),
+    (customers.buyer_retention, customers.BUYER_RETENTION_SQL),
+    (customers.revenue_restatements, customers.REVENUE_RESTATEMENTS_SQL),
+    (tracing.attendee_status_history, tracing.ATTENDEE_STATUS_HISTORY_SQL),
+    (tracing.outbreak_tables, tracing.OUTBREAK_TABLES_SQL),
+    (words.file_keywords, words.FILE_KEYWORDS_SQL),
+    (words.description_top_words_by_basket, words.DESCRIPTION_TOP_WORDS_BY_BASKET_SQL),
+    (words.word_index, words.WORD_INDEX_SQL),
     (tracing.sick_attendees, tracing.SICK_ATTENDEES_SQL),
     (tracing.sick_attendee_lines, tracing.SICK_ATTENDEE_LINES_SQL),
     (tracing.reported_attendees, tracing.REPORTED_ATTENDEES_SQL),
