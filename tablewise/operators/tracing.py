@@ -9,7 +9,6 @@ Scale notes: every per-table question is one shuffle on ``table_i`` with map-sid
 aggregation, so a head table holding a large share of all rows is pre-combined in every task
 before the exchange. "Shares a table with a sick person" is a left-semi join against the
 distinct sick tables; adaptive execution splits a skewed table's partition of the large side.
-Nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from tablewise.functions.status import (
     DEFAULT_HEALTHY_VALUES, NOT_SICK, SICK, is_one_of, is_sick, normalize_status,
 )
 from tablewise.operators.ordered import hour_of, neighbour
+from tablewise.session import stored
 
 PERSON_COLUMNS = ["id", "name", "table_i", "test"]
 
@@ -66,14 +66,19 @@ def sick_tables(attendees: DataFrame, sick: Column | None = None) -> DataFrame:
 
 def exposed_attendees(attendees: DataFrame, sick: Column | None = None) -> DataFrame:
     """Distinct not-sick rows (all four columns compared, null equal to null) seated at a
-    non-null table that also holds a sick row."""
+    non-null table that also holds a sick row.
+
+    The sick tables are stored first: if they are few, no one is shuffled by table, and otherwise Spark
+    can split a hot table. Rows are then dealt out by all their columns before repeats are removed;
+    dealt by table, as the join leaves them, a hot table would again be one task."""
     sick = is_sick("test") if sick is None else sick
     flagged = attendees.select(*PERSON_COLUMNS, sick.alias("_sick"))
-    tables = (flagged.where(F.col("_sick") & F.col("table_i").isNotNull())
-              .select("table_i").distinct())
+    tables = stored(flagged.where(F.col("_sick") & F.col("table_i").isNotNull())
+                    .select("table_i").distinct(), "sick-tables")
     return (flagged.where(~F.col("_sick"))
             .join(tables, "table_i", "left_semi")
             .select(*PERSON_COLUMNS)
+            .repartition(*PERSON_COLUMNS)
             .distinct())
 
 

@@ -14,7 +14,7 @@ from tablewise.functions.money import cents, cents_to_amount
 from tablewise.operators.ordered import hour_of, running_total
 from tablewise.operators.purchases import utc_date
 from tablewise.sources.tables import CSV_TIMESTAMP_FORMAT
-from tablewise.streaming.snapshots import BatchLog, CombinedTable, VersionedTable
+from tablewise.streaming.snapshots import BatchLog, CombinedTable
 from tablewise.streaming.runner import start
 
 
@@ -134,71 +134,59 @@ def read_overspend_alerts(spark, output: str) -> DataFrame:
         "CustID", "Salary", "TransID", F.col("LoadTime").alias("alerted_at"), cents_to_amount("cents").alias("spent"))
 
 
+def _hours(output: str) -> CombinedTable:
+    return CombinedTable(f"{output}/result", ["window_start", "window_end"], {"purchases": F.sum, "cents": F.sum})
+
+
 def purchases_hourly_stream(purchases: DataFrame, output: str, checkpoint: str,
                             lateness_minutes: int = 120,
                             trigger: dict | None = None,
                             state_partitions: int | None = None) -> StreamingQuery:
     """Hourly distinct purchases and exact revenue by purchase time. Rows loaded more than
-    ``lateness_minutes`` after the purchase are left out; the watermark on ``TransTime`` lets Spark
-    drop an hour's state once no on-time row can reach it. Spark drops rows at the watermark
-    itself, so it trails by a minute more.
-
-    Each micro-batch replaces the changed hours in the result table (``<output>/result``), so
-    it always holds every hour seen so far. An hour is final once its end lies at or before
-    the newest on-time purchase time minus the lateness: rows arrive in load order, so every
-    later on-time row has a purchase time after that bound. Hours that became final in a batch
-    are appended once to ``<output>/final``.
+    ``lateness_minutes`` after the purchase are left out.
+
+    Each micro-batch adds its hours to ``<output>/result``. Rows arrive in load order, so an hour is
+    final once any row, late ones and copies included, was loaded ``lateness_minutes`` after its end:
+    later rows of that hour would be late. Hours that became final in a batch are appended once to
+    ``<output>/final``. ``<output>/counted`` holds the transactions counted so far and
+    ``<output>/clock`` the newest load time.
     """
-    on_time = purchases.where(
-        F.unix_micros("LoadTime") - F.unix_micros("TransTime")
-        <= F.lit(int(lateness_minutes) * 60_000_000))
-    unique = (on_time.withWatermark("TransTime", f"{int(lateness_minutes) + 1} minutes")
-              .dropDuplicates(["TransID", "TransTime"]))
-    hourly = (unique.groupBy(F.window("TransTime", "1 hour"))
-              .agg(F.count(F.lit(1)).alias("purchases"),
-                   F.sum(cents("TransTotal")).alias("cents"),
-                   F.max("TransTime").alias("latest"))
-              .select(F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "purchases",
-                      F.coalesce(cents_to_amount("cents"), F.lit(0.0)).alias("revenue"),
-                      "latest"))
-    table = VersionedTable(f"{output}/result", ["window_start"])
-    final = BatchLog(f"{output}/final")
-    lag_us = int(lateness_minutes) * 60_000_000
-
-    def bounds(previous: DataFrame | None, changed: DataFrame) -> tuple[int | None, int]:
-        """Microseconds since the epoch up to which every hour was final before this batch,
-        and is final after it, from one aggregation over the previous version and the batch."""
-        latest = changed.select(F.unix_micros("latest").alias("_t"), F.lit(False).alias("_old"))
-        if previous is not None:
-            latest = previous.select(F.unix_micros("latest").alias("_t"),
-                                     F.lit(True).alias("_old")).unionByName(latest)
-        row = latest.agg(F.max(F.when(F.col("_old"), F.col("_t"))).alias("before"),
-                         F.max("_t").alias("now")).first()
-        before = None if row.before is None else row.before - lag_us
-        return before, row.now - lag_us
+    output = output.rstrip("/")
+    hours, counted, final = _hours(output), BatchLog(f"{output}/counted"), BatchLog(f"{output}/final")
+    clock = CombinedTable(f"{output}/clock", ["lateness"], {"loaded": F.max})
+    lag = int(lateness_minutes) * 60_000_000
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
-        if not changed.isEmpty():
-            spark = changed.sparkSession
-            before, now = bounds(table.read(spark, before=batch_id), changed)
-            table.replace(changed, batch_id)
-            end_us = F.unix_micros("window_end")
-            closed = table.read(spark, before=batch_id + 1).where(end_us <= F.lit(now))
-            if before is not None:
-                closed = closed.where(end_us > F.lit(before))
-            final.append(closed.drop("latest"), batch_id)
-        changed.unpersist()
-
-    return start(hourly.writeStream.outputMode("update").foreachBatch(merge),
-                 checkpoint, trigger,
+        spark = batch.sparkSession
+        batch = batch.select("TransID", "TransTime", "TransTotal", "LoadTime").persist()
+        now = batch.select(F.lit(lag).alias("lateness"), F.unix_micros("LoadTime").alias("loaded"))
+        newest = now.agg(F.max("loaded")).first()[0]
+        if newest is not None:
+            earlier = clock.read(spark, before=batch_id)
+            before = None if earlier is None else earlier.first().loaded
+            on_time = F.unix_micros("LoadTime") - F.unix_micros("TransTime") <= F.lit(lag)
+            fresh = _uncounted(batch.where(on_time), counted, batch_id).persist()
+            hours.add(fresh.select(F.window("TransTime", "1 hour").alias("w"), F.lit(1).alias("purchases"),
+                                   cents("TransTotal").alias("cents"))
+                      .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                              "purchases", "cents"), batch_id)
+            counted.append(fresh.select("TransID", "load_day"), batch_id)
+            clock.add(now, batch_id)
+            closes = F.unix_micros("window_end") + F.lit(lag)
+            closed = hours.read(spark, before=batch_id + 1).where(closes <= newest)
+            final.append(closed if before is None else closed.where(closes > before), batch_id)
+            fresh.unpersist()
+        batch.unpersist()
+
+    return start(purchases.writeStream.foreachBatch(merge), checkpoint, trigger,
                  spark=purchases.sparkSession, state_partitions=state_partitions)
 
 
 def read_hourly(spark, output: str, final_only: bool = False) -> DataFrame:
     """The hourly table of :func:`purchases_hourly_stream`: every hour seen so far, or with
     ``final_only`` only the hours that can no longer change."""
-    if final_only:
-        return BatchLog(f"{output}/final").read(spark)
-    return VersionedTable(f"{output}/result", []).read(spark).drop("latest")
+    output = output.rstrip("/")
+    table = BatchLog(f"{output}/final") if final_only else _hours(output)
+    return table.read(spark).select(
+        "window_start", "window_end", F.col("purchases").cast("bigint").alias("purchases"),
+        F.coalesce(cents_to_amount("cents"), F.lit(0.0)).alias("revenue"))

@@ -1,6 +1,8 @@
 """Hot keys: one table with a third of all registrations, one customer with a third of all
 purchases. Results with broadcasts off and skewed partitions split must equal the defaults."""
 
+from contextlib import contextmanager
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,19 +44,25 @@ def _rounded(df):
     return [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows(df)]
 
 
-def _both(spark, build):
-    default = _rounded(build())
-    saved = {k: spark.conf.get(k, None) for k in FORCED}
-    for k, v in FORCED.items():
+@contextmanager
+def _settings(spark, settings):
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        forced = _rounded(build())
+        yield
     finally:
         for k, v in saved.items():
             if v is None:
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def _both(spark, build):
+    default = _rounded(build())
+    with _settings(spark, FORCED):
+        forced = _rounded(build())
     return default, forced
 
 
@@ -73,6 +81,17 @@ def test_hot_table(spark, skewed):
         assert default == forced and default
 
 
+@pytest.mark.parametrize("report", [
+    lambda people: tracing.exposed_attendees(people),
+    lambda people: tracing.exposed_from_reports(people.drop("test"), people.select("id", "test"))])
+def test_hot_table_is_split(spark, skewed, report):
+    """The tasks that join the people of a table hold parts of the hot one."""
+    with _settings(spark, FORCED | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = report(skewed[0])
+        found.collect()
+        assert "SortMergeJoin(skew=true) [table_i" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hot_customer(spark, skewed):
     _, customers, shop = skewed
     for build in (lambda: purchases.overspenders(shop, customers),

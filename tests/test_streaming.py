@@ -103,7 +103,7 @@ def test_purchase_streams(spark, workdir):
     hourly = rows(purchases.read_hourly(spark, f"{workdir}/c/out"))
     assert hourly == [(_ts(1, 0), _ts(1, 1), 3, 299.99), (_ts(1, 1), _ts(1, 2), 2, 20.0),
                       (_ts(1, 5), _ts(1, 6), 1, 100.0)]
-    # The newest on-time purchase is at 05:00, so hours ending by 03:00 are final, once each.
+    # The newest row was loaded at 05:01, so hours ending by 03:01 are final, once each.
     final = rows(purchases.read_hourly(spark, f"{workdir}/c/out", final_only=True))
     assert final == hourly[:2]
 
@@ -126,6 +126,18 @@ def test_purchase_exactly_two_hours_late_is_on_time(spark, workdir):
         (_ts(1, 2), _ts(1, 3), 1, 20.0), (_ts(1, 4), _ts(1, 5), 2, 20.0)]
 
 
+def test_late_rows_and_copies_make_hours_final(spark, workdir):
+    on_time = _purchase(1, 1, 10.0, _ts(1, 10, 30), _ts(1, 10, 40))
+    # Made-up rows: one far too late to count, loaded at 12:59, then another at 14:00, then a copy of it.
+    late, later = _purchase(2, 1, 20.0, _ts(1, 1), _ts(1, 12, 59)), _purchase(3, 1, 20.0, _ts(1, 1), _ts(1, 14))
+    hour = (_ts(1, 10), _ts(1, 11), 1, 10.0)
+    for name, batches, final in (("open", [[on_time], [late]], []), ("final", [[on_time], [late], [later], [later]], [hour])):
+        _replay(spark, batches, PURCHASES, f"{workdir}/{name}",
+                lambda s, o, c: purchases.purchases_hourly_stream(s, o, c))
+        assert rows(purchases.read_hourly(spark, f"{workdir}/{name}/out")) == [hour]
+        assert rows(purchases.read_hourly(spark, f"{workdir}/{name}/out", final_only=True)) == final
+
+
 def test_word_count_stream(spark, workdir):
     batches = [[(1, "f", 1, "a b"), (2, "f", 2, "")], [(3, "f", 3, "  b")],
                [(4, "g", 1, None), (5, "g", 2, "a a ")], [(6, "g", 3, "Z")]]

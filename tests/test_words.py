@@ -1,6 +1,11 @@
 """Tokenising and counting words."""
 
+import math
+
+from pyspark.sql import functions as F
+
 from tablewise.operators import words
+from tablewise.sources.sinks import write_sorted
 
 from .conftest import rows
 
@@ -89,3 +94,38 @@ def test_tokens_match_single_space_split(spark):
         assert [got[i] for i in range(len(lines))] == [_jvm_split(v) for v in lines]
 
     check()
+
+
+def test_file_keywords(spark):
+    # Made-up files: "all" is in each of them, "b" in two.
+    lines = spark.createDataFrame(
+        [("x", "all a a b"), ("x", " b a"), ("y", "all b"), ("z", "all c d"), ("w", "all"), ("w", None)],
+        "path string, value string")
+    once, twice = math.log(5 / 2), math.log(5 / 3)
+    assert rows(words.file_keywords(lines, k=2)) == [
+        ("x", 1, "a", 3, 1, round(3 * once, 6)), ("x", 2, "b", 2, 2, round(2 * twice, 6)),
+        ("y", 1, "b", 1, 2, round(twice, 6)), ("z", 1, "c", 1, 1, round(once, 6)), ("z", 2, "d", 1, 1, round(once, 6))]
+
+
+def test_top_words_by_basket(spark):
+    shop = spark.createDataFrame(
+        [(1, "red  Red red"), (1, "blue"), (2, None), (None, "\U0001f600 ￮ ￮"), (None, "\U0001f600 z")],
+        "TransNumItems int, TransDesc string")
+    found = words.description_top_words_by_basket(shop, k=2)
+    # Ties follow code points, in which the emoji comes after the other sign.
+    assert rows(found) == [(1, 1, "red", 2, 0.5), (1, 2, "Red", 1, 0.25), (None, 1, "￮", 2, 0.4),
+                           (None, 2, "\U0001f600", 2, 0.4)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    exchange = plan.index("Exchange hashpartitioning(TransNumItems")
+    assert "row_number(), 2, Partial" in plan[exchange:]  # each task passes on its best words only
+
+
+def test_word_index_is_searched_without_reading_it_whole(spark, workdir):
+    lines = spark.createDataFrame([("f", 2, "b a a"), ("f", 1, "a "), ("g", 1, "A"), ("g", 2, None), ("g", 3, "")],
+                                  "path string, line_no int, value string")
+    write_sorted(words.word_index(lines), f"{workdir}/index", "word", "path")
+    index = spark.read.parquet(f"{workdir}/index")
+    assert rows(index) == [("A", "g", 1, [1]), ("a", "f", 3, [1, 2]), ("b", "f", 1, [2])]
+    found = index.where(F.col("word") == "a")
+    assert rows(found) == [("a", "f", 3, [1, 2])]
+    assert "EqualTo(word,a)" in found._jdf.queryExecution().executedPlan().toString()
