@@ -27,8 +27,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewise.llm.text import LOWER, read, training_rows, utf8, word_hashes
+from tablewise.llm.text import LOWER, lean_queries, read, training_rows, utf8, word_hashes
 from tablewise.session import scratch_path
+from tablewise.sources.files import remove_own_folder
 
 #: Stands for the end of a text among the words.
 END = b"\n"
@@ -199,7 +200,7 @@ def _weigh_far(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(total)], ["name", "score"])
 
 
-def weigh_events(events: DataFrame, task_events: int = 1_000_000) -> DataFrame:
+def weigh_events(events: DataFrame, task_events: int = 400_000) -> DataFrame:
     """``name, score`` of a stored table of distinct events ``name, count``: :func:`weigh_contexts`,
     with about ``task_events`` of them in a task."""
     nodes = "name bigint, a double, b double, c double"
@@ -222,11 +223,11 @@ def _finder(names: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     def slots(values: np.ndarray) -> np.ndarray:
         return (values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
 
-    table = np.zeros(1 << bits, np.int64)
+    table = np.zeros(1 << bits, np.int32)
     table[slots(names)] = np.arange(len(names))
 
     def find(values: np.ndarray) -> np.ndarray:
-        at = table[slots(values)]
+        at = table[slots(values)].astype(np.int64)
         missed = np.flatnonzero(names[at] != values)
         at[missed] = np.searchsorted(names, values[missed])
         return at
@@ -277,15 +278,41 @@ def _count_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 marked, times = np.unique(marked, return_counts=True)
                 waiting.append((marked >> 1, times * (marked & 1)))
                 held += len(marked)
-                if held > 4_000_000:
+                if held > 1_500_000:
                     waiting = [merged()]
                     held = len(waiting[0][0])
     if waiting:
         yield rows()
 
 
+#: What a block knows of its words and events, many to a row.
+_LIST = "block bigint, names binary, scores binary, seen binary"
+
+
+def _lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather ``block, name, score, seen`` by block, which takes a fraction of the space of rows."""
+    def gathered(rows: pa.Table) -> pa.RecordBatch:
+        blocks, *columns = (column.to_numpy() for column in rows.columns)
+        order = np.argsort(blocks, kind="stable")
+        runs = list(_runs(blocks[order]))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block for block, _, _ in runs], pa.int64()),
+             *(pa.array([values[order[a:b]].tobytes() for _, a, b in runs], pa.binary()) for values in columns)],
+            ["block", "names", "scores", "seen"])
+
+    waiting, held = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        held += batch.num_rows
+        if held > 200_000:
+            yield gathered(pa.Table.from_batches(waiting))
+            waiting, held = [], 0
+    if held:
+        yield gathered(pa.Table.from_batches(waiting))
+
+
 def _score_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Score texts by the words and events of their block, which come before them."""
+    """Score texts by the words and events of their block, whose lists come before them."""
     current, waiting, table = None, [], None
     for batch in batches:
         for block, start, end in _runs(batch.column(0).to_numpy()):
@@ -294,14 +321,15 @@ def _score_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             run = batch.slice(start, end - start)
             known = run.column(6).null_count
             if known:
-                waiting.append([run.column(i)[:known].to_numpy(zero_copy_only=False) for i in (1, 2, 3)])
+                waiting.append([np.frombuffer(b"".join(run.column(i)[:known].to_pylist()), kind)
+                                for i, kind in ((1, np.int64), (2, np.float64), (3, np.bool_))])
             if known == len(run):
                 continue
             if table is None:
-                columns = [np.concatenate(part) for part in zip(*waiting)]
-                order = np.argsort(columns[0])
-                names, scores, seen = (column[order] for column in columns)
-                table, waiting = (_finder(names), scores, seen), []
+                names, scores, seen = (np.concatenate(part) for part in zip(*waiting))
+                waiting, order = [], np.argsort(names)
+                names, scores, seen = names[order], scores[order], seen[order]
+                table = _finder(names), scores, seen
             find, scores, seen = table
             texts = run.slice(known)
             for part in _slices(texts.column(6)):
@@ -312,22 +340,30 @@ def _score_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     [texts.column(4)[part], pc.invert(texts.column(5)[part]), pa.array(lengths),
                      pa.array(np.add.reduceat(seen[at].astype(np.int64), first)),
                      pa.array(np.add.reduceat(scores[at], first)), pa.array(score / np.log(10)),
-                     pc.binary_length(texts.column(6)[part]).cast(pa.int64())],
+                     pa.array(sizes)],
                     ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "bytes"])
 
 
-def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0, block_bytes: int = 1 << 26) -> DataFrame:
+def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0, block_bytes: int = 1 << 26,
+                turns: int = 4) -> DataFrame:
     """Score every text of ``doc_id, text``.
 
     Returns ``doc_id, held_out, n_tokens, n_known`` (seen in training)``, train_tokens, base_score,
-    score`` (log10 probabilities) and ``bits_per_byte``. ``block_bytes`` is how much text shares
-    one list of words and events.
+    score`` (log10 probabilities) and ``bits_per_byte``, over the bytes that the model reads: words
+    with a space after each, and the end. ``block_bytes`` is how much text shares one list of words and
+    events. Blocks meet their lists in ``turns`` parts, so that only a part of the texts is being
+    shuffled at a time.
     """
+    with lean_queries(docs.sparkSession):
+        return _score_texts(docs, folds, held_out, block_bytes, turns)
+
+
+def _score_texts(docs: DataFrame, folds: int, held_out: int, block_bytes: int, turns: int) -> DataFrame:
     spark = docs.sparkSession
     path = scratch_path(spark, "context-tree")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{path}/{name}")
+        table.write.option("compression", "zstd").parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
     texts = stored(docs.select(F.col("doc_id").cast("bigint").alias("key"),
@@ -339,16 +375,26 @@ def score_texts(docs: DataFrame, folds: int = 10, held_out: int = 0, block_bytes
     totals = words.agg(F.sum("count"), F.count(F.when(F.col("count") > 0, 1))).first()
     trained, distinct = totals[0] or 0, totals[1] or 0
     floor = 0.1 * (distinct + 1) + trained
-    scores = (weigh_events(names.where(F.col("name") >= 0)).withColumn("seen", F.lit(False))
-              .union(words.select("name", F.log10((F.col("count") + 0.1) / F.lit(floor)), F.col("count") > 0)))
-    lists = parts.select("block", "name").join(scores, "name").select("block", "name", "score", "seen")
-    scored = (lists.unionByName(texts, allowMissingColumns=True)
-              .repartition("block").sortWithinPartitions("block", F.col("text").isNotNull())
-              .mapInArrow(_score_blocks, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
-                          "base_score double, score double, bytes bigint"))
-    return scored.select(
+    scores = stored(weigh_events(names.where(F.col("name") >= 0)).withColumn("seen", F.lit(False))
+                    .union(words.select("name", F.log10((F.col("count") + 0.1) / F.lit(floor)), F.col("count") > 0)),
+                    "scores")
+    # A block's number begins with the scan task it comes from, so a range of numbers is a part of the files.
+    tasks = ((texts.agg(F.max("block")).first()[0] or 0) >> 32) + 1
+    edges = [(tasks * turn // turns) << 32 for turn in range(turns + 1)]
+    for turn, (low, high) in enumerate(zip(edges, edges[1:])):
+        here = (F.col("block") >= low) & (F.col("block") < high)
+        lists = (parts.where(here).select("block", "name").join(scores, "name")
+                 .select("block", "name", "score", "seen").mapInArrow(_lists, _LIST))
+        (lists.unionByName(texts.where(here), allowMissingColumns=True)
+         .repartition("block").sortWithinPartitions("block", F.col("text").isNotNull())
+         .mapInArrow(_score_blocks, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
+                     "base_score double, score double, bytes bigint")
+         .write.parquet(f"{path}/scored/turn={turn}"))
+    for name in ("texts", "parts", "names", "scores"):
+        remove_own_folder(spark, f"{path}/{name}")
+    return spark.read.parquet(f"{path}/scored").select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(trained).cast("bigint").alias("train_tokens"),
-        "base_score", "score", (-F.col("score") * float(np.log2(10)) / (F.col("bytes") + 1)).alias("bits_per_byte"))
+        "base_score", "score", (-F.col("score") * float(np.log2(10)) / F.col("bytes")).alias("bits_per_byte"))
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

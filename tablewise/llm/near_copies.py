@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -33,9 +32,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.llm.passages import repeat_sketch
-from tablewise.llm.text import LOWER, mix, read, utf8, window_hashes, word_hashes
+from tablewise.llm.text import LOWER, lean_queries, mix, read, utf8, window_hashes, word_hashes
 from tablewise.operators.graph import connected_labels
 from tablewise.session import scratch_path
+from tablewise.sources.files import remove_own_folder
 
 _SEEDS = 4
 
@@ -136,19 +136,6 @@ def _similar(percent: int):
     return similar
 
 
-@contextmanager
-def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Let Spark remove the shuffle files of a query when it ends. Otherwise those of all rounds
-    stay on disk until the driver next collects garbage."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def linked_groups(docs: DataFrame, n: int = 4, percent: int = 85, bits: int = 27,
                   key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` in 100.
@@ -156,7 +143,7 @@ def linked_groups(docs: DataFrame, n: int = 4, percent: int = 85, bits: int = 27
     Returns one row per document: ``key, n_shingles`` (the size of its set)``, component_id`` (the
     smallest key reachable by links).
     """
-    with _shuffles_removed(docs.sparkSession):
+    with lean_queries(docs.sparkSession):
         return _linked_groups(docs, n, percent, bits, key, text)
 
 
@@ -171,6 +158,11 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
         table.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
+    def drop(*names: str) -> None:
+        """Remove tables of this run that no later step reads."""
+        for name in names:
+            remove_own_folder(spark, f"{path}/{name}")
+
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per document its set's hash and size, and its signatures and profile, which only the
         first of equal sets in a batch lists."""
@@ -194,8 +186,6 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
     measured = stored(docs.mapInArrow(
         measure, "key bigint, node bigint, size bigint, signatures binary, profile binary"),
         "documents")
-    sets = (measured.where(F.col("key").isNotNull() & F.col("node").isNotNull())
-            .groupBy("node").agg(F.min("key").alias("first")))
     listed = measured.where(F.col("key").isNotNull() & F.col("signatures").isNotNull())
     sketch = spark.sparkContext.broadcast(
         repeat_sketch(listed.select("signatures"), lambda data: np.frombuffer(data, np.uint64), bits))
@@ -224,6 +214,11 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
 
     profiles = stored(measured.where(F.col("profile").isNotNull()).select("node", "profile")
                       .dropDuplicates(["node"]), "profiles")
+    measured = stored(measured.select("key", "node", "size"), "sizes")
+    drop("documents")
+    sketch.destroy()
+    sets = (measured.where(F.col("key").isNotNull() & F.col("node").isNotNull())
+            .groupBy("node").agg(F.min("key").alias("first")))
 
     def collect_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,6 +251,7 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
                  .join(grams.select(F.col("node").alias("pivot"), F.col("grams").alias("others")), "pivot")
                  .where(_similar(percent)("grams", "others")).select("pivot", "node").distinct())
         found = stored(found, f"links-{turn}")
+        drop(f"pairs-{turn}", f"wanted-{turn}", f"grams-{turn}")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             grouped = links.select(F.col("node").alias("id"), F.col("pivot").alias("table_i")).unionByName(
@@ -266,8 +262,10 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
         apart = F.min("label").over(one) != F.max("label").over(one)
         left = stored(left.where(F.col("members") > done + width + 1).withColumn("apart", apart)
                       .where("apart").drop("apart"), f"members-{turn}")
+        drop(f"members-{turn - 1}" if turn else "members")
         done, width, turn = done + width, 8 * width, turn + 1
 
+    drop("profiles")
     if labels is None:
         joined = sets.withColumn("component_id", F.col("first"))
     else:

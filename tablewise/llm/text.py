@@ -7,13 +7,16 @@ every process; two different words or windows are taken to have different hashes
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Distinct words a process remembers before it starts afresh; bounds its memory.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -79,3 +82,22 @@ def training_rows(key: str, folds: int, held_out: int) -> Column:
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
+
+
+@contextmanager
+def lean_queries(spark: SparkSession, batch_rows: int = 1000) -> Iterator[None]:
+    """Settings for an operator that runs several queries one after another over whole texts.
+
+    Spark removes a query's shuffle files when it ends, which otherwise stay until the driver next
+    collects garbage, and hands texts to Python in small batches.
+    """
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+                "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
