@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewise.operators import customers as ops
+from tablewise.operators.forecast import customer_spend_forecast as customer_forecast
 from tablewise.session import stored
 from tablewise.sources.tables import read_table
 
@@ -43,6 +46,12 @@ def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
     return ops.revenue_restatements(_purchases(spark, root))
 
 
+def customer_spend_forecast(spark: SparkSession, root: str,
+                            cutoff: datetime.datetime = datetime.datetime(2026, 3, 18)) -> DataFrame:
+    """What each customer is expected to spend in the two weeks from ``cutoff`` on, beside what they spent."""
+    return customer_forecast(_purchases(spark, root), _customers(spark, root), cutoff, days=14)
+
+
 # Reference SQL (DuckDB dialect) over the tables registered as views.
 
 _CENTS = "CAST(round(TransTotal * 100) AS BIGINT)"

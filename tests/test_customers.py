@@ -6,6 +6,7 @@ import random
 import pytest
 
 from tablewise.operators import customers as ops
+from tablewise.operators.forecast import customer_spend_forecast as ops_forecast
 from tablewise.schemas import PURCHASES
 from tablewise.sources.files import list_names
 from tablewise.sources.history import history_by_day, load_purchases, read_history, read_quarantine
@@ -116,3 +117,21 @@ def test_history_load(spark, workdir, batches):
         (DATE(2026, 1, 1), 2, 5, 40.5, _at(1, 3)), (DATE(2026, 1, 2), 1, 1, 20.0, _at(1, 2)),
         (DATE(2026, 1, 3), 1, 1, 11.0, _at(1, 3))]
     assert rows(read_quarantine(spark, workdir).select("TransID", "reason")) == [(3, "null_customer"), (5, "bad_total")]
+
+
+def test_forecast(spark):
+    # Made-up purchases from 1 January on; the forecast is made on the 11th for the two days after.
+    cutoff = _at(1, 11, 0)
+    shop = [_row(i, 1, 10.0, _at(1, 1 + i, 0)) for i in range(10)] + [_row(20, 2, 40.0, _at(1, 5))]
+    later = [_row(30, 1, 7.0, _at(1, 11)), _row(31, 1, None, _at(1, 12)), _row(32, 2, 9.0, _at(1, 13, 0)),
+             _row(33, 3, 5.0, _at(1, 11, 0)), _row(34, 1, 900.0, _at(1, 9), _at(1, 11))]
+    buyers = _customers(spark, 1, 2, 3, 4)
+    found = rows(ops_forecast(spark.createDataFrame(shop + later + later, PURCHASES), buyers, cutoff, 2, even_after=1))
+    mean = 140 / 11
+    assert [row[0] for row in found] == [1, 2, 3, 4]
+    assert [row[1] for row in found] == pytest.approx([0.2 * 10 * (100 + mean) / 11, 0.2 * (40 + mean) / 2, 0, 0])
+    assert [row[2] for row in found] == [7.0, 0.0, 5.0, 0.0]
+    # What is loaded at the cutoff or later changes no forecast.
+    alone = rows(ops_forecast(spark.createDataFrame(shop, PURCHASES), buyers, cutoff, 2, even_after=1))
+    assert [row[:2] for row in alone] == [row[:2] for row in found]
+    assert {row[1] for row in ops_forecast(spark.createDataFrame([], PURCHASES), buyers, cutoff).collect()} == {0.0}
