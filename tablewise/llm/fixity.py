@@ -1,18 +1,20 @@
-"""WARC records and a Merkle audit of their replicas.
-
-Pages become WARC response records laid end to end in files of bounded size. Every record has a
-digest. Records are hashed in ordered ranges of offsets, ranges into files, files into buckets
-and buckets into one root. Two replicas with equal roots are equal; otherwise only branches with
-different hashes are followed down to the damaged records, so an audit of a sound archive
-compares one row and a damaged one reads only the branches concerned.
-
-A null payload is an empty record; null page ids are numbered by their content's hash. Repeated
-pages are separate records.
+"""WARC files and a Merkle audit of their replicas.
+
+Pages are written as WARC response records, end to end in files of a bounded number of records. An
+audit reads the stored bytes back. Records are found by the line that opens each, not by the lengths
+in their headers, so one damaged record does not hide those after it, and a large file is read in
+several tasks. Every record has a digest. Records are hashed in ordered ranges of offsets, ranges
+into files, files into buckets and buckets into one root. Two replicas with equal roots are equal;
+otherwise only branches with different hashes are followed down to the damaged records.
+
+A null payload is an empty record and a null page id is left out of the header. Repeated pages are
+separate records. A page that itself holds a record's opening line counts as two records in every
+replica. If damage hides the opening line of a record, it counts as the end of the record before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.session import scratch_path
@@ -22,41 +24,76 @@ from tablewise.session import scratch_path
 LEVELS = [([], "bucket"), (["bucket"], "file"), (["bucket", "file"], "span"),
           (["bucket", "file", "span"], "offset")]
 
+#: The line that opens a record, and what ends it.
+OPENING, ENDING = "WARC/1.1\r\n", "\r\n\r\n"
+
 
-def warc_record(url: str | Column, payload: str | Column, captured: str) -> Column:
+def warc_record(url: str | Column, payload: str | Column, captured: str,
+                page_id: str | Column | None = None) -> Column:
     """The bytes of one response record: headers, a blank line, the payload, two line ends."""
     body = F.coalesce((F.col(payload) if isinstance(payload, str) else payload).cast("binary"),
                       F.lit(b""))
-    target = F.coalesce(F.col(url) if isinstance(url, str) else url, F.lit(""))
+    target = F.regexp_replace(F.coalesce(F.col(url) if isinstance(url, str) else url, F.lit("")),
+                              r"[\r\n]", " ")
     digest = F.sha2(body, 256)
+    number = F.lit(None) if page_id is None else F.col(page_id) if isinstance(page_id, str) else page_id
     head = F.concat(
-        F.lit("WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:sha256:"),
+        F.lit(OPENING),
+        F.coalesce(F.concat(F.lit("X-Page-ID: "), number.cast("string"), F.lit("\r\n")), F.lit("")),
+        F.lit("WARC-Type: response\r\nWARC-Record-ID: <urn:sha256:"),
         F.sha2(F.concat_ws(" ", target, digest), 256),
         F.lit(">\r\nWARC-Date: " + captured + "\r\nWARC-Target-URI: "), target,
         F.lit("\r\nWARC-Payload-Digest: sha256:"), digest,
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
         F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
-    return F.concat(head.cast("binary"), body, F.lit(b"\r\n\r\n"))
+    return F.concat(head.cast("binary"), body, F.lit(ENDING.encode()))
+
+
+def write_archive(pages: DataFrame, folder: str, captured: str = "1970-01-01T00:00:00Z",
+                  records_per_file: int = 50_000) -> None:
+    """Write ``page_id, url, html`` as WARC files into a new folder.
+
+    Every task writes the pages it reads, so nothing is shuffled.
+    """
+    record = warc_record("url", "html", captured, "page_id")
+    unended = F.substring(record, F.lit(1), F.octet_length(record) - len(ENDING))
+    (pages.select(unended.cast("string").alias("record")).write
+     .option("lineSep", ENDING).option("maxRecordsPerFile", records_per_file).text(folder))
+
+
+def archived_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored records, without their opening lines: ``file, block, place, record``.
+
+    ``block`` and ``place`` order the records of a file. What lies before the first opening line, in
+    sound files nothing, is a record as well. Names of files lose the identifier of the job that
+    wrote them.
+    """
+    return (spark.read.option("lineSep", OPENING).text(folder)
+            .select(F.regexp_replace("_metadata.file_name", "-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "")
+                    .alias("file"),
+                    F.col("_metadata.file_block_start").alias("block"),
+                    F.monotonically_increasing_id().alias("place"),
+                    F.col("value").cast("binary").alias("record")))
 
 
-def archive_manifest(pages: DataFrame, captured: str = "1970-01-01T00:00:00Z",
-                     pages_per_file: int = 1000) -> DataFrame:
-    """Where each page's record lies: ``file, offset, length, page_id, digest``.
+def archive_manifest(records: DataFrame) -> DataFrame:
+    """Where each stored record lies: ``file, offset, length, page_id, digest``.
 
-    A file takes the pages of one range of ids. Records are hashed before they are put in order,
-    so their bytes are never shuffled.
+    Records are hashed where they are read, so their bytes are never shuffled.
     """
-    record = warc_record("url", "html", captured)
-    hashed = pages.select("page_id", F.coalesce("page_id", F.xxhash64("url", "html")).alias("_at"),
-                          record.alias("_record"))
-    hashed = hashed.select("page_id", "_at", F.octet_length("_record").cast("bigint").alias("length"),
-                           F.sha2("_record", 256).alias("digest"))
-    number = F.floor(F.col("_at") / F.lit(pages_per_file))
-    before = (Window.partitionBy("file").orderBy("_at", "digest")
+    head = F.substring_index(F.col("record").cast("string"), "\r\n\r\n", 1)
+    page_id = F.regexp_extract(head, r"(?:^|\n)X-Page-ID: (-?[0-9]+)(?:\r|$)", 1).try_cast("bigint")
+    hashed = records.select("file", "block", "place", page_id.alias("page_id"),
+                            F.octet_length("record").cast("bigint").alias("bytes"),
+                            F.sha2("record", 256).alias("digest"))
+    before = (Window.partitionBy("file").orderBy("block", "place")
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (hashed.withColumn("file", F.format_string("pages-%d.warc", number))
-            .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-            .select("file", "offset", "length", "page_id", "digest"))
+    opening = F.lit(len(OPENING))
+    placed = hashed.withColumn("before", F.sum(F.col("bytes") + opening).over(before))
+    return (placed.where("before is not null or bytes > 0")
+            .select("file", F.coalesce(F.col("before") - opening, F.lit(0)).alias("offset"),
+                    F.when(F.col("before").isNull(), F.col("bytes"))
+                    .otherwise(F.col("bytes") + opening).alias("length"), "page_id", "digest"))
 
 
 def hash_tree(manifest: DataFrame, span_bytes: int = 1 << 20, buckets: int = 1024) -> list[DataFrame]:
