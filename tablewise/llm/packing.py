@@ -4,9 +4,11 @@ Documents longer than a sequence fill whole sequences first; what is left of eve
 dealt to as few sequences as can hold it. Karmarkar and Karp's differencing repeatedly takes the
 two partial partitions with the greatest imbalance and merges them with opposing sides, the
 fullest sequences of one with the emptiest of the other, which leaves sequences of nearly equal
-length. If one still exceeds the capacity, the number of sequences rises by one.
+length. What still exceeds the capacity of one is cut off and moved to a sequence with room. Pieces
+are not cut below a least length; where that leaves a sequence too full, the number of sequences
+rises by one.
 
-Some documents are cut into short pieces that even out the last imbalances. Work is done on
+Work is done on
 batches of documents inside the tasks that tokenise them, so nothing is shuffled, no batch
 grows with the input and a hot source does not matter. An empty or null text still has its end
 token. Repeated rows are packed once each.
@@ -68,38 +70,57 @@ def _flat(items: tuple) -> list[int]:
     return found
 
 
-def pack_lengths(lengths: list[int], capacity: int) -> list[list[int]]:
-    """Indices of ``lengths`` per sequence, in as few sequences as differencing can fill."""
+def relieve(sets: list[list[tuple[int, int, int]]], capacity: int, least: int) -> bool:
+    """Cut what exceeds the capacity off full sets and move it to those with room.
+
+    Sets hold ``(index, start, length)`` and change in place. No part gets shorter than ``least``;
+    if that leaves a set too full, the result is false.
+    """
+    totals = [sum(length for _, _, length in members) for members in sets]
+    rooms = [(total - capacity, k) for k, total in enumerate(totals) if total < capacity]
+    heapq.heapify(rooms)
+    for k in sorted(range(len(sets)), key=totals.__getitem__, reverse=True):
+        excess = totals[k] - capacity
+        while excess > 0:
+            place = max(range(len(sets[k])), key=lambda i: sets[k][i][2])
+            index, start, length = sets[k][place]
+            room, into = heapq.heappop(rooms) if rooms else (0, k)
+            moved = min(max(excess, least), -room, length - least)
+            if moved < least:
+                return False
+            sets[k][place] = (index, start, length - moved)
+            sets[into].append((index, start + length - moved, moved))
+            if room + moved < 0:
+                heapq.heappush(rooms, (room + moved, into))
+            excess -= moved
+    return True
+
+
+def pack_pieces(lengths: list[int], capacity: int, least: int) -> list[list[tuple[int, int, int]]]:
+    """``(index, start, length)`` of the pieces per sequence, in as few sequences as differencing
+    and cuts into parts of ``least`` and more can fill."""
     ways = max(1, -(-sum(lengths) // capacity))
     while True:
-        sets = difference(lengths, ways)
-        if all(total <= capacity for total, _ in sets):
-            return [indices for _, indices in sets]
+        sets = [[(i, 0, lengths[i]) for i in indices] for _, indices in difference(lengths, ways)]
+        sets += [[] for _ in range(ways - len(sets))]
+        if relieve(sets, capacity, least):
+            return [members for members in sets if members]
         ways += 1
 
 
-def cut(tokens: int, capacity: int, filler: int | None) -> list[tuple[int, int]]:
-    """``(start, length)`` of a document's pieces: full sequences, then the rest, which is cut
-    into pieces of ``filler`` tokens if one is given."""
-    full = tokens // capacity * capacity
-    pieces = [(start, capacity) for start in range(0, full, capacity)]
-    step = filler or capacity
-    return pieces + [(start, min(step, tokens - start)) for start in range(full, tokens, step)]
-
-
 _PIECES = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                      ("ids", pa.binary()), ("doc_tokens", pa.int64()),
                      ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = 2048,
-                   batch: int = 512, fillers: int = 4, filler: int = 64,
+                   batch: int = 512, least: int = 32,
                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenise documents and pack them into sequences of at most ``capacity`` tokens.
 
     Returns one row per piece: ``key, start`` (tokens of its document before it)``, length, ids``
     (little-endian unsigned 32-bit)``, doc_tokens`` (with ``end_id``)``, sequence_id, offset``.
-    Of every ``fillers`` documents one is cut into pieces of ``filler`` tokens.
+    Only full sequences and what does not fit are cut off, in pieces of ``least`` tokens or more.
     """
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,21 +129,23 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int
         sequence = TaskContext.get().partitionId() << 36
         for rows in _batches(batches, batch):
             loose, placed = [], []
-            for n, (name, data) in enumerate(rows):
+            for name, data in rows:
                 ids = known.encode(data) + end
                 tokens = len(ids) // 4
-                for start, length in cut(tokens, capacity, filler if n % fillers == 0 else None):
-                    piece = (name, start, length, ids[4 * start:4 * (start + length)], tokens)
-                    if length == capacity:
-                        placed.append((*piece, sequence, 0))
-                        sequence += 1
-                    else:
-                        loose.append(piece)
-            for members in pack_lengths([piece[2] for piece in loose], capacity) if loose else []:
+                full = tokens // capacity * capacity
+                for start in range(0, full, capacity):
+                    placed.append((name, start, capacity, ids[4 * start:4 * (start + capacity)],
+                                   tokens, sequence, 0))
+                    sequence += 1
+                if full < tokens:
+                    loose.append((name, full, ids[4 * full:], tokens))
+            for members in pack_pieces([len(ids) // 4 for _, _, ids, _ in loose], capacity, least):
                 offset = 0
-                for i in sorted(members):
-                    placed.append((*loose[i], sequence, offset))
-                    offset += loose[i][2]
+                for i, start, length in sorted(members):
+                    name, full, ids, tokens = loose[i]
+                    placed.append((name, full + start, length, ids[4 * start:4 * (start + length)],
+                                   tokens, sequence, offset))
+                    offset += length
                 sequence += 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, field.type) for column, field in zip(zip(*placed), _PIECES)],

@@ -1,10 +1,11 @@
+import itertools
 import os
 import random
 import struct
 from collections import defaultdict
 
 from tablewise.llm.bpe import load_vocabulary
-from tablewise.llm.packing import difference, pack_documents, pack_lengths, packed_pieces
+from tablewise.llm.packing import difference, pack_documents, pack_pieces, packed_pieces
 
 
 def test_differencing_balances():
@@ -12,17 +13,32 @@ def test_differencing_balances():
     assert sorted(total for total, _ in difference([4, 5, 6, 7, 8], 3)) == [8, 11, 11]
 
 
-def test_every_length_is_placed_once_within_capacity():
+def test_every_token_is_placed_once_within_capacity():
     draw = random.Random(5)
-    for n in (1, 2, 3, 40, 400):
+    for n, least in itertools.product((1, 2, 3, 40, 400), (1, 10, 100)):
         lengths = [draw.randint(1, 100) for _ in range(n)]
-        sets = pack_lengths(lengths, 100)
-        assert sorted(i for s in sets for i in s) == list(range(n))
-        assert all(sum(lengths[i] for i in s) <= 100 for s in sets)
+        sets = pack_pieces(lengths, 100, least)
+        assert all(sum(length for _, _, length in s) <= 100 for s in sets)
+        ends = [0] * n
+        for i, start, length in sorted(piece for s in sets for piece in s):
+            assert start == ends[i] and length >= min(least, lengths[i])
+            ends[i] += length
+        assert ends == lengths
 
 
 def test_sequences_rise_when_capacity_is_exceeded():
-    assert len(pack_lengths([60, 60, 60], 100)) == 3
+    assert len(pack_pieces([60, 60, 60], 100, least=100)) == 3
+    assert len(pack_pieces([60, 60, 60], 100, least=31)) == 3
+    assert len(pack_pieces([60, 60, 60], 100, least=20)) == 2
+
+
+def test_little_padding_and_few_short_pieces():
+    draw = random.Random(7)
+    lengths = [min(2047, int(draw.lognormvariate(6, 0.8)) + 65) for _ in range(512)]
+    sets = pack_pieces(lengths, 2048, least=32)
+    pieces = [length for s in sets for _, _, length in s]
+    assert sum(lengths) > 0.98 * 2048 * len(sets)
+    assert sum(length for length in pieces if length <= 64) < 0.01 * sum(lengths)
 
 
 def test_pieces_restore_every_document(spark):
