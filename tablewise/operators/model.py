@@ -9,7 +9,6 @@ on one side. Error measures are computed in one aggregation over the predictions
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from tablewise.functions.formatting import plain_decimal
 from tablewise.functions.hashing import bucket, uniform
 from tablewise.operators.joins import join_small
+from tablewise.session import scratch_path
 
 FEATURES = ["Age", "Salary", "TransNumItems"]
 LABEL = "label"
@@ -137,23 +137,45 @@ def spend_item_mean_baseline(features: DataFrame) -> DataFrame:
     return error_measures(scored).select("n", "rmse", "r2", "mae")
 
 
+def predictions_by_depth(nodes: DataFrame, depths: Sequence[int]) -> DataFrame:
+    """What a saved regression tree predicts when it is cut off at each of ``depths``.
+
+    One row per leaf: its number ``_leaf``, counted from the left, and a column ``_p<depth>`` per depth. The
+    tree's depth bounds the number of nodes, so the paths are followed on the driver.
+    """
+    held = {row.id: row for row in nodes.select("id", "prediction", "leftChild", "rightChild").collect()}
+    leaves, waiting = [], [(0, [])]
+    while waiting:
+        node, above = waiting.pop()
+        row = held[node]
+        path = [*above, row.prediction]
+        if row.leftChild < 0:
+            leaves.append((len(leaves), *(path[min(depth, len(path) - 1)] for depth in depths)))
+        else:
+            waiting += [(row.rightChild, path), (row.leftChild, path)]
+    columns = ", ".join(f"_p{depth} double" for depth in depths)
+    return nodes.sparkSession.createDataFrame(leaves, f"_leaf int, {columns}")
+
+
 def spend_tree_depth_sweep(features: DataFrame, depths: Sequence[int] = range(1, 11),
-                           fraction: float = 0.8, seed: int = 42,
-                           parallelism: int | None = None) -> DataFrame:
-    """Held-out and training error of trees of each maximum depth on one shared split. The
-    trees are fitted concurrently (all at once by default), sharing the cached split; each fit
-    is itself a series of distributed jobs, so the jobs of different depths interleave."""
-    depths = list(depths)
-    rows = spend_split(features, fraction, seed).persist()
-    train = rows.where(F.col("side") == "train")
-    with ThreadPoolExecutor(max_workers=max(1, parallelism or len(depths))) as pool:
-        models = list(pool.map(lambda d: fit_tree(train, int(d), seed), depths))
-    # Score every depth in one pass: assemble the features once, let each fitted tree add its
-    # own prediction column, then compute all error measures in a single aggregation.
-    scored = models[0].stages[0].transform(rows)
-    for depth, model in zip(depths, models):
-        tree = model.stages[-1].copy()
-        scored = tree.setPredictionCol(f"_p{depth}").transform(scored)
+                           fraction: float = 0.8, seed: int = 42) -> DataFrame:
+    """Held-out and training error of trees of each maximum depth on one shared split.
+
+    A tree grows level by level and a node's split depends on the node's own rows alone, so the tree
+    of each depth is the deepest one cut off there. That one is fitted; it passes over the rows once per
+    level and holds them once, where a fit per depth would repeat the upper levels every time.
+    """
+    depths = [int(depth) for depth in depths]
+    rows = spend_split(features, fraction, seed).select("side", LABEL, *FEATURES).persist()
+    assembler, tree = fit_tree(rows.where(F.col("side") == "train"), max(depths), seed).stages
+    path = scratch_path(features.sparkSession, "spend_trees")
+    tree.write().save(path)
+    cut = predictions_by_depth(features.sparkSession.read.parquet(f"{path}/data"), depths)
+    # Score every depth in one pass: find each row's leaf, look up what the trees predict there, then
+    # compute all error measures in a single aggregation.
+    leaf = F.col("_leaf").cast("int")
+    scored = (tree.copy().setLeafCol("_leaf").transform(assembler.transform(rows))
+              .withColumn("_leaf", leaf).join(F.broadcast(cut), "_leaf"))
     test = F.col("side") == "test"
     label = F.col(LABEL)
     aggregates = [F.var_pop(F.when(test, label)).alias("_var")]
