@@ -43,7 +43,7 @@ def _uncounted(batch: DataFrame, counted: BatchLog, batch_id: int) -> DataFrame:
     seen = counted.read(batch.sparkSession, before=batch_id)
     if seen is None:
         return fresh
-    days = [row.load_day for row in fresh.select("load_day").distinct().collect()]
+    days = [row.load_day for row in batch.select(utc_date("LoadTime").alias("load_day")).distinct().collect()]
     return fresh.join(seen.where(F.col("load_day").isin(days)).select("TransID"), "TransID", "left_anti")
 
 
