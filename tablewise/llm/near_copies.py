@@ -10,11 +10,15 @@ of them can differ, so the sets agree on more than ``spare`` partitions. The con
 non-empty partition is a signature. A set with at most ``spare`` empty partitions therefore
 shares a signature with every similar set; the few others are dealt anew with another seed.
 
-Most signatures occur once and are dropped by a count-min sketch before anything is shuffled. The
-documents of a signature are compared with a few pivots at a time, only while they are not yet
-known to be connected, and every comparison is exact. So a group of thousands of near copies
-costs about one comparison per document instead of one per pair, and no link between groups is
-lost.
+Most signatures occur once and are dropped by a count-min sketch before anything is shuffled. Of the
+remaining sets, a second sketch tells how many n-grams each has that no other has. These count as
+differences from every other set, so a set with too many is similar to none and most other pairs
+are ruled out by two numbers. The sketch may miss such n-grams but never makes one up.
+
+The documents of a signature are compared with a few pivots at a time, those with the fewest n-grams
+of their own first, only while they are not yet known to be connected, and every comparison is exact.
+So a group of thousands of near copies, linked or not, costs about one comparison per document instead
+of one per pair, and no link between groups is lost.
 
 Null, empty and wordless texts have no n-grams and link with nothing; a text of fewer than ``n``
 words has its whole sequence as its only n-gram. Rows without an id take no part.
@@ -164,10 +168,10 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
             remove_own_folder(spark, f"{path}/{name}")
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per document its set's hash and size, and its signatures and profile, which only the
-        first of equal sets in a batch lists."""
+        """Per document its set's hash and size, and its signatures, which only the first of equal
+        sets in a batch lists."""
         for batch in batches:
-            nodes, sizes, lists, profiles, seen = [], [], [], [], set()
+            nodes, sizes, lists, seen = [], [], [], set()
             for name, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 grams = ngrams(data, n)
                 node = _name(grams)
@@ -177,15 +181,12 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
                 nodes.append(node)
                 sizes.append(len(grams))
                 lists.append(scheme.signatures(grams).tobytes() if new else None)
-                profiles.append(profile(grams) if new else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(lists, pa.binary()), pa.array(profiles, pa.binary())],
-                ["key", "node", "size", "signatures", "profile"])
+                 pa.array(lists, pa.binary())], ["key", "node", "size", "signatures"])
 
     measured = stored(docs.mapInArrow(
-        measure, "key bigint, node bigint, size bigint, signatures binary, profile binary"),
-        "documents")
+        measure, "key bigint, node bigint, size bigint, signatures binary"), "documents")
     listed = measured.where(F.col("key").isNotNull() & F.col("signatures").isNotNull())
     sketch = spark.sparkContext.broadcast(
         repeat_sketch(listed.select("signatures"), lambda data: np.frombuffer(data, np.uint64), bits))
@@ -204,16 +205,13 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
                      batch.column(1).take(owner)], ["signature", "node", "size"])
 
     one = Window.partitionBy("signature")
-    members = stored(
+    members = F.count(F.lit(1)).over(one)
+    shared = stored(
         listed.select("node", "size", "signatures")
         .mapInArrow(repeated, "signature bigint, node bigint, size bigint")
         .repartition("signature").distinct()
-        .withColumn("place", F.row_number().over(one.orderBy("node")))
-        .withColumn("members", F.count(F.lit(1)).over(one))
-        .where(F.col("members") > 1), "members")
+        .withColumn("members", members).where(F.col("members") > 1).drop("members"), "shared")
 
-    profiles = stored(measured.where(F.col("profile").isNotNull()).select("node", "profile")
-                      .dropDuplicates(["node"]), "profiles")
     measured = stored(measured.select("key", "node", "size"), "sizes")
     drop("documents")
     sketch.destroy()
@@ -227,31 +225,57 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
                 [pa.array([_name(grams) for grams in found], pa.int64()),
                  pa.array([grams.tobytes() for grams in found], pa.binary())], ["node", "grams"])
 
-    left = members.withColumn("label", F.col("node"))
+    wanted = stored(shared.select("node").distinct().join(sets, "node")
+                    .select(F.col("first").alias("key")), "wanted")
+    grams = stored(keyed.join(wanted, "key", "left_semi").select("text")
+                   .mapInArrow(collect_grams, "node bigint, grams binary"), "grams")
+    common = spark.sparkContext.broadcast(
+        repeat_sketch(grams.select("grams"), lambda data: np.frombuffer(data, np.uint64), bits))
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sets that can be similar to another, with the number of n-grams of their own."""
+        for batch in batches:
+            rows = []
+            for node, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found = np.frombuffer(data, np.uint64)
+                own = int(np.count_nonzero(~common.value.holds(found)))
+                if 100 * (len(found) - own) >= percent * len(found):
+                    rows.append((node, own, profile(found)))
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in
+                     zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))], ["node", "own", "profile"])
+
+    traits = stored(grams.mapInArrow(describe, "node bigint, own bigint, profile binary")
+                    .dropDuplicates(["node"]), "traits")
+    common.destroy()
+    left = stored(shared.join(traits.select("node", "own"), "node")
+                  .withColumn("place", F.row_number().over(one.orderBy("own", "node")))
+                  .withColumn("members", members).where(F.col("members") > 1)
+                  .withColumn("label", F.col("node")), "members")
+    drop("wanted", "shared")
+
     links = labels = None
     done, width, turn = 0, 1, 0
     while done < (left.agg(F.max("members")).first()[0] or 0) - 1:
         pivots = left.where((F.col("place") > done) & (F.col("place") <= done + width)).select(
             "signature", F.col("node").alias("pivot"), F.col("place").alias("from"),
-            F.col("size").alias("pivot_size"), F.col("label").alias("pivot_label"))
-        smaller, greater = F.least("size", "pivot_size"), F.greatest("size", "pivot_size")
+            F.col("size").alias("pivot_size"), F.col("own").alias("pivot_own"), F.col("label").alias("pivot_label"))
+        most_shared = F.least(F.col("size") - F.col("own"), F.col("pivot_size") - F.col("pivot_own"))
+        least_union = F.greatest(F.col("size") + F.col("pivot_own"), F.col("pivot_size") + F.col("own"))
         pairs = (left.join(pivots, "signature")
                  .where((F.col("place") > F.col("from")) & (F.col("label") != F.col("pivot_label"))
-                        & (100 * smaller >= percent * greater))
+                        & (100 * most_shared >= percent * least_union))
                  .select("pivot", "node", (F.col("size") + F.col("pivot_size")).alias("sizes")).distinct())
-        other = profiles.select(F.col("node").alias("pivot"), F.col("profile").alias("other"))
-        pairs = stored(pairs.join(profiles, "node").join(other, "pivot")
+        other = traits.select(F.col("node").alias("pivot"), F.col("profile").alias("other"))
+        pairs = stored(pairs.join(traits, "node").join(other, "pivot")
                        .where(_may_be_similar(percent)("profile", "other", "sizes"))
                        .select("pivot", "node"), f"pairs-{turn}")
-        wanted = stored(pairs.select("node").union(pairs.select("pivot")).distinct().join(sets, "node")
-                        .select(F.col("first").alias("key")), f"wanted-{turn}")
-        grams = stored(keyed.join(wanted, "key", "left_semi").select("text")
-                       .mapInArrow(collect_grams, "node bigint, grams binary"), f"grams-{turn}")
         found = (pairs.join(grams, "node")
                  .join(grams.select(F.col("node").alias("pivot"), F.col("grams").alias("others")), "pivot")
                  .where(_similar(percent)("grams", "others")).select("pivot", "node").distinct())
         found = stored(found, f"links-{turn}")
-        drop(f"pairs-{turn}", f"wanted-{turn}", f"grams-{turn}")
+        drop(f"pairs-{turn}")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             grouped = links.select(F.col("node").alias("id"), F.col("pivot").alias("table_i")).unionByName(
@@ -265,7 +289,7 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
         drop(f"members-{turn - 1}" if turn else "members")
         done, width, turn = done + width, 8 * width, turn + 1
 
-    drop("profiles")
+    drop("traits", "grams")
     if labels is None:
         joined = sets.withColumn("component_id", F.col("first"))
     else:

@@ -58,6 +58,29 @@ def test_matches_brute_force(spark, n, percent):
     assert got == _brute(rows, n, percent)
 
 
+def test_copies_changed_too_much_to_link_are_not_all_compared(spark, monkeypatch):
+    draw = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    rows = [(0, " ".join(base))]
+    for key in range(1, 161):  # made-up copies of one text, most of them too different from all others
+        text = list(base)
+        for place in draw.sample(range(150), 1 if key % 8 == 0 else 5):
+            text[place] = f"new{key}-{place}"
+        rows.append((key, " ".join(text)))
+    compared = []
+
+    def count_pairs(session, folder, remove=nc.remove_own_folder):
+        if "/pairs-" in folder:
+            compared.append(session.read.parquet(folder).count())
+        remove(session, folder)
+
+    monkeypatch.setattr(nc, "remove_own_folder", count_pairs)
+    monkeypatch.setattr(nc, "_may_be_similar", lambda percent: lambda *columns: F.lit(True))
+    found = nc.linked_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), bits=20).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _brute(rows, 4, 85)
+    assert 20 <= sum(compared) <= 2 * len(rows)
+
+
 def test_similar_sets_always_share_a_signature():
     draw = np.random.default_rng(3)
     for percent in (60, 80, 85, 95):
