@@ -188,8 +188,7 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
     measured = stored(docs.mapInArrow(
         measure, "key bigint, node bigint, size bigint, signatures binary"), "documents")
     listed = measured.where(F.col("key").isNotNull() & F.col("signatures").isNotNull())
-    sketch = spark.sparkContext.broadcast(
-        repeat_sketch(listed.select("signatures"), lambda data: np.frombuffer(data, np.uint64), bits))
+    sketch = repeat_sketch(listed.select("signatures"), lambda data: np.frombuffer(data, np.uint64), bits)
 
     def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The signatures estimated to occur again, with the sets that have them."""
@@ -198,7 +197,7 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
             if lists:
                 found = np.concatenate(lists)
                 owner = np.repeat(np.arange(len(lists)), [len(part) for part in lists])
-                again = sketch.value.holds(found)
+                again = sketch.holds(found)
                 owner = pa.array(owner[again])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found[again].view(np.int64)), batch.column(0).take(owner),
@@ -229,8 +228,7 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
                     .select(F.col("first").alias("key")), "wanted")
     grams = stored(keyed.join(wanted, "key", "left_semi").select("text")
                    .mapInArrow(collect_grams, "node bigint, grams binary"), "grams")
-    common = spark.sparkContext.broadcast(
-        repeat_sketch(grams.select("grams"), lambda data: np.frombuffer(data, np.uint64), bits))
+    common = repeat_sketch(grams.select("grams"), lambda data: np.frombuffer(data, np.uint64), bits)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The sets that can be similar to another, with the number of n-grams of their own."""
@@ -238,7 +236,7 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
             rows = []
             for node, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = np.frombuffer(data, np.uint64)
-                own = int(np.count_nonzero(~common.value.holds(found)))
+                own = int(np.count_nonzero(~common.holds(found)))
                 if 100 * (len(found) - own) >= percent * len(found):
                     rows.append((node, own, profile(found)))
             if rows:

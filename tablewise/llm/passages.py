@@ -21,23 +21,28 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.llm.text import covered, read, utf8, window_hashes, word_hashes
+from tablewise.session import scratch_path
+from tablewise.sources.files import remove_own_folder
 
 #: Odd multipliers that pick a window's cell in each row of the sketch.
 _ROWS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 #: The sketch is merged in slices of at most 65,536 cells, whose places fit into 16 bits.
 _SLICE_BITS = 12
+#: Slices that the driver fetches at a time: 8 MB at most.
+_FETCHED = 1024
 
 
 class RepeatSketch:
-    """Which cells of each row were counted in two documents or more."""
+    """Which cells of each row were counted in two documents or more; a broadcast bitmap per row."""
 
-    def __init__(self, bits: int, repeated: np.ndarray | None = None):
+    def __init__(self, bits: int):
         self.bits = bits
-        self.repeated = repeated
+        self.repeated: list[Broadcast] = []
 
     def cells(self, values: np.ndarray, row: int) -> np.ndarray:
         return (values * _ROWS[row]) >> np.uint64(64 - self.bits)
@@ -47,10 +52,15 @@ class RepeatSketch:
         found = np.ones(len(values), bool)
         for row in range(len(_ROWS)):
             cell = self.cells(values, row)
-            packed = self.repeated[row][(cell >> np.uint64(3)).astype(np.int64)]
+            packed = self.repeated[row].value[(cell >> np.uint64(3)).astype(np.int64)]
             found &= (packed >> (7 - (cell & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
         return found
 
+    def destroy(self) -> None:
+        """Remove the bitmaps everywhere, once no task needs them any more."""
+        for row in self.repeated:
+            row.destroy()
+
 
 def window_anchors(hashes: np.ndarray, window: int, anchor: int) -> np.ndarray:
     """The smallest hash among the runs of ``anchor`` words in each window."""
@@ -117,17 +127,26 @@ def _merge(size: int):
 def repeat_sketch(texts: DataFrame, values: Callable[[bytes], np.ndarray], bits: int = 28,
                   flush: int = 2_000_000) -> RepeatSketch:
     """Count the distinct 64-bit ``values`` of every text in a table with one binary column; the
-    merged sketch has a fixed size of two rows of ``2 ** bits`` bits, with ``bits`` from 15 to 28."""
+    merged sketch has a fixed size of two rows of ``2 ** bits`` bits, with ``bits`` from 15 to 28.
+
+    The driver puts together and sends one row at a time, from a few slices at a time."""
+    spark = texts.sparkSession
     sketch = RepeatSketch(bits)
     parts = texts.mapInArrow(_count(sketch, values, flush),
                              "slice int, cells binary, repeated binary")
     size = 1 << bits - _SLICE_BITS
-    merged = (parts.repartition("slice")
-              .mapInArrow(_merge(size), "slice int, repeated binary"))
-    sketch.repeated = np.zeros((len(_ROWS), 1 << bits - 3), np.uint8)
-    flat = sketch.repeated.reshape(-1, size // 8)
-    for name, repeated in merged.collect():
-        flat[name] = np.frombuffer(repeated, np.uint8)
+    path = scratch_path(spark, "repeats")
+    parts.repartition("slice").mapInArrow(_merge(size), "slice int, repeated binary").write.parquet(path)
+    merged = spark.read.schema("slice int, repeated binary").parquet(path)
+    slices = 1 << _SLICE_BITS
+    for row in range(len(_ROWS)):
+        bitmap = np.zeros((slices, size // 8), np.uint8)
+        for start in range(row * slices, (row + 1) * slices, _FETCHED):
+            for name, repeated in merged.where(F.col("slice").between(start, start + _FETCHED - 1)).collect():
+                bitmap[name - row * slices] = np.frombuffer(repeated, np.uint8)
+        sketch.repeated.append(spark.sparkContext.broadcast(bitmap.reshape(-1)))
+        del bitmap  # before the next row's is made
+    remove_own_folder(spark, path)
     return sketch
 
 
@@ -144,13 +163,12 @@ def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 8, bits: int
     def anchors(data: bytes) -> np.ndarray:
         return np.unique(window_anchors(word_hashes(data.split()), window, anchor))
 
-    sketch = docs.sparkSession.sparkContext.broadcast(
-        repeat_sketch(docs.where(F.col("key").isNotNull()).select("text"), anchors, bits))
+    sketch = repeat_sketch(docs.where(F.col("key").isNotNull()).select("text"), anchors, bits)
 
     def repeated(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Which windows are estimated repeated, and the hashes of those."""
         hashes = word_hashes(words)
-        likely = sketch.value.holds(window_anchors(hashes, window, anchor))
+        likely = sketch.holds(window_anchors(hashes, window, anchor))
         return likely, window_hashes(hashes, window)[likely].view(np.int64)
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

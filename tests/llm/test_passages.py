@@ -1,5 +1,6 @@
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -70,3 +71,17 @@ def test_report_and_empty_table(spark, workdir):
     digest = {t: hashlib.sha256(t.encode()).hexdigest() for t in (text, "new end")}
     assert found == {1: (20, 0, digest[text]), 2: (22, 20, digest["new end"])}
     assert passages.remove_repeats(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_driver_never_holds_the_whole_sketch(spark):
+    texts = spark.range(2000).selectExpr("cast(cast(id % 1500 as string) as binary) as text")
+    tracemalloc.start()
+    try:
+        sketch = passages.repeat_sketch(texts, lambda text: np.array([int(text) + 1], np.uint64) << np.uint64(50), 27)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 24_000_000  # its two rows take 33.6 MB
+    values = np.arange(1, 1501, dtype=np.uint64) << np.uint64(50)
+    assert sketch.holds(values).tolist() == [True] * 500 + [False] * 1000
+    sketch.destroy()
