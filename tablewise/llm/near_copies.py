@@ -15,10 +15,11 @@ remaining sets, a second sketch tells how many n-grams each has that no other ha
 differences from every other set, so a set with too many is similar to none and most other pairs
 are ruled out by two numbers. The sketch may miss such n-grams but never makes one up.
 
-The documents of a signature are compared with a few pivots at a time, those with the fewest n-grams
-of their own first, only while they are not yet known to be connected, and every comparison is exact.
-So a group of thousands of near copies, linked or not, costs about one comparison per document instead
-of one per pair, and no link between groups is lost.
+All documents of a signature are first compared with one pivot, the one with the fewest n-grams of its
+own. Two of them that are similar are then both linked to the pivot, or they differ from it in some of
+the same n-grams, in so many that one is among the first few of both. Only documents that share such a
+difference are grouped again. These are compared with a few pivots at a time while they are not yet known
+to be connected. Every link is found by an exact comparison, and none between groups is lost.
 
 Null, empty and wordless texts have no n-grams and link with nothing; a text of fewer than ``n``
 words has its whole sequence as its only n-gram. Rows without an id take no part.
@@ -140,6 +141,28 @@ def _similar(percent: int):
     return similar
 
 
+def differences(pivot: np.ndarray, grams: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, int, np.ndarray]:
+    """Whether a set is similar to its pivot, how many n-grams they share, and the first of those that
+    only one of them has. ``own`` marks the set's n-grams that no other set has.
+
+    Two sets similar to each other, of which at most one is similar to the pivot, have one of these in
+    common: they must differ from the pivot in so many of the same n-grams that, in any order, one
+    is among the first few of both. The order begins with n-grams of one set only, which are left out.
+    """
+    both = np.sort(np.concatenate((pivot, grams)))
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    apart = len(both) - 2 * shared
+    similar = 100 * shared >= percent * (len(both) - shared)
+    if similar:  # so the other set is not
+        first = apart - ((100 + percent) * apart + (100 - percent) * (len(pivot) - len(grams))) // (200 + 2 * percent)
+    else:
+        first = len(grams) * (100 - percent) // percent + 1
+    first -= int(np.count_nonzero(own))
+    if first <= 0:
+        return similar, shared, grams[:0]
+    return similar, shared, np.sort(mix(np.setxor1d(pivot, grams[~own], assume_unique=True)))[:first]
+
+
 def linked_groups(docs: DataFrame, n: int = 4, percent: int = 85, bits: int = 27,
                   key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` in 100.
@@ -246,53 +269,92 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
 
     traits = stored(grams.mapInArrow(describe, "node bigint, own bigint, profile binary")
                     .dropDuplicates(["node"]), "traits")
+    others = grams.select(F.col("node").alias("pivot"), F.col("grams").alias("others"))
+    most_shared = F.least(F.col("size") - F.col("own"), F.col("pivot.size") - F.col("pivot.own"))
+    possible = 100 * most_shared >= percent * (F.col("size") + F.col("pivot.size") - most_shared)
+    rest = F.col("size") - F.col("own")
+    to_any = 100 * rest >= percent * F.greatest(F.col("size") + F.min("own").over(one), F.min("size").over(one) + F.col("own"))
+    compared = stored(  # without sets similar to none here; of two sets alone, only their own similarity matters
+        shared.join(traits.select("node", "own"), "node")
+        .withColumn("pivot", F.min(F.struct("own", "node", "size")).over(one)).withColumn("members", members)
+        .withColumn("to_any", to_any).where("to_any").where((F.col("node") != F.col("pivot.node")) & ((F.col("members") > 2) | possible))
+        .select("node", F.col("pivot.node").alias("pivot")).distinct(), "pairs-0")
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each set against its pivot: n-grams it has in common with the pivot (``kept``) and with other
+        sets only (``gained``), and a signature for each difference by which to group it again."""
+        for batch in batches:
+            rows = []
+            for name, data, base in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(),
+                                        batch.column(3).to_pylist()):
+                found = np.frombuffer(data, np.uint64)
+                own = ~common.holds(found)
+                similar, kept, apart = differences(np.frombuffer(base, np.uint64), found, own, percent)
+                names = mix(apart ^ mix(np.array([name], np.int64).view(np.uint64))).view(np.int64)
+                rows.append((similar, len(found), kept, len(found) - kept - int(np.count_nonzero(own)), names))
+            if rows:
+                kinds = (pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(1), *map(pa.array, zip(*rows), kinds)],
+                    ["pivot", "node", "similar", "size", "kept", "gained", "signatures"])
+
+    compared = stored(
+        compared.join(grams, "node").join(others, "pivot").select("pivot", "node", "grams", "others")
+        .mapInArrow(compare, "pivot bigint, node bigint, similar boolean, size bigint, kept bigint, "
+                             "gained bigint, signatures array<bigint>"), "differences")
     common.destroy()
-    left = stored(shared.join(traits.select("node", "own"), "node")
-                  .withColumn("place", F.row_number().over(one.orderBy("own", "node")))
-                  .withColumn("members", members).where(F.col("members") > 1)
-                  .withColumn("label", F.col("node")), "members")
-    drop("wanted", "shared")
-
-    links = labels = None
-    done, width, turn = 0, 1, 0
+    drop("wanted", "shared", "pairs-0")
+
+    def connected(links: DataFrame) -> DataFrame:
+        return connected_labels(links.select(F.col("node").alias("id"), F.col("pivot").alias("table_i")).unionByName(
+            links.select(F.col("pivot").alias("id"), F.col("pivot").alias("table_i")))).select(
+                F.col("id").alias("node"), "label")
+
+    def labelled(sets: DataFrame) -> DataFrame:
+        return sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+    def still_apart(members: DataFrame) -> DataFrame:
+        """The members of signatures whose sets are not yet all known to be connected."""
+        return (members.withColumn("apart", F.min("label").over(one) != F.max("label").over(one))
+                .where("apart").drop("apart"))
+
+    links = compared.where("similar").select("pivot", "node").distinct()
+    labels = connected(links)
+    own = F.col("size") - F.col("kept") - F.col("gained")
+    left = stored(still_apart(labelled(compared).select(F.explode("signatures").alias("signature"), "node", "size", "kept",
+                                                        "gained", "label")
+                              .repartition("signature").distinct())
+                  .withColumn("place", F.row_number().over(one.orderBy(own, "node")))
+                  .withColumn("members", members), "members-0")
+
+    done, width, turn = 0, 1, 1
     while done < (left.agg(F.max("members")).first()[0] or 0) - 1:
         pivots = left.where((F.col("place") > done) & (F.col("place") <= done + width)).select(
-            "signature", F.col("node").alias("pivot"), F.col("place").alias("from"),
-            F.col("size").alias("pivot_size"), F.col("own").alias("pivot_own"), F.col("label").alias("pivot_label"))
-        most_shared = F.least(F.col("size") - F.col("own"), F.col("pivot_size") - F.col("pivot_own"))
-        least_union = F.greatest(F.col("size") + F.col("pivot_own"), F.col("pivot_size") + F.col("own"))
+            "signature", F.col("node").alias("pivot"), F.col("place").alias("from"), F.col("size").alias("pivot_size"),
+            F.col("kept").alias("pivot_kept"), F.col("gained").alias("pivot_gained"), F.col("label").alias("pivot_label"))
+        sizes = F.col("size") + F.col("pivot_size")
+        most_shared = F.least("kept", "pivot_kept") + F.least("gained", "pivot_gained")
         pairs = (left.join(pivots, "signature")
                  .where((F.col("place") > F.col("from")) & (F.col("label") != F.col("pivot_label"))
-                        & (100 * most_shared >= percent * least_union))
-                 .select("pivot", "node", (F.col("size") + F.col("pivot_size")).alias("sizes")).distinct())
+                        & (100 * most_shared >= percent * (sizes - most_shared)))
+                 .select("pivot", "node", sizes.alias("sizes")).distinct())
         other = traits.select(F.col("node").alias("pivot"), F.col("profile").alias("other"))
         pairs = stored(pairs.join(traits, "node").join(other, "pivot")
                        .where(_may_be_similar(percent)("profile", "other", "sizes"))
                        .select("pivot", "node"), f"pairs-{turn}")
-        found = (pairs.join(grams, "node")
-                 .join(grams.select(F.col("node").alias("pivot"), F.col("grams").alias("others")), "pivot")
-                 .where(_similar(percent)("grams", "others")).select("pivot", "node").distinct())
-        found = stored(found, f"links-{turn}")
+        found = stored(pairs.join(grams, "node").join(others, "pivot")
+                       .where(_similar(percent)("grams", "others")).select("pivot", "node").distinct(), f"links-{turn}")
         drop(f"pairs-{turn}")
         if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            grouped = links.select(F.col("node").alias("id"), F.col("pivot").alias("table_i")).unionByName(
-                links.select(F.col("pivot").alias("id"), F.col("pivot").alias("table_i")))
-            labels = connected_labels(grouped).select(F.col("id").alias("node"), "label")
-            left = (left.drop("label").join(labels, "node", "left")
-                    .withColumn("label", F.coalesce("label", "node")))
-        apart = F.min("label").over(one) != F.max("label").over(one)
-        left = stored(left.where(F.col("members") > done + width + 1).withColumn("apart", apart)
-                      .where("apart").drop("apart"), f"members-{turn}")
-        drop(f"members-{turn - 1}" if turn else "members")
+            links = links.unionByName(found)
+            labels = connected(links)
+        left = stored(still_apart(labelled(left.where(F.col("members") > done + width + 1).drop("label"))), f"members-{turn}")
+        drop(f"members-{turn - 1}")
         done, width, turn = done + width, 8 * width, turn + 1
 
     drop("traits", "grams")
-    if labels is None:
-        joined = sets.withColumn("component_id", F.col("first"))
-    else:
-        labelled = sets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        joined = labelled.join(labelled.groupBy("label").agg(F.min("first").alias("component_id")), "label")
+    grouped = labelled(sets)
+    joined = grouped.join(grouped.groupBy("label").agg(F.min("first").alias("component_id")), "label")
     return (measured.join(joined.select("node", "component_id"), "node", "left")
             .select(F.col("key").alias(key), F.col("size").alias("n_shingles"),
                     F.when(F.col("key").isNotNull(), F.coalesce("component_id", "key")).alias("component_id")))

@@ -81,6 +81,27 @@ def test_copies_changed_too_much_to_link_are_not_all_compared(spark, monkeypatch
     assert 20 <= sum(compared) <= 2 * len(rows)
 
 
+def test_similar_sets_differ_from_a_pivot_in_the_same_ngrams():
+    draw = np.random.default_rng(6)
+
+    def changed(grams, most):
+        lost, gained = draw.integers(0, int(len(grams) * most) + 2, 2)
+        return np.unique(np.concatenate((draw.permutation(grams)[lost:], draw.integers(0, 2 ** 63, gained).astype(np.uint64))))
+
+    for percent in (60, 80, 85):
+        seen = 0
+        for _ in range(2000):
+            pivot = np.unique(draw.integers(0, 2 ** 63, draw.integers(5, 300)).astype(np.uint64))
+            a = changed(pivot, 1 - percent / 100)
+            b = changed(a, (1 - percent / 100) / 2)
+            shared = len(np.intersect1d(a, b))
+            found = [nc.differences(pivot, x, ~np.isin(x, np.concatenate((pivot, y))), percent) for x, y in ((a, b), (b, a))]
+            if 100 * shared >= percent * (len(a) + len(b) - shared) and not (found[0][0] and found[1][0]):
+                seen += 1
+                assert len(np.intersect1d(found[0][2], found[1][2]))
+        assert seen > 100
+
+
 def test_similar_sets_always_share_a_signature():
     draw = np.random.default_rng(3)
     for percent in (60, 80, 85, 95):
