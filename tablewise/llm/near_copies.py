@@ -16,10 +16,13 @@ differences from every other set, so a set with too many is similar to none and
 are ruled out by two numbers. The sketch may miss such n-grams but never makes one up.
 
 All documents of a signature are first compared with one pivot, the one with the fewest n-grams of its
-own. Two of them that are similar are then both linked to the pivot, or they differ from it in some of
-the same n-grams, in so many that one is among the first few of both. Only documents that share such a
-difference are grouped again. These are compared with a few pivots at a time while they are not yet known
-to be connected. Every link is found by an exact comparison, and none between groups is lost.
+own. Two of them that are similar are then both linked to the pivot, or they differ from it in many of
+the same n-grams; in how many at least follows from their sizes and differences. The documents are
+grouped again by these differences, without the commonest: the rarest one that two similar documents
+share has all their other shared ones above it, so it ranks as high as they must share differences.
+What edits change at random is rare, so documents that were only edited apart rarely meet again. Those
+that do are compared with a few pivots at a time while they are not yet known to be connected. Every
+link is found by an exact comparison, and none between groups is lost.
 
 Null, empty and wordless texts have no n-grams and link with nothing; a text of fewer than ``n``
 words has its whole sequence as its only n-gram. Rows without an id take no part.
@@ -28,12 +31,12 @@ words has its whole sequence as its only n-gram. Rows without an id take no part
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.llm.passages import repeat_sketch
@@ -142,25 +145,22 @@ def _similar(percent: int):
 
 
 def differences(pivot: np.ndarray, grams: np.ndarray, own: np.ndarray, percent: int) -> tuple[bool, int, np.ndarray]:
-    """Whether a set is similar to its pivot, how many n-grams they share, and the first of those that
-    only one of them has. ``own`` marks the set's n-grams that no other set has.
+    """Whether a set is similar to its pivot, how far it is from it, and the n-grams that only one of
+    them has. ``own`` marks the set's n-grams that no other set has, which are left out.
 
-    Two sets similar to each other, of which at most one is similar to the pivot, have one of these in
-    common: they must differ from the pivot in so many of the same n-grams that, in any order, one
-    is among the first few of both. The order begins with n-grams of one set only, which are left out.
+    Two sets similar to each other, of which at most one is similar to the pivot, have at least
+    ``(distance + other distance) / (200 + 2 * percent)`` of these in common, and that is more than none.
+    A set similar to the pivot that has too few for any set that is not gets none.
     """
     both = np.sort(np.concatenate((pivot, grams)))
     shared = int(np.count_nonzero(both[1:] == both[:-1]))
     apart = len(both) - 2 * shared
     similar = 100 * shared >= percent * (len(both) - shared)
-    if similar:  # so the other set is not
-        first = apart - ((100 + percent) * apart + (100 - percent) * (len(pivot) - len(grams))) // (200 + 2 * percent)
-    else:
-        first = len(grams) * (100 - percent) // percent + 1
-    first -= int(np.count_nonzero(own))
-    if first <= 0:
-        return similar, shared, grams[:0]
-    return similar, shared, np.sort(mix(np.setxor1d(pivot, grams[~own], assume_unique=True)))[:first]
+    distance = (100 + percent) * apart - (100 - percent) * len(grams)
+    found = np.setxor1d(pivot, grams[~own], assume_unique=True)
+    if similar and (200 + 2 * percent) * len(found) <= distance + (100 - percent) * len(pivot):
+        found = found[:0]
+    return similar, distance, found
 
 
 def linked_groups(docs: DataFrame, n: int = 4, percent: int = 85, bits: int = 27,
@@ -281,27 +281,26 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
         .select("node", F.col("pivot.node").alias("pivot")).distinct(), "pairs-0")
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each set against its pivot: n-grams it has in common with the pivot (``kept``) and with other
-        sets only (``gained``), and a signature for each difference by which to group it again."""
+        """Each set against its pivot, with a signature for each difference by which to group it again."""
         for batch in batches:
             rows = []
             for name, data, base in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(),
                                         batch.column(3).to_pylist()):
                 found = np.frombuffer(data, np.uint64)
-                own = ~common.holds(found)
-                similar, kept, apart = differences(np.frombuffer(base, np.uint64), found, own, percent)
+                similar, distance, apart = differences(
+                    np.frombuffer(base, np.uint64), found, ~common.holds(found), percent)
                 names = mix(apart ^ mix(np.array([name], np.int64).view(np.uint64))).view(np.int64)
-                rows.append((similar, len(found), kept, len(found) - kept - int(np.count_nonzero(own)), names))
+                rows.append((similar, len(found), distance, names))
             if rows:
-                kinds = (pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+                kinds = (pa.bool_(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), batch.column(1), *map(pa.array, zip(*rows), kinds)],
-                    ["pivot", "node", "similar", "size", "kept", "gained", "signatures"])
+                    ["pivot", "node", "similar", "size", "distance", "signatures"])
 
     compared = stored(
         compared.join(grams, "node").join(others, "pivot").select("pivot", "node", "grams", "others")
-        .mapInArrow(compare, "pivot bigint, node bigint, similar boolean, size bigint, kept bigint, "
-                             "gained bigint, signatures array<bigint>"), "differences")
+        .mapInArrow(compare, "pivot bigint, node bigint, similar boolean, size bigint, distance bigint, "
+                             "signatures array<bigint>"), "differences")
     common.destroy()
     drop("wanted", "shared", "pairs-0")
 
@@ -320,24 +319,32 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
 
     links = compared.where("similar").select("pivot", "node").distinct()
     labels = connected(links)
-    own = F.col("size") - F.col("kept") - F.col("gained")
-    left = stored(still_apart(labelled(compared).select(F.explode("signatures").alias("signature"), "node", "size", "kept",
-                                                        "gained", "label")
-                              .repartition("signature").distinct())
-                  .withColumn("place", F.row_number().over(one.orderBy(own, "node")))
+    rarest_last = Window.partitionBy("pivot", "node").orderBy(F.desc("members"), "signature")
+    reach = (200 + 2 * percent) * F.col("rank") - F.col("distance")  # how far another set may be from the pivot
+
+    def of_others(value: Callable[[Column], Column], column: Column) -> Column:
+        """Over the sets that one may newly be linked to; those similar to the pivot are linked already."""
+        return F.when(F.col("similar"), value(F.when(~F.col("similar"), column)).over(one)).otherwise(value(column).over(one))
+
+    met = (compared.select("pivot", "node", "similar", "size", "distance", F.explode("signatures").alias("signature"))
+           .withColumn("members", members).where(F.col("members") > 1)
+           .withColumn("rank", F.row_number().over(rarest_last))
+           .withColumn("nearest", of_others(F.min, F.col("distance"))).withColumn("farthest", of_others(F.max, reach))
+           .where((reach >= F.col("nearest")) & (F.col("distance") <= F.col("farthest"))))
+    left = stored(still_apart(labelled(met.select("signature", "node", "size", "distance", "rank")))
+                  .withColumn("place", F.row_number().over(one.orderBy("distance", "node")))
                   .withColumn("members", members), "members-0")
 
     done, width, turn = 0, 1, 1
     while done < (left.agg(F.max("members")).first()[0] or 0) - 1:
         pivots = left.where((F.col("place") > done) & (F.col("place") <= done + width)).select(
             "signature", F.col("node").alias("pivot"), F.col("place").alias("from"), F.col("size").alias("pivot_size"),
-            F.col("kept").alias("pivot_kept"), F.col("gained").alias("pivot_gained"), F.col("label").alias("pivot_label"))
-        sizes = F.col("size") + F.col("pivot_size")
-        most_shared = F.least("kept", "pivot_kept") + F.least("gained", "pivot_gained")
+            F.col("distance").alias("pivot_distance"), F.col("rank").alias("pivot_rank"), F.col("label").alias("pivot_label"))
+        most_shared = F.least("rank", "pivot_rank")
         pairs = (left.join(pivots, "signature")
                  .where((F.col("place") > F.col("from")) & (F.col("label") != F.col("pivot_label"))
-                        & (100 * most_shared >= percent * (sizes - most_shared)))
-                 .select("pivot", "node", sizes.alias("sizes")).distinct())
+                        & ((200 + 2 * percent) * most_shared >= F.col("distance") + F.col("pivot_distance")))
+                 .select("pivot", "node", (F.col("size") + F.col("pivot_size")).alias("sizes")).distinct())
         other = traits.select(F.col("node").alias("pivot"), F.col("profile").alias("other"))
         pairs = stored(pairs.join(traits, "node").join(other, "pivot")
                        .where(_may_be_similar(percent)("profile", "other", "sizes"))

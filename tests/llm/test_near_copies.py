@@ -81,6 +81,30 @@ def test_copies_changed_too_much_to_link_are_not_all_compared(spark, monkeypatch
     assert 20 <= sum(compared) <= 2 * len(rows)
 
 
+def test_copies_edited_apart_rarely_meet_again(spark, monkeypatch):
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(400)]
+    rows = [(0, " ".join(base))]
+    edits = [(draw.randrange(400), f"new{i}") for i in range(130)]
+    for key in range(1, 41):  # made-up copies of one text, each with edits that few others have
+        text = list(base)
+        for place, word in draw.sample(edits, draw.choice([6, 11, 13])):
+            text[place] = word
+        rows.append((key, " ".join(text)))
+    regrouped = []
+
+    def count_rows(session, folder, remove=nc.remove_own_folder):
+        if "/members-0" in folder:
+            regrouped.append(session.read.parquet(folder).count())
+        remove(session, folder)
+
+    monkeypatch.setattr(nc, "remove_own_folder", count_rows)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = nc.linked_groups(docs, 5, 80, bits=20).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _brute(rows, 5, 80)
+    assert 0 < sum(regrouped) <= 20_000
+
+
 def test_similar_sets_differ_from_a_pivot_in_the_same_ngrams():
     draw = np.random.default_rng(6)
 
