@@ -100,32 +100,39 @@ def overspend_alerts_stream(purchases: DataFrame, customers: DataFrame, output:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = (_uncounted(batch.select("TransID", "CustID", "TransTotal", "LoadTime"), counted, batch_id)
+        batch = batch.persist()  # read for its load days, then for its transactions
+        fresh = (_uncounted(batch, counted, batch_id)
                  .withColumn("cents", F.coalesce(cents("TransTotal"), F.lit(0))).persist())
-        if not fresh.isEmpty():
+        nothing_new = fresh.isEmpty()
+        batch.unpersist()
+        if not nothing_new:
             watched, alerted = salaries, alerts.read(spark, before=batch_id)
             if alerted is not None:
                 watched = watched.join(alerted.select("CustID"), "CustID", "left_anti")
             gains = (fresh.groupBy("CustID").agg(F.sum("cents").alias("cents"),
                                                  F.sum(F.greatest("cents", F.lit(0))).alias("most"))
-                     .join(watched, "CustID").persist())
+                     .join(watched, "CustID"))
             before = spend.read(spark, before=batch_id)
-            known = gains.withColumn("spent", F.lit(0).cast("bigint")) if before is None else gains.join(
-                before.select("CustID", F.col("cents").alias("spent")), "CustID", "left").fillna(0, ["spent"])
+            known = (gains.withColumn("spent", F.lit(0).cast("bigint")) if before is None else gains.join(
+                before.select("CustID", F.col("cents").alias("spent")), "CustID", "left").fillna(0, ["spent"])).persist()
+            spend.add(known.select("CustID", "cents"), batch_id)
             near = known.where(F.col("spent") + F.col("most") > limit).select("CustID", "Salary", "spent")
-            ordered = running_total(fresh.join(near, "CustID"), "CustID", ["LoadTime", "TransID"], "cents",
+            theirs = fresh.join(near, "CustID").persist()  # running_total reads its rows twice
+            ordered = running_total(theirs, "CustID", ["LoadTime", "TransID"], "cents",
                                     hour_of("LoadTime"), name="gained")
             total = F.col("spent") + F.col("gained")
             crossing = (ordered.where(total > limit).groupBy("CustID", "Salary")
                         .agg(F.min(F.struct("LoadTime", "TransID", total.alias("cents"))).alias("at")))
             alerts.append(crossing.select("CustID", "Salary", "at.*"), batch_id)
-            spend.add(gains.select("CustID", "cents"), batch_id)
             counted.append(fresh.select("TransID", "load_day"), batch_id)
-            gains.unpersist()
+            theirs.unpersist()
+            known.unpersist()
         fresh.unpersist()
 
-    return start(purchases.where(F.col("CustID").isNotNull()).writeStream.foreachBatch(merge), checkpoint,
-                 trigger, spark=purchases.sparkSession, state_partitions=state_partitions)
+    # A micro-batch reads every column chosen here, whichever of them it uses.
+    used = purchases.where(F.col("CustID").isNotNull()).select("TransID", "CustID", "TransTotal", "LoadTime")
+    return start(used.writeStream.foreachBatch(merge), checkpoint, trigger,
+                 spark=purchases.sparkSession, state_partitions=state_partitions)
 
 
 def read_overspend_alerts(spark, output: str) -> DataFrame:

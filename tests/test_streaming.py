@@ -196,6 +196,31 @@ def test_overspend_alerts(spark, workdir):
         assert rows(purchases.read_overspend_alerts(spark, f"{workdir}/{name}/out")) == expected
 
 
+def test_alerts_read_each_purchase_once(spark, workdir):
+    buyers = spark.createDataFrame([(1, 100), (2, 50), (3, None), (4, 10)], "CustID long, Salary int")
+    queries = []
+
+    def start(stream, output, checkpoint):
+        queries.append(purchases.overspend_alerts_stream(stream, buyers, output, checkpoint))
+        return queries[-1]
+
+    _replay(spark, ALERT_BATCHES, PURCHASES, workdir, start)
+    read = [progress.numInputRows for query in queries for progress in query.recentProgress]
+    assert sum(read) == sum(map(len, ALERT_BATCHES))
+
+
+def test_alerts_with_repeated_customers_and_empty_values(spark, workdir):
+    # Made-up purchases without an amount or a customer, and a customer who is listed twice.
+    buyers = spark.createDataFrame([(1, 10), (1, 10), (None, 1), (2, None)], "CustID long, Salary int")
+    batches = [[_purchase(1, 1, None, _ts(1, 0), _ts(1, 1)), _purchase(2, None, 50.0, _ts(1, 0), _ts(1, 1))],
+               [_purchase(3, None, 50.0, _ts(1, 2), _ts(1, 2))],
+               [_purchase(4, 2, 50.0, _ts(1, 3), _ts(1, 3))], [_purchase(5, 1, 20.0, _ts(1, 4), _ts(1, 4))]]
+    _replay(spark, batches, PURCHASES, workdir,
+            lambda s, o, c: purchases.overspend_alerts_stream(s, buyers, o, c))
+    found = rows(purchases.read_overspend_alerts(spark, f"{workdir}/out"))
+    assert found == [(1, 10, 5, _ts(1, 4), 20.0)]
+
+
 def test_state_partitions_are_fixed_in_the_checkpoint(spark, workdir):
     import json
     before = spark.conf.get("spark.sql.shuffle.partitions")
