op4_passage_dedup: hash words directly and look up windows of many texts at once

Symptom: removing repeated passages spent most of its time in Python, hashing words and making short calls for every text, in each of its three passes.
Evidence: on 0.51 GB of documents 840 CPU seconds per GB: 632 in Python, 196 in the JVM and 4 in garbage collection; the bounded cache of word hashes was emptied and filled again and again.
Fix: words are hashed without a cache, with the same hash values; repeated windows are looked up for about 250 KB of texts at a time; white space is made single with one replacement that leaves single spaces alone.
Effect: at 0.6 GB of input CPU 1004 -> 586 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.00 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 10533 -> 7104 s, shuffle 29.11 -> 29.11 GB, spill 18.08 -> 18.08 GB, read 18.68 -> 18.68 GB, longest task 88 -> 56 s, peak JVM execution memory of a task 1007 -> 705 MB; with hot keys, at 0.6 GB of input CPU 523 -> 371 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -18,9 +18,11 @@ that share an id do not take words from each other.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,8 @@ _ROWS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 _SLICE_BITS = 12
 #: Slices that the driver fetches at a time: 8 MB at most.
 _FETCHED = 1024
+#: Bytes of text, and one text more at most, whose windows are looked up at a time.
+_LOOKED_UP = 250_000
 
 
 class RepeatSketch:
@@ -165,48 +169,47 @@ def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 8, bits: int
 
     sketch = repeat_sketch(docs.where(F.col("key").isNotNull()).select("text"), anchors, bits)
 
-    def repeated(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Which windows are estimated repeated, and the hashes of those."""
-        hashes = word_hashes(words)
-        likely = sketch.holds(window_anchors(hashes, window, anchor))
-        return likely, window_hashes(hashes, window)[likely].view(np.int64)
+    def repeated(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The windows estimated repeated in texts, in order: each one's text, the place of its first
+        word in that text, and its hash."""
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        hashes = word_hashes(list(chain.from_iterable(texts)))
+        owner = np.repeat(np.arange(len(texts)), sizes)[:max(0, len(hashes) - window + 1)]
+        place = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
+        likely = (place + window <= sizes[owner]) & sketch.holds(window_anchors(hashes, window, anchor))
+        return owner[likely], place[likely], window_hashes(hashes, window)[likely].view(np.int64)
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, found = [], []
-            for name, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hashes = np.unique(repeated(data.split())[1])
-                found.append(hashes)
-                keys.append(np.full(len(hashes), name, np.int64))
-            if not found:
-                continue
-            hashes, names = np.concatenate(found), np.concatenate(keys)
-            order = np.lexsort((names, hashes))
-            hashes, names = hashes[order], names[order]
-            first = np.ones(len(hashes), bool)
-            first[1:] = hashes[1:] != hashes[:-1]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[first]), pa.array(names[first])],
-                                             ["hash", "key"])
+            found = []
+            for part in _parts(batch):
+                owner, _, hashes = repeated([data.split() for data in part.column(1).to_pylist()])
+                found.append(_earliest(hashes, part.column(0).to_numpy()[owner]))
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column) for column in _earliest(*map(np.concatenate, zip(*found)))], ["hash", "key"])
 
     def strip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for name, data, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(),
-                                       batch.column(2)):
-                words = data.split()
-                drop = np.zeros(len(words), bool)
-                if name is not None and len(words) >= window:
-                    likely, hashes = repeated(words)
-                    if len(hashes):
-                        first_here = own.values.to_numpy() if own.is_valid else np.empty(0, np.int64)
-                        likely[likely] = ~np.isin(hashes, first_here)
-                        drop = covered(likely, window, len(words))
-                out.append((name, len(words), int(drop.sum()),
-                            without(data, drop) if drop.any() else data))
+        for part in chain.from_iterable(map(_parts, batches)):
+            keys, texts, firsts = part.columns
+            kept = texts.to_pylist()
+            words = [data.split() for data in kept]
+            sizes = np.fromiter(map(len, words), np.int64, len(words))
+            removed = np.zeros(len(words), np.int64)
+            owner, place, hashes = repeated(words)
+            edges = np.searchsorted(owner, np.arange(len(words) + 1))
+            for i in np.flatnonzero((edges[1:] > edges[:-1]) & keys.is_valid().to_numpy(zero_copy_only=False)):
+                own = slice(edges[i], edges[i + 1])
+                first_here = firsts[i].values.to_numpy() if firsts[i].is_valid else np.empty(0, np.int64)
+                begins = np.zeros(sizes[i], bool)
+                begins[place[own][~np.isin(hashes[own], first_here)]] = True
+                drop = covered(begins, window, sizes[i])
+                removed[i] = drop.sum()
+                if removed[i]:
+                    kept[i] = without(kept[i], drop)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in
-                 zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                ["key", "n_words", "n_removed", "kept"]) if out else _NOTHING
+                [keys, pa.array(sizes), pa.array(removed), pa.array(kept, pa.binary())],
+                ["key", "n_words", "n_removed", "kept"])
 
     firsts = (docs.where(F.col("key").isNotNull())
               .mapInArrow(candidates, "hash bigint, key bigint")
@@ -218,8 +221,20 @@ def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 8, bits: int
                     F.col("kept").cast("string").alias("kept")))
 
 
-_NOTHING = pa.RecordBatch.from_pylist([], pa.schema([
-    ("key", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())]))
+def _earliest(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash once, with the smallest of its keys."""
+    order = np.lexsort((keys, hashes))
+    hashes, keys = hashes[order], keys[order]
+    first = np.ones(len(hashes), bool)
+    first[1:] = hashes[1:] != hashes[:-1]
+    return hashes[first], keys[first]
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch, with ``_LOOKED_UP`` bytes in the second column and one text more at most."""
+    part = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)) // _LOOKED_UP
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(edges[:-1], edges[1:]) if b > a)
 
 
 def without(text: bytes, drop: np.ndarray) -> bytes:
@@ -235,8 +250,9 @@ def without(text: bytes, drop: np.ndarray) -> bytes:
 
 def single_spaced(text: str) -> Column:
     """The words of a text joined by one space."""
-    space = r"[\x20\x09-\x0D]+"
-    return F.regexp_replace(F.regexp_replace(text, f"^{space}|{space}$", ""), space, " ")
+    # Gaps of exactly one space stay as they are, so most texts have little to replace.
+    gaps = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+    return F.trim(F.regexp_replace(text, gaps, " "))
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:

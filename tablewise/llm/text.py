@@ -24,20 +24,9 @@ _MIX = np.uint64(0xBF58476D1CE4E5B9)
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_hashes = _WordHashes()
-
-
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh3_64_digest, words), "S8", len(words)).view(">u8").astype(np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -58,6 +58,26 @@ def test_a_full_sketch_only_costs_time(spark):
     assert sorted(got, key=str) == _brute(rows, 6)
 
 
+def test_many_texts_are_looked_up_at_a_time(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(words, hashes=passages.word_hashes):
+        seen.add(1)
+        return hashes(words)
+
+    monkeypatch.setattr(passages, "word_hashes", counted)
+    texts = spark.range(400).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(0, 20), i -> i + id)) as text")
+    found = passages.remove_repeats(texts.coalesce(1), window=6, anchor=4, bits=16).collect()
+    assert sum(r.n_removed for r in found) > 0
+    assert 400 < seen.value < 500  # once per text for the sketch, then many texts at once
+
+
+def test_words_joined_by_one_space(spark):
+    texts = ["", "  ", "a b", " a  b\t", "\n\ta\r\n b \x0bc\x0c", "a\tb c", "\u00a0a b\u2003", None]
+    found = spark.createDataFrame([(text,) for text in texts], "text string").select(passages.single_spaced("text")).collect()
+    assert [r[0] for r in found] == ["", "", "a b", "a b", "a b c", "a b c", "\u00a0a b\u2003", None]
+
+
 def test_white_space_of_kept_parts_stays():
     drop = np.array([False, False, True, True, False])
     assert passages.without(b"\na  b c d\n\te ", drop) == b"a  b e"
