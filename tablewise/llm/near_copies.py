@@ -163,6 +163,15 @@ def differences(pivot: np.ndarray, grams: np.ndarray, own: np.ndarray, percent:
     return similar, distance, found
 
 
+def with_ngrams(pairs: DataFrame, grams: DataFrame) -> DataFrame:
+    """``pivot, node`` pairs with the n-grams of the node (``grams``) and of the pivot (``others``).
+
+    Few sets are pivots, so the rest is left out before the second join, which would move every set."""
+    others = grams.select(F.col("node").alias("pivot"), F.col("grams").alias("others"))
+    others = others.join(pairs.select("pivot").distinct(), "pivot", "left_semi")
+    return pairs.join(grams, "node").join(others, "pivot").select("pivot", "node", "grams", "others")
+
+
 def linked_groups(docs: DataFrame, n: int = 4, percent: int = 85, bits: int = 27,
                   key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` in 100.
@@ -269,7 +278,6 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
 
     traits = stored(grams.mapInArrow(describe, "node bigint, own bigint, profile binary")
                     .dropDuplicates(["node"]), "traits")
-    others = grams.select(F.col("node").alias("pivot"), F.col("grams").alias("others"))
     most_shared = F.least(F.col("size") - F.col("own"), F.col("pivot.size") - F.col("pivot.own"))
     possible = 100 * most_shared >= percent * (F.col("size") + F.col("pivot.size") - most_shared)
     rest = F.col("size") - F.col("own")
@@ -298,7 +306,7 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
                     ["pivot", "node", "similar", "size", "distance", "signatures"])
 
     compared = stored(
-        compared.join(grams, "node").join(others, "pivot").select("pivot", "node", "grams", "others")
+        with_ngrams(compared, grams)
         .mapInArrow(compare, "pivot bigint, node bigint, similar boolean, size bigint, distance bigint, "
                              "signatures array<bigint>"), "differences")
     common.destroy()
@@ -349,7 +357,7 @@ def _linked_groups(docs: DataFrame, n: int, percent: int, bits: int, key: str, t
         pairs = stored(pairs.join(traits, "node").join(other, "pivot")
                        .where(_may_be_similar(percent)("profile", "other", "sizes"))
                        .select("pivot", "node"), f"pairs-{turn}")
-        found = stored(pairs.join(grams, "node").join(others, "pivot")
+        found = stored(with_ngrams(pairs, grams)
                        .where(_similar(percent)("grams", "others")).select("pivot", "node").distinct(), f"links-{turn}")
         drop(f"pairs-{turn}")
         if not found.isEmpty():

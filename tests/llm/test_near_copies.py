@@ -105,6 +105,14 @@ def test_copies_edited_apart_rarely_meet_again(spark, monkeypatch):
     assert 0 < sum(regrouped) <= 20_000
 
 
+def test_only_pivots_are_moved_to_their_pairs(spark):
+    grams = spark.createDataFrame([(i, bytes([i])) for i in (1, 2, 2, 3, 4)], "node long, grams binary")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (9, 3)], "pivot long, node long")
+    found = nc.with_ngrams(pairs, grams)
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(1, 2, b"\2", b"\1"), (1, 2, b"\2", b"\1"), (1, 3, b"\3", b"\1")]
+
+
 def test_similar_sets_differ_from_a_pivot_in_the_same_ngrams():
     draw = np.random.default_rng(6)
 
